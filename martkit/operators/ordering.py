@@ -18,30 +18,49 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition row numbe
 
 
 def dense_ids(df: DataFrame, order_by: list[Column | str], id_col: str = "id",
-              start: int = 1) -> DataFrame:
+              start: int = 1, group_col: str | None = None) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... following ``order_by``.
 
     ``order_by`` must order the rows totally (end it with a unique column), so the ids do
-    not depend on partitioning. The sorted rows are written once to the checkpoint folder;
-    both the per-partition counts and the final numbering read that same copy.
+    not depend on partitioning. With ``group_col`` the numbering restarts in every group
+    (use it for a handful of groups: their sizes are collected). The sorted rows are
+    written once to the checkpoint folder; the per-partition counts and the numbering
+    both read that same copy.
     """
-    ordered = cut_lineage(df.orderBy(*order_by))
-    mid = F.monotonically_increasing_id()
+    keys = ([group_col] if group_col else []) + list(order_by)
+    ordered = cut_lineage(df.orderBy(*keys))
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    staged = ordered.withColumn("_mid", mid)
-    counts = {r["_part"]: r["_n"] for r in
-              staged.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).collect()}
-    n_parts = (max(counts) + 1) if counts else 0
+    staged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    by = [part.alias("_part")] + ([F.col(group_col).alias("_grp")] if group_col else [])
+    rows = staged.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).collect()
+    per_part: dict[int, int] = {}
+    per_group: dict = {}
+    for r in rows:
+        per_part[r["_part"]] = per_part.get(r["_part"], 0) + r["_n"]
+        if group_col:
+            per_group[r["_grp"]] = per_group.get(r["_grp"], 0) + r["_n"]
+    if not per_part:
+        return ordered.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
     offsets, running = [], 0
-    for p in range(n_parts):
+    for p in range(max(per_part) + 1):
         offsets.append(running)
-        running += counts.get(p, 0)
-    if not offsets:
-        return ordered.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
+        running += per_part.get(p, 0)
     offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
                              (part + 1).cast("int"))
-    numbered = staged.withColumn(id_col, (F.lit(start).cast("bigint") + offset_of + local))
+    position = offset_of + local
+    if group_col:
+        # Groups are contiguous in the sorted order; a group starts after all smaller ones.
+        starts, running = [], 0
+        for g in sorted(per_group, key=lambda v: (v is not None, v)):
+            starts.append((g, running))
+            running += per_group[g]
+        start_of = F.lit(None).cast("bigint")
+        for g, st in starts:
+            match = F.col(group_col).isNull() if g is None else (F.col(group_col) == F.lit(g))
+            start_of = F.when(match, F.lit(st).cast("bigint")).otherwise(start_of)
+        position = position - start_of
+    numbered = staged.withColumn(id_col, F.lit(start).cast("bigint") + position)
     return numbered.drop("_mid")
 
 

@@ -69,34 +69,70 @@ def count_length_violations(df: DataFrame, limits: dict[str, int]) -> DataFrame:
         f"stack({len(cols)}, {stacked}) AS (column_name, n_violations, max_seen)")
 
 
+def _table_findings(df: DataFrame, spec, name: str) -> DataFrame:
+    """One aggregation over a table: NOT NULL, length and uniqueness findings."""
+    aggs, labels = [], []
+    for c in spec.columns:
+        if not c.nullable:
+            aggs.append(F.count_if(_null_or_nan(df, c.name)))
+            labels.append(("not_null", c.name))
+        if c.max_length:
+            aggs.append(F.count_if(F.char_length(F.col(f"`{c.name}`")) > F.lit(c.max_length)))
+            labels.append(("max_length", c.name))
+    groups: dict[str, list[str]] = {}
+    for c in spec.columns:
+        if c.unique_group:
+            groups.setdefault(c.unique_group, []).append(c.name)
+    n = F.count(F.lit(1))
+    for keys in [[spec.primary_key.name]] + list(groups.values()):
+        # Rows beyond the first of each key value; key columns are NOT NULL.
+        aggs.append(n - F.count_distinct(*[F.col(f"`{k}`") for k in keys]))
+        labels.append(("unique", ",".join(keys)))
+    agg = df.agg(*[a.cast("bigint").alias(f"_f{i}") for i, a in enumerate(aggs)])
+    stacked = ", ".join(f"'{chk}', '{col}', _f{i}" for i, (chk, col) in enumerate(labels))
+    return agg.selectExpr(f"stack({len(labels)}, {stacked}) AS (check, column_name, n_findings)",
+                          ).withColumn("table_name", F.lit(name))
+
+
+def _orphan_findings(df: DataFrame, spec, name: str, tables: dict[str, DataFrame],
+                     model) -> DataFrame | None:
+    """Non-NULL foreign keys without a parent row, one count per foreign key."""
+    if not spec.foreign_keys:
+        return None
+    probe = df.select(*[F.col(fk.name) for fk in spec.foreign_keys])
+    flags = []
+    for i, fk in enumerate(spec.foreign_keys):
+        parent = model.tables[fk.ref_table]
+        keys = tables[fk.ref_table].select(F.col(parent.primary_key.name).alias(f"_pk{i}"),
+                                           F.lit(True).alias(f"_hit{i}")).distinct()
+        if keys.count() <= BROADCAST_MAX_ROWS:
+            keys = F.broadcast(keys)
+        probe = probe.join(keys, F.col(fk.name) == F.col(f"_pk{i}"), "left")
+        flags.append(F.count_if(F.col(fk.name).isNotNull() & F.col(f"_hit{i}").isNull())
+                     .cast("bigint").alias(f"_o{i}"))
+    agg = probe.agg(*flags)
+    stacked = ", ".join(f"'foreign_key', '{fk.name}', _o{i}"
+                        for i, fk in enumerate(spec.foreign_keys))
+    return agg.selectExpr(
+        f"stack({len(spec.foreign_keys)}, {stacked}) AS (check, column_name, n_findings)"
+    ).withColumn("table_name", F.lit(name))
+
+
 def validate_tables(tables: dict[str, DataFrame], model) -> list[tuple[str, str, str, int]]:
     """Run every declared constraint of ``model`` over the built ``tables``.
 
-    Returns (check, table, column, n_findings) for each constraint; the list has one
-    entry per constrained column, so its size is fixed by the model, not the data.
+    Returns (check, table, column, n_findings) per constraint. All checks of all tables
+    form one union, collected once; its size is fixed by the model, not the data.
     """
-    out: list[tuple[str, str, str, int]] = []
+    frames = []
     for t in model.load_order():
-        spec, df = model.tables[t], tables[t]
-        required = [c.name for c in spec.columns if not c.nullable]
-        for r in count_not_null_violations(df, required).collect():
-            out.append(("not_null", t, r["column_name"], int(r["n_violations"])))
-        groups: dict[str, list[str]] = {}
-        for c in spec.columns:
-            if c.unique_group:
-                groups.setdefault(c.unique_group, []).append(c.name)
-        key_sets = [[spec.primary_key.name]] + list(groups.values())
-        for keys in key_sets:
-            n = find_duplicates(df, keys).count()
-            out.append(("unique", t, ",".join(keys), int(n)))
-        for fk in spec.foreign_keys:
-            parent = model.tables[fk.ref_table]
-            n = find_orphans(df, fk.name, tables[fk.ref_table], parent.primary_key.name).count()
-            out.append(("foreign_key", t, fk.name, int(n)))
-        limits = {c.name: c.max_length for c in spec.columns if c.max_length}
-        for r in count_length_violations(df, limits).collect():
-            out.append(("max_length", t, r["column_name"], int(r["n_violations"])))
-    return out
+        spec = model.tables[t]
+        frames.append(_table_findings(tables[t], spec, t))
+        orphans = _orphan_findings(tables[t], spec, t, tables, model)
+        if orphans is not None:
+            frames.append(orphans)
+    rows = union_all(frames).collect()
+    return [(r["check"], r["table_name"], r["column_name"], int(r["n_findings"])) for r in rows]
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

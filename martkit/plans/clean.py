@@ -24,9 +24,13 @@ SPLIT_SEED = 1
 
 
 def clean_rows(raw: DataFrame, aliases: DataFrame, name_length: int = NAME_LENGTH,
-               tokens=MISSING_TOKENS) -> DataFrame:
-    """Complete rows of ``raw`` with standardised, typed values, in the raw column order."""
-    complete = raw.where(~any_missing(raw, tokens=tokens))
+               tokens=MISSING_TOKENS, keep: list[str] = ()) -> DataFrame:
+    """Complete rows of ``raw`` with standardised, typed values, in the raw column order.
+
+    ``keep`` columns ride along unchanged and are not checked for missing values.
+    """
+    data_cols = [c for c in raw.columns if c not in keep]
+    complete = raw.where(~any_missing(raw, columns=data_cols, tokens=tokens))
     out = standardize_values(complete, "Country", aliases)
     return out.select(*[
         truncate_text("Product_Name", name_length).alias(c) if c == "Product_Name"

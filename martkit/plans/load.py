@@ -18,8 +18,8 @@ from martkit.operators.reconcile import differing_cells, rebuild_wide
 from martkit.operators.validate import validate_tables
 from martkit.plans.model import ModelSpec
 from martkit.plans.normalize import build_model
-from martkit.sources.catalog import (append_table, catalog_reflect, read_stored,
-                                     schema_recreate)
+from martkit.sources.catalog import (catalog_reflect, read_stored, schema_recreate,
+                                     stored_row_counts, write_table)
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +45,12 @@ def load_model(spark: SparkSession, main: DataFrame, model: ModelSpec, namespace
     bad = [f for f in findings if f[3] > 0]
     if bad:
         raise ConstraintViolation(bad)
-    schema_recreate(spark, model, namespace, root)
-    counts = {}
+    schema_recreate(spark, model, namespace, root, empty=False)
+    for t in model.load_order():
+        write_table(tables[t], namespace, t, overwrite=True)
+    counts = {r["table_name"]: int(r["n_rows"]) for r in
+              stored_row_counts(spark, namespace, model.load_order()).collect()}
     for t in model.load_order():
-        append_table(tables[t], namespace, t)
-        counts[t] = read_stored(spark, namespace, t).count()
         log.info("stored %s.%s: %d rows", namespace, t, counts[t])
     return counts
 

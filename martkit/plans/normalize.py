@@ -93,13 +93,83 @@ def build_facts(wide: DataFrame, model: ModelSpec, table: str,
     return _typed(numbered, spec, extra=list(keep))
 
 
-def build_model(wide: DataFrame, model: ModelSpec, order_col: str = ORDER_COL
-                ) -> dict[str, DataFrame]:
-    """All tables of the model, parents before children."""
+def is_lookup(spec: TableSpec) -> bool:
+    """A two-column dimension: id plus one natural-key value, no foreign keys."""
+    return len(spec.key_columns) == 1 and len(spec.columns) == 2 and not spec.foreign_keys
+
+
+def build_lookup_dimensions(wide: DataFrame, model: ModelSpec, tables: list[str],
+                            order_col: str = ORDER_COL) -> dict[str, DataFrame]:
+    """Several (id, value) dimensions from one pass over ``wide``.
+
+    The source columns are unpivoted into (table, value) pairs, grouped once, and numbered
+    per table by first appearance in a single ordering job.
+    """
+    if not tables:
+        return {}
+    pairs = ", ".join(f"'{t}', `{model.tables[t].key_columns[0].source_column}`"
+                      for t in tables)
+    stacked = wide.selectExpr(order_col, f"stack({len(tables)}, {pairs}) AS (_table, _value)")
+    firsts = (stacked.where(F.col("_value").isNotNull())
+              .groupBy("_table", "_value").agg(F.min(order_col).alias("first_row_id")))
+    numbered = dense_ids(firsts, ["first_row_id"], id_col="_id", group_col="_table")
+    out = {}
+    for t in tables:
+        spec = model.tables[t]
+        key = spec.key_columns[0]
+        out[t] = (numbered.where(F.col("_table") == t)
+                  .select(F.col("_id").cast(spec.primary_key.spark_type).alias(spec.primary_key.name),
+                          F.col("_value").cast(key.spark_type).alias(key.name)))
+    return out
+
+
+def needed_tables(model: ModelSpec, only: list[str]) -> list[str]:
+    """``only`` plus every table they reference, directly or not, in load order."""
+    need, todo = set(), list(only)
+    while todo:
+        t = todo.pop()
+        if t in need:
+            continue
+        need.add(t)
+        todo += [fk.ref_table for fk in model.tables[t].foreign_keys]
+    return [t for t in model.load_order() if t in need]
+
+
+def build_model(wide: DataFrame, model: ModelSpec, order_col: str = ORDER_COL,
+                parallel: bool = True, only: list[str] | None = None) -> dict[str, DataFrame]:
+    """All tables of the model (or those in ``only`` and their parents), parents first.
+
+    Lookup dimensions are built together in one pass. Tables whose parents are all built
+    are submitted concurrently, so their small jobs share the cluster instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     built: dict[str, DataFrame] = {}
-    for t in model.load_order():
+    wanted = needed_tables(model, only) if only else model.load_order()
+    lookups = [t for t in wanted if is_lookup(model.tables[t])]
+    pending = [t for t in wanted if t not in lookups]
+
+    def make(t: str) -> DataFrame:
         if model.tables[t].is_fact:
-            built[t] = build_facts(wide, model, t, built, order_col)
-        else:
-            built[t] = build_dimension(wide, model, t, built, order_col)
-    return built
+            return build_facts(wide, model, t, built, order_col)
+        return build_dimension(wide, model, t, built, order_col)
+
+    with ThreadPoolExecutor(max_workers=4 if parallel else 1) as pool:
+        first_wave = {"__lookups__": pool.submit(build_lookup_dimensions, wide, model,
+                                                 lookups, order_col)}
+        while pending or first_wave:
+            ready = [t for t in pending
+                     if all(fk.ref_table in built for fk in model.tables[t].foreign_keys)]
+            futures = dict(first_wave)
+            futures.update({t: pool.submit(make, t) for t in ready})
+            pending = [t for t in pending if t not in ready]
+            first_wave = {}
+            for name, fut in futures.items():
+                res = fut.result()
+                if name == "__lookups__":
+                    built.update(res)
+                else:
+                    built[name] = res
+            if pending and not ready and not futures:
+                raise ValueError(f"unresolvable references among {pending}")
+    return {t: built[t] for t in wanted}

@@ -19,7 +19,7 @@ from martkit.plans.clean import SplitResult, read_main, read_parts, write_split
 from martkit.plans.load import (load_model, rebuild_from_store, reconcile_with_store,
                                 verify_load as verify_stored)
 from martkit.plans.model import ModelSpec, model_from_frame
-from martkit.plans.normalize import build_dimension, build_facts, build_model
+from martkit.plans.normalize import build_lookup_dimensions, build_model, is_lookup
 from martkit.session import dataset_dir, read_table
 
 NAMESPACE = "sales_model"
@@ -112,22 +112,20 @@ def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- model building -----------------------------------------------------------------
 
-def _built(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return build_model(main_part(spark, source_dir), model_spec(spark, source_dir))
+def _built(spark: SparkSession, source_dir: str, only: list[str] | None = None
+           ) -> dict[str, DataFrame]:
+    """Model tables built from the main part (``only`` those and their parents)."""
+    return build_model(main_part(spark, source_dir), model_spec(spark, source_dir), only=only)
 
 
 def build_lookup_dims(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two-column dimensions stacked as (table_name, id, value)."""
     model = model_spec(spark, source_dir)
-    main = main_part(spark, source_dir)
-    frames = []
-    built: dict[str, DataFrame] = {}
-    for t in model.dimension_tables():
-        spec = model.tables[t]
-        if len(spec.columns) == 2 and not spec.foreign_keys:
-            built[t] = build_dimension(main, model, t, built)
-            frames.append(built[t].select(F.lit(t).alias("table_name"), F.col("id"),
-                                          F.col(spec.key_columns[0].name).alias("value")))
+    tables = [t for t in model.dimension_tables() if is_lookup(model.tables[t])]
+    built = build_lookup_dimensions(main_part(spark, source_dir), model, tables)
+    frames = [built[t].select(F.lit(t).alias("table_name"), F.col("id"),
+                              F.col(model.tables[t].key_columns[0].name).alias("value"))
+              for t in tables]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -135,15 +133,15 @@ def build_lookup_dims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _built(spark, source_dir)["customer"]
+    return _built(spark, source_dir, ["customer"])["customer"]
 
 
 def build_location_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _built(spark, source_dir)["location"]
+    return _built(spark, source_dir, ["location"])["location"]
 
 
 def build_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _built(spark, source_dir)["product"]
+    return _built(spark, source_dir, ["product"])["product"]
 
 
 def build_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,27 +23,41 @@ def table_path(root: str, table: str) -> str:
 
 
 def recreate_table(spark: SparkSession, namespace: str, table: str, schema: StructType,
-                   root: str) -> None:
-    """Drop ``namespace.table`` if present and create it empty with ``schema``."""
-    ensure_namespace(spark, namespace)
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-    (spark.createDataFrame([], schema).write.mode("overwrite").format("parquet")
-     .option("path", table_path(root, table)).saveAsTable(f"`{namespace}`.`{table}`"))
-
+                   root: str, empty: bool = True) -> None:
+    """Drop ``namespace.table`` if present and create it with ``schema`` at its location.
 
-def schema_recreate(spark: SparkSession, model: ModelSpec, namespace: str, root: str) -> None:
-    """Drop and recreate exactly the model's tables, empty, with their declared types."""
+    With ``empty`` the table's files are replaced by an empty write, so earlier contents
+    are gone; otherwise the caller's first write must overwrite.
+    """
+    ensure_namespace(spark, namespace)
+    name = f"`{namespace}`.`{table}`"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
+              f"LOCATION '{table_path(root, table)}'")
+    if empty:
+        spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
+
+
+def schema_recreate(spark: SparkSession, model: ModelSpec, namespace: str, root: str,
+                    empty: bool = True) -> None:
+    """Drop and recreate exactly the model's tables with their declared types."""
     for t in model.load_order():
-        recreate_table(spark, namespace, t, model.tables[t].schema, root)
+        recreate_table(spark, namespace, t, model.tables[t].schema, root, empty)
 
 
-def append_table(df: DataFrame, namespace: str, table: str) -> None:
-    """Append rows to an existing table, matching columns by position after a name check."""
+def write_table(df: DataFrame, namespace: str, table: str, overwrite: bool = False) -> None:
+    """Write rows into an existing table, matching columns by position after a name check."""
     target = df.sparkSession.table(f"`{namespace}`.`{table}`")
     if [c.lower() for c in target.columns] != [c.lower() for c in df.columns]:
         raise ValueError(f"{namespace}.{table}: columns {df.columns} do not match "
                          f"{target.columns}")
-    df.write.insertInto(f"`{namespace}`.`{table}`")
+    df.write.insertInto(f"`{namespace}`.`{table}`", overwrite=overwrite)
+
+
+def append_table(df: DataFrame, namespace: str, table: str) -> None:
+    """Append rows to an existing table."""
+    write_table(df, namespace, table, overwrite=False)
 
 
 def overwrite_table(df: DataFrame, namespace: str, table: str, root: str) -> None:
