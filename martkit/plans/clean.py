@@ -99,3 +99,51 @@ def read_parts(spark: SparkSession, parts_path: str, columns: list[str]) -> Data
 def read_main(spark: SparkSession, parts_path: str, columns: list[str]) -> DataFrame:
     """The stored main part; the ``in_holdout`` filter prunes the holdout folder."""
     return _read_parts_raw(spark, parts_path).where(~F.col("in_holdout")).select(*columns)
+
+
+# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+# The cleaning and split stated as plain SQL over the tables registered under their own
+# names; tests compare the jobs with it.
+
+RAW_TEXT_COLUMNS = ("Order_ID", "Order_Date", "Ship_Date", "Ship_Mode", "Customer_Name",
+                    "Segment", "City", "State", "Country", "Region", "Market", "Category",
+                    "Sub_Category", "Product_Name", "Order_Priority", "Order_Note")
+RAW_NUMBER_COLUMNS = ("Sales", "Quantity", "Discount", "Profit", "Shipping_Cost")
+
+
+def sql_tokens() -> str:
+    return "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS) + ")"
+
+
+def missing_predicate_sql(alias: str = "") -> str:
+    """SQL true when any column of a raw order line is missing."""
+    p = f"{alias}." if alias else ""
+    parts = [f"{p}Row_ID IS NULL"]
+    parts += [f"({p}{c} IS NULL OR {p}{c} IN {sql_tokens()})" for c in RAW_TEXT_COLUMNS]
+    parts += [f"({p}{c} IS NULL OR isnan({p}{c}))" for c in RAW_NUMBER_COLUMNS]
+    return "(" + " OR ".join(parts) + ")"
+
+
+CLEANED_ROWS_SQL = f"""
+cleaned_rows AS (
+  SELECT l.Row_ID, l.Order_ID,
+    CAST(CAST(l.Order_Date AS TIMESTAMP) AS DATE) AS Order_Date,
+    CAST(CAST(l.Ship_Date AS TIMESTAMP) AS DATE) AS Ship_Date,
+    l.Ship_Mode, l.Customer_Name, l.Segment, l.City, l.State,
+    COALESCE(a.Canonical, l.Country) AS Country,
+    l.Region, l.Market, l.Category, l.Sub_Category,
+    substring(l.Product_Name, 1, 255) AS Product_Name,
+    l.Sales, CAST(trunc(l.Quantity) AS INTEGER) AS Quantity, l.Discount, l.Profit,
+    l.Shipping_Cost, l.Order_Priority, l.Order_Note
+  FROM order_lines l LEFT JOIN country_aliases a ON l.Country = a.Alias
+  WHERE NOT {missing_predicate_sql('l')}
+),
+split_rows AS (
+  SELECT *, row_number() OVER (ORDER BY md5('1:' || CAST(Row_ID AS VARCHAR)), Row_ID)
+              <= round_even(0.2 * count(*) OVER (), 0) AS in_holdout
+  FROM cleaned_rows
+),
+main_rows AS (SELECT * EXCLUDE (in_holdout) FROM split_rows WHERE NOT in_holdout)"""
+
+# The cleaned extract with its exact, seeded 20% holdout flag.
+CLEANED_SPLIT_SQL = f"WITH {CLEANED_ROWS_SQL}\nSELECT * FROM split_rows"

@@ -18,7 +18,8 @@ from martkit.operators import profile as prof
 from martkit.operators.ordering import dense_ids, exact_sample_flag, first_seen
 from martkit.operators.reconcile import compare_names
 from martkit.operators.validate import count_length_violations, find_duplicates
-from martkit.plans.clean import HOLDOUT_FRACTION, NAME_LENGTH, SPLIT_SEED
+from martkit.plans.clean import (HOLDOUT_FRACTION, NAME_LENGTH, RAW_NUMBER_COLUMNS,
+                                 RAW_TEXT_COLUMNS, SPLIT_SEED, sql_tokens)
 from martkit.plans.sales import ALIASES, FEED, MODEL, RAW, model_spec
 from martkit.session import read_table
 
@@ -310,3 +311,159 @@ def name_variant_report(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_spellings"), F.sum("n").cast("bigint").alias("n_rows"),
                  F.sort_array(F.collect_list("Customer_Name")).alias("spellings"))
             .where(F.col("n_spellings") >= 2))
+
+
+# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+
+_ALL_COLUMNS = ("Row_ID",) + RAW_TEXT_COLUMNS[:14] + RAW_NUMBER_COLUMNS + RAW_TEXT_COLUMNS[14:]
+
+
+def _missing_sql(c: str) -> str:
+    if c in RAW_NUMBER_COLUMNS:
+        return f"({c} IS NULL OR isnan({c}))"
+    if c == "Row_ID":
+        return "(Row_ID IS NULL)"
+    return f"({c} IS NULL OR {c} IN {sql_tokens()})"
+
+
+# Missing values (NULL, NaN, reader tokens) per raw column.
+MISSING_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({_missing_sql(c)}) AS BIGINT) AS n_missing "
+    f"FROM order_lines" for c in _ALL_COLUMNS)
+
+# Reader tokens per text column, where they occur.
+TOKEN_COUNTS_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS token, CAST(count(*) AS BIGINT) AS n "
+    f"FROM order_lines WHERE {c} IN {sql_tokens()} GROUP BY {c}"
+    for c in RAW_TEXT_COLUMNS) + ")"
+
+# Distinct non-NULL, non-NaN values per raw column.
+DISTINCT_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) FILTER (WHERE NOT isnan({c})) "
+    f"AS BIGINT) AS n_distinct FROM order_lines" if c in RAW_NUMBER_COLUMNS else
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct "
+    f"FROM order_lines" for c in _ALL_COLUMNS)
+
+# First row, its market and segment, and row count per customer name.
+FIRST_ROW_PER_CUSTOMER_SQL = """
+SELECT Customer_Name, min(Row_ID) AS first_row_id, arg_min_null(Market, Row_ID) AS Market,
+       arg_min_null(Segment, Row_ID) AS Segment, CAST(count(*) AS BIGINT) AS n_rows
+FROM order_lines WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name"""
+
+# Distinct raw location tuples in first-seen order.
+LOCATION_TUPLES_SQL = """
+SELECT Region, City, Country, State, first_row_id,
+       CAST(row_number() OVER (ORDER BY first_row_id) AS BIGINT) AS seen_order, n_rows
+FROM (SELECT Region, City, Country, State, min(Row_ID) AS first_row_id,
+             CAST(count(*) AS BIGINT) AS n_rows
+      FROM order_lines GROUP BY Region, City, Country, State)"""
+
+# Dense ids for order numbers in first-seen order.
+ORDER_NUMBER_IDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY first_row_id) AS BIGINT) AS id, Order_ID,
+       first_row_id, n_lines
+FROM (SELECT Order_ID, min(Row_ID) AS first_row_id, CAST(count(*) AS BIGINT) AS n_lines
+      FROM order_lines GROUP BY Order_ID)"""
+
+_SAMPLE_CTE = """sampled AS (
+  SELECT Row_ID FROM (
+    SELECT Row_ID, row_number() OVER (ORDER BY md5('1:' || CAST(Row_ID AS VARCHAR)), Row_ID)
+             AS rn, count(*) OVER () AS n FROM order_lines)
+  WHERE rn <= round_even(0.2 * n, 0))"""
+# The exact 20% sample of raw rows.
+EXACT_SAMPLE_SQL = f"WITH {_SAMPLE_CTE}\nSELECT Row_ID FROM sampled"
+# Raw rows outside the exact sample.
+SAMPLE_COMPLEMENT_SQL = (f"WITH {_SAMPLE_CTE}\nSELECT * FROM order_lines "
+                         "WHERE Row_ID NOT IN (SELECT Row_ID FROM sampled)")
+
+# Prefixes of 255 characters shared by several distinct product names.
+TRUNCATION_COLLISIONS_SQL = """
+SELECT substring(Product_Name, 1, 255) AS name_255, CAST(count(*) AS BIGINT) AS n_names,
+       CAST(sum(n) AS BIGINT) AS n_rows
+FROM (SELECT Product_Name, count(*) AS n FROM order_lines WHERE Product_Name IS NOT NULL
+      GROUP BY Product_Name)
+GROUP BY 1 HAVING count(*) >= 2"""
+
+# (Order_ID, Product_Name) values held by more than one line.
+DUPLICATE_LINE_KEYS_SQL = """
+SELECT Order_ID, Product_Name, CAST(count(*) AS BIGINT) AS n, min(Row_ID) AS first_row_id
+FROM order_lines GROUP BY Order_ID, Product_Name HAVING count(*) > 1"""
+
+# Raw NULL or NaN values under the model's NOT NULL source columns.
+NOT_NULL_VIOLATIONS_SQL = """
+SELECT m.Table_Name AS table_name, m.Column_Name AS column_name,
+       CAST(count_if(CASE m.Source_Column """ + " ".join(
+    f"WHEN '{c}' THEN {c} IS NULL" + (f" OR isnan({c})" if c in RAW_NUMBER_COLUMNS else "")
+    for c in _ALL_COLUMNS[1:]) + """ END) AS BIGINT) AS n_violations
+FROM (SELECT DISTINCT Table_Name, Column_Name, Source_Column FROM model_columns
+      WHERE NOT Nullable AND Source_Column IS NOT NULL) m, order_lines
+GROUP BY 1, 2"""
+
+# Raw values longer than the model's length bounds.
+LENGTH_VIOLATIONS_SQL = """
+SELECT m.Table_Name AS table_name, m.Column_Name AS column_name,
+       CAST(count_if(length(v) > m.Max_Length) AS BIGINT) AS n_violations,
+       CAST(max(length(v)) AS INTEGER) AS max_seen
+FROM (SELECT DISTINCT Table_Name, Column_Name, Source_Column, Max_Length FROM model_columns
+      WHERE Max_Length IS NOT NULL AND Source_Column IS NOT NULL) m,
+     LATERAL (SELECT CASE m.Source_Column """ + " ".join(
+    f"WHEN '{c}' THEN {c}" for c in RAW_TEXT_COLUMNS) + """ END AS v FROM order_lines)
+GROUP BY 1, 2"""
+
+# Model source columns against the extract's columns.
+SOURCE_COLUMNS_CHECK_SQL = """
+WITH expected AS (SELECT DISTINCT Source_Column AS column_name FROM model_columns
+                  WHERE Source_Column IS NOT NULL),
+actual AS (SELECT column_name FROM (DESCRIBE order_lines))
+SELECT COALESCE(e.column_name, a.column_name) AS column_name,
+       CASE WHEN e.column_name IS NOT NULL AND a.column_name IS NOT NULL THEN 'ok'
+            WHEN e.column_name IS NOT NULL THEN 'missing' ELSE 'extra' END AS status
+FROM expected e FULL OUTER JOIN actual a ON e.column_name = a.column_name"""
+
+# Feed updates and deletes whose order line exists nowhere.
+ORPHAN_CHANGES_SQL = """
+SELECT DISTINCT Change_Seq, Row_ID, Change_Type FROM order_line_feed
+WHERE Change_Type IN ('update', 'delete') AND Row_ID IS NOT NULL
+  AND Row_ID NOT IN (SELECT Row_ID FROM order_lines WHERE Row_ID IS NOT NULL)
+  AND Row_ID NOT IN (SELECT Row_ID FROM order_line_feed
+                     WHERE Change_Type = 'insert' AND Row_ID IS NOT NULL)"""
+
+# The first five lines in Row_ID order.
+HEAD_ROWS_SQL = "SELECT * FROM order_lines ORDER BY Row_ID LIMIT 5"
+# The hot customer's lines in the US market.
+HOT_CUSTOMER_US_SQL = ("SELECT * FROM order_lines "
+                       "WHERE Customer_Name = 'Brenmoor Holdings' AND Market = 'US'")
+# Lines with both a customer and a product name.
+NAMED_LINES_SQL = ("SELECT * FROM order_lines "
+                   "WHERE Customer_Name IS NOT NULL AND Product_Name IS NOT NULL")
+# Measures in stored types.
+STORED_MEASURES_SQL = """
+SELECT Row_ID,
+  CASE WHEN Quantity IS NULL OR isnan(Quantity) THEN NULL
+       ELSE CAST(trunc(Quantity) AS INTEGER) END AS quantity,
+  CASE WHEN isnan(Discount) THEN NULL ELSE Discount END AS discount,
+  CASE WHEN isnan(Profit) THEN NULL ELSE Profit END AS profit,
+  CASE WHEN isnan(Sales) THEN NULL ELSE Sales END AS sales,
+  CASE WHEN isnan(Shipping_Cost) THEN NULL ELSE Shipping_Cost END AS shipping_cost
+FROM order_lines"""
+# Product names cut to 255 characters, with their length.
+CUT_NAMES_SQL = """
+SELECT Row_ID, substring(Product_Name, 1, 255) AS Product_Name_255,
+       CAST(length(Product_Name) AS INTEGER) AS n_chars FROM order_lines"""
+# Order and ship dates of the raw text.
+RAW_DATES_SQL = """
+SELECT Row_ID, CAST(CAST(Order_Date AS TIMESTAMP) AS DATE) AS order_date,
+       CAST(CAST(Ship_Date AS TIMESTAMP) AS DATE) AS ship_date FROM order_lines"""
+# Each raw country with its standardised value.
+COUNTRY_STANDARDS_SQL = """
+SELECT l.Country, COALESCE(a.Canonical, l.Country) AS standardized,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM order_lines l LEFT JOIN country_aliases a ON l.Country = a.Alias
+WHERE l.Country IS NOT NULL GROUP BY 1, 2"""
+# Groups of raw lines equal in everything but Row_ID.
+REPEATED_LINES_SQL = """
+SELECT min(Row_ID) AS first_row_id, CAST(count(*) AS BIGINT) AS n_rows,
+       list_sort(list(Row_ID)) AS row_ids
+FROM order_lines
+GROUP BY ALL_COLUMNS_BUT_ROW_ID HAVING count(*) > 1""".replace(
+    "ALL_COLUMNS_BUT_ROW_ID", ", ".join(_ALL_COLUMNS[1:]))

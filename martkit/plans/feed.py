@@ -231,3 +231,29 @@ def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     out = append_increment(spark, model, sales.NAMESPACE, new_lines, log_path)
     sales.clear_cache()
     return cut_lineage(out)
+
+
+# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+
+# Delivered new lines ordered more than 30 days before arrival.
+FEED_LATE_LINES_SQL = """
+SELECT Change_Seq, Row_ID, order_date, Arrived_At,
+       CAST(CAST(Arrived_At AS DATE) - order_date AS INTEGER) AS days_late
+FROM (SELECT DISTINCT ON (Change_Seq) Change_Seq, Row_ID,
+             CAST(CAST(Order_Date AS TIMESTAMP) AS DATE) AS order_date, Arrived_At
+      FROM order_line_feed WHERE Change_Type = 'insert')
+WHERE order_date IS NOT NULL AND CAST(Arrived_At AS DATE) - order_date > 30"""
+
+# The extract after the whole feed: the newest change per line wins, deletes remove.
+MERGED_EXTRACT_SQL = """
+WITH newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Row_ID ORDER BY Change_Seq DESC)
+                          AS rn FROM order_line_feed WHERE Row_ID IS NOT NULL)
+  WHERE rn = 1)
+SELECT * FROM order_lines WHERE Row_ID NOT IN (SELECT Row_ID FROM newest)
+UNION ALL
+SELECT * EXCLUDE (Change_Seq, Batch_ID, Arrived_At, Change_Type, rn)
+FROM newest WHERE Change_Type <> 'delete'"""
+
+# Every distinct change of the feed, once.
+DISTINCT_CHANGES_SQL = "SELECT DISTINCT ON (Change_Seq) * FROM order_line_feed"

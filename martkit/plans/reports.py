@@ -15,6 +15,8 @@ from martkit.functions.text import fold_case_accents
 from martkit.operators.joins import join_dimension
 from martkit.operators.ordering import dense_ids, first_seen
 from martkit.plans import sales
+from martkit.plans.clean import CLEANED_ROWS_SQL as _CLEANED
+from martkit.plans.clean import sql_tokens
 from martkit.session import dataset_dir
 
 
@@ -144,3 +146,75 @@ def build_customer_dim_folded(spark: SparkSession, source_dir: str) -> DataFrame
     numbered = dense_ids(rows, ["first_row_id"], id_col="id")
     return numbered.select("id", "customer_name", F.col("market_id").cast("bigint"),
                            F.col("segment_id").cast("bigint"), "n_spellings")
+
+
+# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+
+# Customers with more than one market or segment in the main part.
+CUSTOMER_CONFLICTS_SQL = f"""WITH {_CLEANED}
+SELECT Customer_Name, CAST(count(DISTINCT Market) AS BIGINT) AS n_markets,
+       CAST(count(DISTINCT Segment) AS BIGINT) AS n_segments,
+       CAST(count(*) AS BIGINT) AS n_lines, arg_min(Market, Row_ID) AS first_market
+FROM main_rows GROUP BY Customer_Name
+HAVING count(DISTINCT Market) > 1 OR count(DISTINCT Segment) > 1"""
+
+# Products with more than one category or sub-category in the main part.
+PRODUCT_CONFLICTS_SQL = f"""WITH {_CLEANED}
+SELECT Product_Name, CAST(count(DISTINCT Sub_Category) AS BIGINT) AS n_sub_categories,
+       CAST(count(DISTINCT Category) AS BIGINT) AS n_categories,
+       CAST(count(*) AS BIGINT) AS n_lines, arg_min(Sub_Category, Row_ID) AS first_sub_category
+FROM main_rows GROUP BY Product_Name
+HAVING count(DISTINCT Sub_Category) > 1 OR count(DISTINCT Category) > 1"""
+
+# Cleaned lines shipped before their order date.
+SHIPPED_EARLY_SQL = f"""WITH {_CLEANED}
+SELECT Row_ID, Order_Date, Ship_Date, CAST(Order_Date - Ship_Date AS INTEGER) AS days_early,
+       in_holdout
+FROM split_rows WHERE Ship_Date < Order_Date"""
+
+# Main and holdout lines per market.
+SPLIT_BALANCE_SQL = f"""WITH {_CLEANED}
+SELECT Market, CAST(count_if(NOT in_holdout) AS BIGINT) AS n_main,
+       CAST(count_if(in_holdout) AS BIGINT) AS n_holdout,
+       count_if(in_holdout) / count(*) AS holdout_share
+FROM split_rows GROUP BY Market"""
+
+# Main-part lines numbered by date, customer, product, sales and Row_ID.
+SORTED_POSITIONS_SQL = f"""WITH {_CLEANED}
+SELECT CAST(row_number() OVER (ORDER BY Order_Date, Customer_Name, Product_Name, Sales, Row_ID)
+            - 1 AS BIGINT) AS position, Row_ID
+FROM main_rows"""
+
+# Lines and keys whose market, segment or sub-category first-row-wins overrides.
+FIRST_ROW_LOSSES_SQL = f"""WITH {_CLEANED},
+cust AS (SELECT Customer_Name, arg_min(Market, Row_ID) AS m, arg_min(Segment, Row_ID) AS s
+         FROM main_rows GROUP BY 1),
+prod AS (SELECT Product_Name, arg_min(Sub_Category, Row_ID) AS sc FROM main_rows GROUP BY 1),
+flags AS (SELECT r.Customer_Name, r.Product_Name, r.Market IS DISTINCT FROM c.m AS lm,
+                 r.Segment IS DISTINCT FROM c.s AS ls, r.Sub_Category IS DISTINCT FROM p.sc AS lc
+          FROM main_rows r JOIN cust c USING (Customer_Name) JOIN prod p USING (Product_Name)),
+kc AS (SELECT bool_or(lm) AS km, bool_or(ls) AS ks, bool_or(lm OR ls) AS kms
+       FROM flags GROUP BY Customer_Name),
+kp AS (SELECT bool_or(lc) AS kc FROM flags GROUP BY Product_Name)
+SELECT 'Market' AS column_name, (SELECT count_if(lm) FROM flags) AS n_lines,
+       (SELECT count_if(km) FROM kc) AS n_keys
+UNION ALL SELECT 'Segment', (SELECT count_if(ls) FROM flags), (SELECT count_if(ks) FROM kc)
+UNION ALL SELECT 'Sub_Category', (SELECT count_if(lc) FROM flags), (SELECT count_if(kc) FROM kp)
+UNION ALL SELECT 'any', (SELECT count_if(lm OR ls OR lc) FROM flags),
+       (SELECT count_if(kms) FROM kc) + (SELECT count_if(kc) FROM kp)"""
+
+# Raw lines that cleaning drops, with their missing columns.
+QUARANTINED_ROWS_SQL = f"""
+SELECT Row_ID, missing_columns, CAST(len(missing_columns) AS INTEGER) AS n_missing
+FROM (SELECT Row_ID, list_filter([{", ".join(
+    f"CASE WHEN {p} THEN '{c}' END" for c, p in [
+        ("Row_ID", "Row_ID IS NULL")] + [
+        (c, f"{c} IS NULL OR " + (f"isnan({c})" if c in (
+            "Sales", "Quantity", "Discount", "Profit", "Shipping_Cost")
+            else f"{c} IN {sql_tokens()}")) for c in (
+            "Order_ID", "Order_Date", "Ship_Date", "Ship_Mode", "Customer_Name", "Segment",
+            "City", "State", "Country", "Region", "Market", "Category", "Sub_Category",
+            "Product_Name", "Sales", "Quantity", "Discount", "Profit", "Shipping_Cost",
+            "Order_Priority", "Order_Note")])}], lambda x: x IS NOT NULL) AS missing_columns
+      FROM order_lines)
+WHERE len(missing_columns) > 0"""

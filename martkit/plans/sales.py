@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from martkit.plans.clean import SplitResult, read_main, read_parts, write_split
+from martkit.plans.clean import (CLEANED_ROWS_SQL, SplitResult, read_main, read_parts,
+                                 write_split)
 from martkit.plans.load import (load_model, rebuild_from_store, reconcile_with_store,
                                 verify_load as verify_stored)
 from martkit.plans.model import ModelSpec, model_from_frame
@@ -29,6 +30,7 @@ ALIASES = "country_aliases"
 MODEL = "model_columns"
 
 _split_cache: dict[tuple, SplitResult] = {}
+# The stored namespace holds one load at a time: remember which source it holds.
 _load_cache: dict[tuple, dict[str, int]] = {}
 
 
@@ -88,6 +90,7 @@ def prepare_load(spark: SparkSession, source_dir: str) -> dict[str, int]:
     key = _fingerprint(spark, source_dir, (RAW, ALIASES, MODEL))
     if key[0] is not None and key in _load_cache:
         return _load_cache[key]
+    _load_cache.clear()
     counts = load_model(spark, main_part(spark, source_dir), model_spec(spark, source_dir),
                         NAMESPACE, dataset_dir(spark, source_dir, "model"))
     if key[0] is not None:
@@ -217,3 +220,112 @@ def top_products_by_profit(spark: SparkSession, source_dir: str, k: int = 10) ->
     w = Window.partitionBy("Category").orderBy(F.col("profit").desc(), F.col("Product_Name"))
     return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("Category", F.col("rank").cast("int"), "Product_Name", "profit", "n_lines"))
+
+
+# ---- reference SQL (DuckDB dialect) --------------------------------------------------
+
+_MODEL_CTES = CLEANED_ROWS_SQL + """,
+lookup_values AS (
+  SELECT 'category' AS table_name, Category AS value, Row_ID FROM main_rows
+  UNION ALL SELECT 'subcategory', Sub_Category, Row_ID FROM main_rows
+  UNION ALL SELECT 'market', Market, Row_ID FROM main_rows
+  UNION ALL SELECT 'segment', Segment, Row_ID FROM main_rows),
+lookup_dims AS (
+  SELECT table_name, CAST(row_number() OVER (PARTITION BY table_name ORDER BY first_row)
+                          AS BIGINT) AS id, value
+  FROM (SELECT table_name, value, min(Row_ID) AS first_row FROM lookup_values
+        GROUP BY table_name, value)),
+customer_dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY c.first_row) AS BIGINT) AS id,
+         c.Customer_Name AS customer_name, m.id AS market_id, s.id AS segment_id
+  FROM (SELECT Customer_Name, min(Row_ID) AS first_row, arg_min(Market, Row_ID) AS Market,
+               arg_min(Segment, Row_ID) AS Segment
+        FROM main_rows GROUP BY Customer_Name) c
+  LEFT JOIN lookup_dims m ON m.table_name = 'market' AND m.value = c.Market
+  LEFT JOIN lookup_dims s ON s.table_name = 'segment' AND s.value = c.Segment),
+location_dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY first_row) AS BIGINT) AS id,
+         Region AS region_name, City AS city, Country AS country, State AS state
+  FROM (SELECT Region, City, Country, State, min(Row_ID) AS first_row FROM main_rows
+        GROUP BY Region, City, Country, State)),
+product_dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY p.first_row) AS BIGINT) AS id,
+         p.Product_Name AS product_name, c.id AS category_id, s.id AS subCategory_id
+  FROM (SELECT Product_Name, min(Row_ID) AS first_row, arg_min(Category, Row_ID) AS Category,
+               arg_min(Sub_Category, Row_ID) AS Sub_Category
+        FROM main_rows GROUP BY Product_Name) p
+  LEFT JOIN lookup_dims c ON c.table_name = 'category' AND c.value = p.Category
+  LEFT JOIN lookup_dims s ON s.table_name = 'subcategory' AND s.value = p.Sub_Category),
+order_facts AS (
+  SELECT CAST(row_number() OVER (ORDER BY r.Row_ID) AS BIGINT) AS id, r.Row_ID,
+         r.Order_Date AS order_date, r.Ship_Date AS ship_date,
+         r.Order_Priority AS order_priority, r.Ship_Mode AS ship_mode,
+         r.Discount AS discount, r.Profit AS profit, r.Quantity AS quantity,
+         r.Sales AS sales, r.Shipping_Cost AS shipping_cost,
+         c.id AS category_id, cu.id AS customer_id, p.id AS product_id, l.id AS location_id
+  FROM main_rows r
+  LEFT JOIN lookup_dims c ON c.table_name = 'category' AND c.value = r.Category
+  LEFT JOIN customer_dim cu ON cu.customer_name = r.Customer_Name
+  LEFT JOIN product_dim p ON p.product_name = r.Product_Name
+  LEFT JOIN location_dim l ON l.region_name = r.Region AND l.city = r.City
+       AND l.country = r.Country AND l.state = r.State),
+wide_rebuilt AS (
+  SELECT f.id, c.value AS Category, l.city AS City, l.country AS Country,
+         cu.customer_name AS Customer_Name, m.value AS Market, f.order_date AS Order_Date,
+         f.ship_date AS Ship_Date, f.order_priority AS Order_Priority,
+         p.product_name AS Product_Name, l.region_name AS Region, s.value AS Segment,
+         f.ship_mode AS Ship_Mode, l.state AS State, sc.value AS Sub_Category,
+         f.discount AS Discount, f.profit AS Profit, f.quantity AS Quantity,
+         f.sales AS Sales, f.shipping_cost AS Shipping_Cost
+  FROM order_facts f
+  JOIN lookup_dims c ON c.table_name = 'category' AND c.id = f.category_id
+  JOIN customer_dim cu ON cu.id = f.customer_id
+  JOIN product_dim p ON p.id = f.product_id
+  JOIN location_dim l ON l.id = f.location_id
+  JOIN lookup_dims m ON m.table_name = 'market' AND m.id = cu.market_id
+  JOIN lookup_dims s ON s.table_name = 'segment' AND s.id = cu.segment_id
+  JOIN lookup_dims sc ON sc.table_name = 'subcategory' AND sc.id = p.subCategory_id)"""
+
+# Lookup dimensions numbered by first appearance in the main part.
+LOOKUP_DIMS_SQL = f"WITH {_MODEL_CTES}\nSELECT table_name, id, value FROM lookup_dims"
+# Customers with the market and segment ids of their first line.
+CUSTOMER_DIM_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM customer_dim"
+# Distinct location tuples numbered by first appearance.
+LOCATION_DIM_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM location_dim"
+# Products (cut names) with the category and sub-category ids of their first line.
+PRODUCT_DIM_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM product_dim"
+# One fact per main-part line with its four foreign keys.
+ORDER_FACTS_SQL = f"WITH {_MODEL_CTES}\nSELECT * EXCLUDE (Row_ID) FROM order_facts"
+# The wide table rebuilt through the seven inner joins.
+WIDE_REBUILT_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM wide_rebuilt"
+# Sales, profit, quantity and lines per market and order month of the rebuilt table.
+SALES_BY_MARKET_MONTH_SQL = f"""WITH {_MODEL_CTES}
+SELECT Market, CAST(date_trunc('month', Order_Date) AS DATE) AS month, sum(Sales) AS sales,
+       sum(Profit) AS profit, CAST(sum(Quantity) AS BIGINT) AS quantity,
+       CAST(count(*) AS BIGINT) AS n_lines
+FROM wide_rebuilt GROUP BY 1, 2"""
+# The ten most profitable products per category of the rebuilt table.
+TOP_PRODUCTS_BY_PROFIT_SQL = f"""WITH {_MODEL_CTES},
+per_product AS (SELECT Category, Product_Name, sum(Profit) AS profit,
+                       CAST(count(*) AS BIGINT) AS n_lines
+                FROM wide_rebuilt GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY Category
+                  ORDER BY profit DESC, Product_Name) AS INTEGER) AS rank FROM per_product)
+SELECT Category, rank, Product_Name, profit, n_lines FROM ranked WHERE rank <= 10"""
+# Row and data-column counts of the raw extract, the cleaned rows and each part.
+PROFILE_SHAPE_SQL = f"""WITH {CLEANED_ROWS_SQL}
+SELECT 'raw' AS stage, CAST(count(*) AS BIGINT) AS n_rows, 22 AS n_cols FROM order_lines
+UNION ALL SELECT 'clean', CAST(count(*) AS BIGINT), 22 FROM split_rows
+UNION ALL SELECT 'main', CAST(count_if(NOT in_holdout) AS BIGINT), 22 FROM split_rows
+UNION ALL SELECT 'holdout', CAST(count_if(in_holdout) AS BIGINT), 22 FROM split_rows"""
+# Load counts per stored table.
+LOAD_COUNTS_SQL = f"""WITH {_MODEL_CTES}
+SELECT 'category' AS table_name, CAST(count(*) AS BIGINT) AS n_rows
+  FROM lookup_dims WHERE table_name = 'category'
+UNION ALL SELECT 'subcategory', count(*) FROM lookup_dims WHERE table_name = 'subcategory'
+UNION ALL SELECT 'market', count(*) FROM lookup_dims WHERE table_name = 'market'
+UNION ALL SELECT 'segment', count(*) FROM lookup_dims WHERE table_name = 'segment'
+UNION ALL SELECT 'customer', count(*) FROM customer_dim
+UNION ALL SELECT 'location', count(*) FROM location_dim
+UNION ALL SELECT 'product', count(*) FROM product_dim
+UNION ALL SELECT 'orders', count(*) FROM order_facts"""
