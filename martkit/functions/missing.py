@@ -18,14 +18,24 @@ MISSING_TOKENS = (
 )
 
 
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def missing_sql(column: str, data_type, tokens=MISSING_TOKENS) -> str:
+    """SQL text of ``is_missing``; built as one expression so a wide table's predicate
+    costs one call to the JVM, not one per token."""
+    c = f"`{column}`"
+    if isinstance(data_type, (DoubleType, FloatType)):
+        return f"({c} IS NULL OR isnan({c}))"
+    if isinstance(data_type, StringType) and tokens:
+        return f"({c} IS NULL OR {c} IN ({', '.join(_quote(t) for t in tokens)}))"
+    return f"({c} IS NULL)"
+
+
 def is_missing(column: str, data_type, tokens=MISSING_TOKENS) -> Column:
     """True when the value is NULL, a floating NaN, or (for text) a missing token."""
-    c = F.col(column)
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return c.isNull() | F.isnan(c)
-    if isinstance(data_type, StringType):
-        return c.isNull() | c.isin(*tokens)
-    return c.isNull()
+    return F.expr(missing_sql(column, data_type, tokens))
 
 
 def is_null_or_nan(column: str, data_type) -> Column:
@@ -45,11 +55,11 @@ def missing_flags(df: DataFrame, columns=None, tokens=MISSING_TOKENS) -> list[tu
 
 def any_missing(df: DataFrame, columns=None, tokens=MISSING_TOKENS) -> Column:
     """True when any of the columns holds a missing value."""
-    flags = [p for _, p in missing_flags(df, columns, tokens)]
-    out = F.lit(False)
-    for p in flags:
-        out = out | p
-    return out
+    types = {f.name: f.dataType for f in df.schema.fields}
+    names = columns if columns is not None else df.columns
+    if not names:
+        return F.lit(False)
+    return F.expr(" OR ".join(missing_sql(n, types[n], tokens) for n in names))
 
 
 def nan_to_null(column: str, data_type) -> Column:

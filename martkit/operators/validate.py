@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from martkit.functions.missing import missing_sql
 from martkit.operators.joins import BROADCAST_MAX_ROWS
 
 
@@ -71,54 +72,59 @@ def count_length_violations(df: DataFrame, limits: dict[str, int]) -> DataFrame:
 
 def _table_findings(df: DataFrame, spec, name: str) -> DataFrame:
     """One aggregation over a table: NOT NULL, length and uniqueness findings."""
+    types = {f.name: f.dataType for f in df.schema.fields}
     aggs, labels = [], []
     for c in spec.columns:
         if not c.nullable:
-            aggs.append(F.count_if(_null_or_nan(df, c.name)))
+            aggs.append(f"count_if({missing_sql(c.name, types[c.name], ())})")
             labels.append(("not_null", c.name))
         if c.max_length:
-            aggs.append(F.count_if(F.char_length(F.col(f"`{c.name}`")) > F.lit(c.max_length)))
+            aggs.append(f"count_if(char_length(`{c.name}`) > {int(c.max_length)})")
             labels.append(("max_length", c.name))
     groups: dict[str, list[str]] = {}
     for c in spec.columns:
         if c.unique_group:
             groups.setdefault(c.unique_group, []).append(c.name)
-    n = F.count(F.lit(1))
     for keys in [[spec.primary_key.name]] + list(groups.values()):
         # Rows beyond the first of each key value; key columns are NOT NULL.
-        aggs.append(n - F.count_distinct(*[F.col(f"`{k}`") for k in keys]))
+        aggs.append(f"count(1) - count(DISTINCT {', '.join(f'`{k}`' for k in keys)})")
         labels.append(("unique", ",".join(keys)))
-    agg = df.agg(*[a.cast("bigint").alias(f"_f{i}") for i, a in enumerate(aggs)])
+    agg = df.agg(*[F.expr(f"CAST({a} AS BIGINT) AS _f{i}") for i, a in enumerate(aggs)])
     stacked = ", ".join(f"'{chk}', '{col}', _f{i}" for i, (chk, col) in enumerate(labels))
-    return agg.selectExpr(f"stack({len(labels)}, {stacked}) AS (check, column_name, n_findings)",
-                          ).withColumn("table_name", F.lit(name))
+    return agg.selectExpr(
+        f"stack({len(labels)}, {stacked}) AS (check, column_name, n_findings)",
+        f"'{name}' AS table_name")
 
 
 def _orphan_findings(df: DataFrame, spec, name: str, tables: dict[str, DataFrame],
-                     model) -> DataFrame | None:
+                     model, sizes: dict[str, int] | None = None) -> DataFrame | None:
     """Non-NULL foreign keys without a parent row, one count per foreign key."""
     if not spec.foreign_keys:
         return None
-    probe = df.select(*[F.col(fk.name) for fk in spec.foreign_keys])
+    probe = df.selectExpr(*[f"`{fk.name}`" for fk in spec.foreign_keys])
     flags = []
     for i, fk in enumerate(spec.foreign_keys):
         parent = model.tables[fk.ref_table]
-        keys = tables[fk.ref_table].select(F.col(parent.primary_key.name).alias(f"_pk{i}"),
-                                           F.lit(True).alias(f"_hit{i}")).distinct()
-        if keys.count() <= BROADCAST_MAX_ROWS:
+        keys = tables[fk.ref_table].selectExpr(f"`{parent.primary_key.name}` AS _pk{i}",
+                                               f"true AS _hit{i}").distinct()
+        n = (sizes or {}).get(fk.ref_table)
+        if n is None:
+            n = keys.count()
+        if n <= BROADCAST_MAX_ROWS:
             keys = F.broadcast(keys)
-        probe = probe.join(keys, F.col(fk.name) == F.col(f"_pk{i}"), "left")
-        flags.append(F.count_if(F.col(fk.name).isNotNull() & F.col(f"_hit{i}").isNull())
-                     .cast("bigint").alias(f"_o{i}"))
+        probe = probe.join(keys, F.expr(f"`{fk.name}` = _pk{i}"), "left")
+        flags.append(F.expr(f"CAST(count_if(`{fk.name}` IS NOT NULL AND _hit{i} IS NULL) "
+                            f"AS BIGINT)").alias(f"_o{i}"))
     agg = probe.agg(*flags)
     stacked = ", ".join(f"'foreign_key', '{fk.name}', _o{i}"
                         for i, fk in enumerate(spec.foreign_keys))
     return agg.selectExpr(
-        f"stack({len(spec.foreign_keys)}, {stacked}) AS (check, column_name, n_findings)"
-    ).withColumn("table_name", F.lit(name))
+        f"stack({len(spec.foreign_keys)}, {stacked}) AS (check, column_name, n_findings)",
+        f"'{name}' AS table_name")
 
 
-def validate_tables(tables: dict[str, DataFrame], model) -> list[tuple[str, str, str, int]]:
+def validate_tables(tables: dict[str, DataFrame], model,
+                    sizes: dict[str, int] | None = None) -> list[tuple[str, str, str, int]]:
     """Run every declared constraint of ``model`` over the built ``tables``.
 
     Returns (check, table, column, n_findings) per constraint. All checks of all tables
@@ -128,7 +134,7 @@ def validate_tables(tables: dict[str, DataFrame], model) -> list[tuple[str, str,
     for t in model.load_order():
         spec = model.tables[t]
         frames.append(_table_findings(tables[t], spec, t))
-        orphans = _orphan_findings(tables[t], spec, t, tables, model)
+        orphans = _orphan_findings(tables[t], spec, t, tables, model, sizes)
         if orphans is not None:
             frames.append(orphans)
     rows = union_all(frames).collect()

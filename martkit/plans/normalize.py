@@ -65,14 +65,9 @@ def _typed(df: DataFrame, spec: TableSpec, extra: list[str] = ()) -> DataFrame:
     """
     out = []
     for c in spec.columns:
-        if c.primary_key:
-            src = F.col("_id")
-        elif c.ref_table:
-            src = F.col(c.name)
-        else:
-            src = F.col(c.source_column)
-        out.append(src.cast(c.spark_type).alias(c.name))
-    return df.select(*out, *extra)
+        src = "_id" if c.primary_key else c.name if c.ref_table else c.source_column
+        out.append(f"CAST(`{src}` AS {c.data_type}) AS `{c.name}`")
+    return df.selectExpr(*out, *[f"`{e}`" for e in extra])
 
 
 def build_facts(wide: DataFrame, model: ModelSpec, table: str,
