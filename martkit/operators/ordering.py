@@ -101,48 +101,82 @@ def sample_hash(key: Column | str, seed: int) -> Column:
 _CUT_BUCKET_MAX_ROWS = 2_000_000
 _PREFIX_STEP = 4
 
+HASH_COL = "_h"
+
+
+def with_sample_hash(df: DataFrame, key: str, seed: int) -> DataFrame:
+    """``df`` plus ``_h``, the hash that orders rows for an exact sample."""
+    return df.withColumn(HASH_COL, sample_hash(key, seed))
 
-def exact_sample_flag(df: DataFrame, key: str, fraction: float, seed: int,
-                      flag_col: str = "in_sample") -> tuple[DataFrame, int, int]:
-    """Flag exactly round(fraction * n) rows: the first by (hash, key).
 
-    Returns (frame with ``flag_col``, n, k). The key must be unique and non-NULL. Passes:
-    one count by 4-hex-digit hash prefix (partial aggregation, at most 65,536 groups
-    collected), one pass over the single bucket holding the cut, then a plain predicate.
+def find_sample_cut(hashed: DataFrame, key: str, fraction: float,
+                    first_counts: list[tuple[str, int]] | None = None,
+                    first_prefix_len: int = _PREFIX_STEP, prune=None):
+    """Locate the last sampled row of an exact sample over a frame holding ``_h``.
+
+    Returns (n, k, cut) where cut is None when nothing is sampled, "all" when everything
+    is, else the (hash, key) of the k-th row in (hash, key) order. Rows are counted by a
+    hash prefix (partial aggregation; ``first_counts`` may supply the first level), the
+    bucket holding the cut is split by longer prefixes while it is large, and only that
+    bucket is sorted. ``prune(prefix)`` may add a filter that lets storage skip files
+    outside the prefix.
     """
-    h = sample_hash(key, seed)
-    hashed = df.withColumn("_h", h)
-    prefix_len = _PREFIX_STEP
-    prefix = ""
-    before = 0
-    n = None
-    k = None
+
+    def within(prefix: str) -> DataFrame:
+        scoped = hashed.where(F.substring(HASH_COL, 1, len(prefix)) == prefix)
+        return scoped.where(prune(prefix)) if prune is not None else scoped
+
+    prefix, before, n, k = "", 0, None, None
+    prefix_len = first_prefix_len
+    counts = first_counts
     while True:
-        scope = hashed if not prefix else hashed.where(F.substring("_h", 1, len(prefix)) == prefix)
-        buckets = (scope.groupBy(F.substring("_h", 1, prefix_len).alias("_b"))
-                   .agg(F.count(F.lit(1)).alias("_n")).collect())
-        counts = sorted((r["_b"], r["_n"]) for r in buckets)
+        if counts is None:
+            scope = hashed if not prefix else within(prefix)
+            rows = (scope.groupBy(F.substring(HASH_COL, 1, prefix_len).alias("_b"))
+                    .agg(F.count(F.lit(1)).alias("_n")).collect())
+            counts = [(r["_b"], r["_n"]) for r in rows]
+        counts = sorted(counts)
         if n is None:
             n = sum(c for _, c in counts)
             k = sample_round(fraction, n)
-            if k == 0 or k == n:
-                flagged = df.withColumn(flag_col, F.lit(k == n and n > 0))
-                return flagged, n, k
-        cut_bucket, cut_count = None, 0
+            if k == 0:
+                return n, k, None
+            if k == n:
+                return n, k, "all"
         running = before
+        cut_bucket, cut_count = None, 0
         for b, c in counts:
             if running + c >= k:
                 cut_bucket, cut_count = b, c
                 break
             running += c
-        before = running
-        prefix = cut_bucket
+        before, prefix = running, cut_bucket
         if cut_count <= _CUT_BUCKET_MAX_ROWS or prefix_len >= 32:
             break
         prefix_len = min(prefix_len + _PREFIX_STEP, 32)
+        counts = None
     need = k - before
-    cut = (hashed.where(F.substring("_h", 1, len(prefix)) == prefix)
-           .select("_h", key).orderBy("_h", key).offset(need - 1).limit(1).collect()[0])
-    cut_h, cut_key = cut["_h"], cut[key]
-    flag = (h < F.lit(cut_h)) | ((h == F.lit(cut_h)) & (F.col(key) <= F.lit(cut_key)))
-    return df.withColumn(flag_col, flag), n, k
+    cut = (within(prefix).select(HASH_COL, key).orderBy(HASH_COL, key).offset(need - 1).limit(1).collect()[0])
+    return n, k, (cut[HASH_COL], cut[key])
+
+
+def sample_flag(cut, key: str) -> Column:
+    """True for rows at or before the cut in (``_h``, key) order."""
+    if cut is None:
+        return F.lit(False)
+    if cut == "all":
+        return F.lit(True)
+    cut_h, cut_key = cut
+    h = F.col(HASH_COL)
+    return (h < F.lit(cut_h)) | ((h == F.lit(cut_h)) & (F.col(key) <= F.lit(cut_key)))
+
+
+def exact_sample_flag(df: DataFrame, key: str, fraction: float, seed: int,
+                      flag_col: str = "in_sample") -> tuple[DataFrame, int, int]:
+    """Flag exactly round(fraction * n) rows: the first by (hash, key).
+
+    Returns (frame with ``flag_col``, n, k). The key must be unique and non-NULL.
+    """
+    hashed = with_sample_hash(df, key, seed)
+    n, k, cut = find_sample_cut(hashed, key, fraction)
+    return hashed.withColumn(flag_col, sample_flag(cut, key)).drop(HASH_COL), n, k

@@ -76,13 +76,13 @@ def prepare_split(spark: SparkSession, source_dir: str) -> SplitResult:
 def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     """All cleaned rows with ``in_holdout``."""
     res = prepare_split(spark, source_dir)
-    return read_parts(spark, res.parts_path, raw_lines(spark, source_dir).columns)
+    return read_parts(spark, res, raw_lines(spark, source_dir).columns)
 
 
 def main_part(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned rows that are not held out."""
     res = prepare_split(spark, source_dir)
-    return read_main(spark, res.parts_path, raw_lines(spark, source_dir).columns)
+    return read_main(spark, res, raw_lines(spark, source_dir).columns)
 
 
 def prepare_load(spark: SparkSession, source_dir: str) -> dict[str, int]:
