@@ -148,6 +148,32 @@ def build_customer_dim_folded(spark: SparkSession, source_dir: str) -> DataFrame
                            F.col("segment_id").cast("bigint"), "n_spellings")
 
 
+def holdout_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dimension, how many holdout lines carry a natural key the main part lacks.
+
+    Those are the members an incremental load of the holdout would add: a measure of how
+    well a model loaded from the main part covers unseen lines.
+    """
+    model = sales.model_spec(spark, source_dir)
+    rows = sales.cleaned(spark, source_dir)
+    main, hold = rows.where(~F.col("in_holdout")), rows.where("in_holdout")
+    out = []
+    for t in model.dimension_tables():
+        keys = [c.source_column for c in model.tables[t].key_columns]
+        seen = main.select(*keys).distinct()
+        unseen = hold.select(*keys).join(seen, keys, "left_anti")
+        out.append(unseen.agg(F.count(F.lit(1)).alias("n_lines"),
+                              F.count_distinct(F.struct(*keys)).alias("n_keys"))
+                   .select(F.lit(t).alias("table_name"), "n_lines", "n_keys"))
+    n_hold = hold.count()
+    result = out[0]
+    for o in out[1:]:
+        result = result.unionByName(o)
+    return result.select("table_name", F.lit(n_hold).cast("bigint").alias("n_holdout_lines"),
+                         F.col("n_lines").cast("bigint").alias("n_unseen_lines"),
+                         F.col("n_keys").cast("bigint").alias("n_unseen_keys"))
+
+
 # ---- reference SQL (DuckDB dialect) --------------------------------------------------
 
 # Customers with more than one market or segment in the main part.
@@ -218,3 +244,31 @@ FROM (SELECT Row_ID, list_filter([{", ".join(
             "Order_Priority", "Order_Note")])}], lambda x: x IS NOT NULL) AS missing_columns
       FROM order_lines)
 WHERE len(missing_columns) > 0"""
+
+# Holdout lines and keys per dimension whose natural key the main part lacks.
+HOLDOUT_COVERAGE_SQL = f"""WITH {_CLEANED},
+hold AS (SELECT * FROM split_rows WHERE in_holdout),
+unseen AS (
+  SELECT 'category' AS table_name, Category AS k1, NULL AS k2, NULL AS k3, NULL AS k4 FROM hold
+    WHERE Category NOT IN (SELECT Category FROM main_rows)
+  UNION ALL SELECT 'subcategory', Sub_Category, NULL, NULL, NULL FROM hold
+    WHERE Sub_Category NOT IN (SELECT Sub_Category FROM main_rows)
+  UNION ALL SELECT 'market', Market, NULL, NULL, NULL FROM hold
+    WHERE Market NOT IN (SELECT Market FROM main_rows)
+  UNION ALL SELECT 'segment', Segment, NULL, NULL, NULL FROM hold
+    WHERE Segment NOT IN (SELECT Segment FROM main_rows)
+  UNION ALL SELECT 'customer', Customer_Name, NULL, NULL, NULL FROM hold
+    WHERE Customer_Name NOT IN (SELECT Customer_Name FROM main_rows)
+  UNION ALL SELECT 'product', Product_Name, NULL, NULL, NULL FROM hold
+    WHERE Product_Name NOT IN (SELECT Product_Name FROM main_rows)
+  UNION ALL SELECT 'location', Region, City, Country, State FROM hold h
+    WHERE NOT EXISTS (SELECT 1 FROM main_rows m WHERE m.Region = h.Region
+                      AND m.City = h.City AND m.Country = h.Country AND m.State = h.State)),
+tables AS (SELECT * FROM (VALUES ('category'), ('subcategory'), ('market'), ('segment'),
+                                 ('customer'), ('product'), ('location')) t(table_name))
+SELECT t.table_name, (SELECT CAST(count(*) AS BIGINT) FROM hold) AS n_holdout_lines,
+       CAST(count(u.table_name) AS BIGINT) AS n_unseen_lines,
+       CAST(count(DISTINCT (u.k1, u.k2, u.k3, u.k4)) FILTER (WHERE u.table_name IS NOT NULL)
+            AS BIGINT) AS n_unseen_keys
+FROM tables t LEFT JOIN unseen u ON u.table_name = t.table_name
+GROUP BY t.table_name"""

@@ -123,3 +123,11 @@ def test_file_order_and_first_n(spark):
         (i, i) for i in range(1, 3001)]
     first = read_csv_first_n(spark, path, 2000, df.schema).collect()
     assert sorted(r["Row_ID"] for r in first) == list(range(1, 2001))
+
+
+def test_jdbc_declares_string_bounds(model):
+    from martkit.sources.jdbc import column_types
+
+    assert column_types(model, "market") == "market_value VARCHAR(30)"
+    assert column_types(model, "location") == (
+        "region_name VARCHAR(45), city VARCHAR(60), country VARCHAR(60), state VARCHAR(60)")

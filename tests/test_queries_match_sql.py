@@ -53,6 +53,7 @@ CASES = {
     "sort_rows": (reports.sort_rows, reports.SORTED_POSITIONS_SQL),
     "first_row_wins_losses": (reports.first_row_wins_losses, reports.FIRST_ROW_LOSSES_SQL),
     "quarantine_bad_rows": (reports.quarantine_bad_rows, reports.QUARANTINED_ROWS_SQL),
+    "holdout_coverage": (reports.holdout_coverage, reports.HOLDOUT_COVERAGE_SQL),
     "feed_late_lines": (feed.feed_late_lines, feed.FEED_LATE_LINES_SQL),
     "feed_merge_extract": (feed.feed_merge_extract, feed.MERGED_EXTRACT_SQL),
     "feed_stream_upsert": (stream_jobs.feed_stream_upsert, feed.MERGED_EXTRACT_SQL),
