@@ -21,13 +21,20 @@ def char_length(column: Column | str) -> Column:
     return F.char_length(c)
 
 
-def parse_timestamp(column: Column | str) -> Column:
-    """Parse ISO date or date-time text into a zone-less timestamp.
+def parse_timestamp(column: Column | str, fmt: str | None = None) -> Column:
+    """Parse date or date-time text into a zone-less timestamp.
 
-    NULL stays NULL. Any other text that is not ISO raises an error when evaluated, so a
-    bad date fails the job instead of silently becoming NULL.
+    Without ``fmt`` the text must be ISO ('YYYY-MM-DD', optionally with a time of day);
+    with it, the text must match that datetime pattern. NULL stays NULL. Any other text
+    raises an error when evaluated, so a bad date fails the job instead of silently
+    becoming NULL.
     """
     c = F.col(column) if isinstance(column, str) else column
+    if fmt is not None:
+        parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+        ok = c.isNull() | parsed.isNotNull()
+        return F.when(ok, parsed).otherwise(
+            F.raise_error(F.concat(F.lit("unparseable date text: "), c)).cast("timestamp_ntz"))
     parsed = F.to_timestamp_ntz(c)
     ok = c.isNull() | (c.rlike(_ISO_DATE_TIME) & parsed.isNotNull())
     return F.when(ok, parsed).otherwise(

@@ -167,3 +167,12 @@ def test_quantiles_and_distinct_estimates(spark):
     est = {r[0]: r[1] for r in approx_distinct_counts(df).collect()}
     assert est["few"] == 70.0
     assert abs(est["many"] - 5000) <= 0.05 * 5000
+
+
+def test_explicit_date_pattern(spark):
+    df = spark.createDataFrame([("03/04/2020",), (None,)], "s string")
+    got = [r[0] for r in df.select(parse_timestamp("s", "MM/dd/yyyy")).collect()]
+    assert str(got[0]) == "2020-03-04 00:00:00" and got[1] is None
+    with pytest.raises(Exception):
+        spark.createDataFrame([("2020-03-04",)], "s string").select(
+            parse_timestamp("s", "MM/dd/yyyy")).collect()
