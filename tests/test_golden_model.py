@@ -130,3 +130,10 @@ def test_reconcile_lists_first_row_losses(spark, golden_dir):
                  for r in diffs.collect())
     assert got == [(3, "Market", "EU", "US"), (3, "Segment", "Trade", "Retail"),
                    (4, "Sub_Category", "Decor", "Forge")]
+
+
+def test_refresh_twice_returns_identical_rows(spark, golden_dir):
+    first = sorted(tuple(r) for r in sales.refresh_model(spark, golden_dir).collect())
+    second = sorted(tuple(r) for r in sales.refresh_model(spark, golden_dir).collect())
+    assert first == second
+    assert {(c, s) for c, s, n in first if c in ("schema", "shape") and n} == set()
