@@ -107,9 +107,11 @@ def _orphan_findings(df: DataFrame, spec, name: str, tables: dict[str, DataFrame
         parent = model.tables[fk.ref_table]
         keys = tables[fk.ref_table].selectExpr(f"`{parent.primary_key.name}` AS _pk{i}",
                                                f"true AS _hit{i}").distinct()
-        n = (sizes or {}).get(fk.ref_table)
+        n = sizes.get(fk.ref_table) if sizes is not None else None
         if n is None:
             n = keys.count()
+            if sizes is not None:
+                sizes[fk.ref_table] = n
         if n <= BROADCAST_MAX_ROWS:
             keys = F.broadcast(keys)
         probe = probe.join(keys, F.expr(f"`{fk.name}` = _pk{i}"), "left")
@@ -131,6 +133,8 @@ def validate_tables(tables: dict[str, DataFrame], model,
     form one union, collected once; its size is fixed by the model, not the data.
     """
     frames = []
+    # Parent sizes decide broadcasting; each parent is counted once across all checks.
+    sizes = dict(sizes or {})
     for t in model.load_order():
         spec = model.tables[t]
         frames.append(_table_findings(tables[t], spec, t))
