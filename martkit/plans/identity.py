@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import trim_fold
-from martkit.operators.components import min_label_components
+from martkit.operators.components import shared_key_components
 from martkit.plans import sales
 
 
@@ -23,6 +23,6 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     by_order = raw.select(F.col("Customer_Name").alias("node"),
                           F.concat(F.lit("o:"), F.col("Order_ID")).alias("key"))
     pairs = by_fold.unionByName(by_order).distinct()
-    comps = min_label_components(pairs)
+    comps = shared_key_components(pairs)
     return comps.select(F.col("node").alias("Customer_Name"), F.col("label").alias("group_name"),
                         F.col("size").cast("bigint").alias("group_size"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.scalars import parse_timestamp, to_whole_int, truncate_text
 from martkit.functions.text import double_to_text, fold_case_accents, trim_fold
-from martkit.operators.components import min_label_components
+from martkit.operators.components import shared_key_components
 from martkit.operators.joins import join_dimension
 from martkit.operators.ordering import dense_ids, exact_sample_flag, first_seen, sample_round
 from martkit.operators.profile import approx_distinct_counts, approx_quantiles, heavy_hitters
@@ -145,7 +145,7 @@ def test_components_match_union_find(spark):
     rnd = random.Random(9)
     pairs = sorted({(f"n{rnd.randint(0, 120):03d}", f"k{rnd.randint(0, 90)}") for _ in range(160)})
     got = {r["node"]: (r["label"], r["size"]) for r in
-           min_label_components(spark.createDataFrame(pairs, "node string, key string")).collect()}
+           shared_key_components(spark.createDataFrame(pairs, "node string, key string")).collect()}
     assert got == _union_find(pairs)
 
 
