@@ -191,7 +191,7 @@ def _rare_seeds(docs: DataFrame, text_col: str, bench: Benchmark) -> Benchmark:
             "gram": pa.array(np.append(some, -1)), "n": pa.array(np.append(held[some], rows))})
 
     counted = (docs.select(text_col).mapInArrow(count, "gram bigint, n bigint")
-               .groupBy("gram").agg(F.sum("n").alias("n")).toPandas())
+               .groupBy("gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     held = np.zeros(len(unique) + 1)
     held[counted["gram"].to_numpy()] = counted["n"].to_numpy()
     per_entry = held[np.searchsorted(unique, bench.grams)]

@@ -201,7 +201,7 @@ def train_ngrams(docs: DataFrame, text_col: str = "text") -> NgramModel:
     # The smallest power of two above which few enough words are left.
     above = np.cumsum(by_level[1][::-1])[::-1]
     least_word = 2 ** max(0, int(np.argmax(above <= FREQUENT_WORDS)) - 1)
-    frequent = words.where(F.col("n") >= least_word).toPandas().sort_values("word")
+    frequent = words.where(F.col("n") >= least_word).toArrow().to_pandas().sort_values("word")
     keys = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     return NgramModel(_build_filter(counted, by_level), keys[order],

@@ -71,7 +71,7 @@ def fit_topics(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
             yield pa.RecordBatch.from_pydict({
                 "lang": batch.column(0), "profile": list(_profiles(batch.column(1))[1])})
 
-    sample = texts.mapInArrow(profile, "lang string, profile array<float>").toPandas()
+    sample = texts.mapInArrow(profile, "lang string, profile array<float>").toArrow().to_pandas()
     if not len(sample):
         return {}, np.zeros((1, _PROFILE), np.float32)
     sample = sample.sort_values("lang", kind="stable")
@@ -181,7 +181,7 @@ def mix(docs: DataFrame, targets: Targets | None = None, share: float = KEPT_SHA
     targets = targets or present_targets(sums, margins)
     named = [_listed(m, targets[m]).alias(m) for m in margins]
     cells = sums.select(*named, "tokens").groupBy(*margins).agg(F.sum("tokens").alias("tokens"))
-    cells = cells.orderBy(*margins).toPandas()
+    cells = cells.orderBy(*margins).toArrow().to_pandas()
     sums.unpersist()
     totals = cells["tokens"].to_numpy(float)
     coded = []

@@ -178,7 +178,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10,
     blocks = -(-asked.count() // QUERY_BLOCK)
     result = None
     for i in range(blocks):
-        block = asked.where(F.pmod(F.xxhash64("row"), F.lit(blocks)) == i).toPandas()
+        block = asked.where(F.pmod(F.xxhash64("row"), F.lit(blocks)) == i).toArrow().to_pandas()
         if not len(block):
             continue
         part = _within_bounds(
