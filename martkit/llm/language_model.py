@@ -179,6 +179,8 @@ def train_ngrams(docs: DataFrame, text_col: str = "text") -> NgramModel:
         keys, counts = _summed([np.asarray(_flat(column("keys"))).view(np.uint64)],
                                [np.asarray(_flat(column("counts"))).astype(np.int64)])
         histogram = np.bincount(_level(counts), minlength=64)
+        if key[1].as_py() == 2:  # the filter leaves out pairs seen once
+            keys, counts = keys[counts > 1], counts[counts > 1]
         return pa.Table.from_pydict({
             "segment": pa.array([key[0].as_py()], pa.int32()),
             "kind": pa.array([key[1].as_py()], pa.int32()),
