@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.session import read_table
+from martkit.session import cut_lineage, read_table
 
 RUN_WORDS = 2
 # A copy holds this share of its template's runs at least; short phrases must be whole.
@@ -95,9 +95,11 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                        F.posexplode(_runs(words_of(text))).alias("at", "run"))
     known = F.broadcast(_template_runs(docs.sparkSession, templates))
     copy = ["id", "text_hash", "template"]
-    votes = (runs.join(known, "run")
-             .groupBy(*copy, "label", "whole", "length", (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.collect_set("place").alias("places")))
+    diagonal = (F.col("at") - F.col("place")).alias("diagonal")
+    # Stored, since whole and merged copies both read the votes: texts are split once.
+    votes = cut_lineage(runs.join(known, "run")
+                        .groupBy(*copy, "label", "whole", "length", diagonal)
+                        .agg(F.collect_set("place").alias("places")))
     # Whole phrases need every run on one diagonal.
     complete = F.size("places") == F.col("length") - RUN_WORDS + 1
     whole = votes.where(F.col("whole") & complete).select(
