@@ -31,6 +31,8 @@ from martkit.session import cut_lineage, read_table
 UNKNOWN = "und"
 FEATURES = 4096
 ROWS_PER_LANGUAGE = 1000
+# Texts that have their counts in memory at a time, FEATURES numbers each.
+TEXTS_AT_ONCE = 512
 CENTROIDS = 4
 # Rejected below this share of the smallest similarity seen for texts of such a length.
 TOLERANCE = 0.5
@@ -55,7 +57,7 @@ _LETTERS = _letters_table()
 def ngram_counts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
     """(first, last, counts) for runs of texts; counts has a row of n-gram counts each."""
     data, offsets = text_bytes(texts)
-    for first, last in blocks(offsets):
+    for first, last in blocks(offsets, most=TEXTS_AT_ONCE):
         size = np.diff(offsets[first:last + 1])
         block = _LETTERS[data[offsets[first]:offsets[last]]]
         doc = np.repeat(np.arange(last - first, dtype=np.int32), size)

@@ -59,12 +59,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Runs of texts (first, last) that hold about ``size`` bytes each."""
+def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES,
+           most: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Runs of at most ``most`` texts (first, last) that hold about ``size`` bytes each."""
     first, n = 0, len(offsets) - 1
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-        last = min(max(last, first + 1), n)
+        last = min(max(last, first + 1), first + most, n)
         yield first, last
         first = last
 
