@@ -8,9 +8,9 @@ words only lower the score. The score is the alignment's share of the best possi
 Workers get the benchmark's words, never the corpus's. The benchmark is handled in blocks
 of a fixed number of words, so what is sent stays bounded however large it is.
 
-Odd input: NULL and empty documents and items match nothing, nor does an item of
-fewer than three words, which says too little. Repeated items and rows are reported as often as they occur. Case
-and punctuation don't matter.
+Odd input: NULL and empty documents and items match nothing, nor does an item of fewer than
+three words, which says too little. Repeated items and rows are reported as often as they
+occur. Case and punctuation don't matter.
 """
 
 from __future__ import annotations

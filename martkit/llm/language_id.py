@@ -4,7 +4,8 @@ A text becomes a vector of hashed three-byte n-grams of its letters, weighted by
 normalised. Each language has several centroids, clustered from labelled texts, since one
 language comes in many styles. A text gets the language of the centroid with the largest
 cosine similarity; it is rejected when it is much farther from it than any labelled text of
-about its length. Texts of a few words are never rejected for their distance.
+about its length. Texts of up to about 128 letters tell too
+little and are never rejected for their distance.
 
 The model is fitted on a bounded sample: about ``rows_per_language`` labelled texts of each
 language, chosen by a hash of the text. Every text is scored, in full.
@@ -38,7 +39,7 @@ CENTROIDS = 4
 TOLERANCE = 0.5
 LENGTH_CLASSES = 24
 # Texts of fewer than about 2 ** this n-grams tell too little to be rejected.
-SHORT_CLASS = 5
+SHORT_CLASS = 7
 
 _SPACE = np.uint8(32)
 
