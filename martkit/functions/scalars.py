@@ -31,7 +31,7 @@ def parse_timestamp(column: Column | str, fmt: str | None = None) -> Column:
     """
     c = F.col(column) if isinstance(column, str) else column
     if fmt is not None:
-        parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+        parsed = F.to_timestamp_ntz(c, F.lit(fmt))
         ok = c.isNull() | parsed.isNotNull()
         return F.when(ok, parsed).otherwise(
             F.raise_error(F.concat(F.lit("unparseable date text: "), c)).cast("timestamp_ntz"))

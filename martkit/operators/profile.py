@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
-from pyspark.sql.window import Window
 
 from martkit.functions.missing import MISSING_TOKENS, is_missing
 from martkit.functions.text import value_text
+from martkit.operators.ordering import dense_ids
 
 
 def _stack(agg: DataFrame, labels: list[str], value_cols: list[list[str]],
@@ -77,8 +77,8 @@ def value_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """
     counts = unpivot_values(df, columns).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    return dense_ids(counts, [F.col("n").desc(), F.col("value")], id_col="rank",
+                     group_col="column_name")
 
 
 def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -98,7 +98,7 @@ def schema_rows(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000
                            ) -> DataFrame:
     """(column_name, n_distinct_est): HyperLogLog++ estimates, exact for small columns.
 
@@ -146,23 +146,21 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
 
 
 def heavy_hitters(df: DataFrame, columns: list[str], report_share: float = 0.0075,
-                  candidate_share: float = 0.004, sample_rows: int = 200_000,
-                  seed: int = 7) -> DataFrame:
-    """(column_name, value, n_est) for values holding about ``report_share`` or more.
-
-    A bounded sample proposes candidates (at most 1 / ``candidate_share`` per column,
-    collected); one pass then counts only the candidates exactly, with partial
-    aggregation. A value with 1% of a column's non-NULL rows is proposed with
-    overwhelming probability; counts are exact.
+                  tracked: int = 20_000) -> DataFrame:
+    """(column_name, value, n_est) for values holding ``report_share`` or more of a column's
+    non-NULL rows.
+
+    One pass over all rows keeps a frequent-items summary of ``tracked`` values per column,
+    which cannot miss a value with more than a few ``tracked``-ths of the rows. A second
+    pass counts the summary's top values exactly, with partial aggregation.
     """
-    total = df.count()
-    frac = min(1.0, sample_rows / total) if total else 1.0
-    sample = unpivot_values(df.sample(fraction=frac, seed=seed), columns)
-    sample_counts = sample.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    col_totals = sample.groupBy("column_name").agg(F.count(F.lit(1)).alias("t"))
-    cands = (sample_counts.join(col_totals, "column_name")
-             .where(F.col("n") >= F.col("t") * F.lit(candidate_share))
-             .select("column_name", "value").collect())
+    types = {f.name: f.dataType for f in df.schema.fields}
+    texts = df.select(*[value_text(c, types[c]).alias(f"_v{i}") for i, c in enumerate(columns)])
+    most = int(1.5 / report_share)
+    tops = texts.agg(*[F.expr(f"approx_top_k(_v{i}, {most}, {tracked}) "
+                              f"FILTER (WHERE _v{i} IS NOT NULL)") for i in range(len(columns))])
+    cands = [{"column_name": c, "value": item["item"]}
+             for c, top in zip(columns, tops.first()) for item in top or []]
     if not cands:
         return df.sparkSession.createDataFrame([], "column_name string, value string, n_est double")
     cand_df = F.broadcast(df.sparkSession.createDataFrame(

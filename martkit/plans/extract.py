@@ -277,8 +277,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     child = (feed.where(F.col("Change_Type").isin("update", "delete"))
              .dropDuplicates(["Change_Seq"]).select("Change_Seq", "Row_ID", "Change_Type"))
     parents = (_raw(spark, source_dir).select("Row_ID")
-               .unionByName(feed.where(F.col("Change_Type") == "insert").select("Row_ID"))
-               .distinct())
+               .unionByName(feed.where(F.col("Change_Type") == "insert").select("Row_ID")))
     return (child.where(F.col("Row_ID").isNotNull())
             .join(parents, "Row_ID", "left_anti").select("Change_Seq", "Row_ID", "Change_Type"))
 

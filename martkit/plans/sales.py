@@ -9,7 +9,6 @@ application those steps run once per unchanged source folder and are reused.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from martkit.plans.load import (load_model, rebuild_from_store, reconcile_with_s
                                 verify_load as verify_stored)
 from martkit.plans.model import ModelSpec, model_from_frame
 from martkit.plans.normalize import build_lookup_dimensions, build_model, is_lookup
-from martkit.session import dataset_dir, read_table
+from martkit.session import dataset_dir, path_stamp, qualified, read_table
 
 NAMESPACE = "sales_model"
 RAW = "order_lines"
@@ -43,13 +42,11 @@ def clear_cache() -> None:
 def _fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> tuple:
     stamp = []
     for n in names:
-        p = f"{source_dir.rstrip('/')}/{n}.parquet"
-        try:
-            st = os.stat(p)
-            stamp.append((n, st.st_size, st.st_mtime_ns))
-        except OSError:
+        found = path_stamp(spark, f"{source_dir.rstrip('/')}/{n}.parquet")
+        if found is None:
             return (None,)
-    return (spark.sparkContext.applicationId, os.path.abspath(source_dir), tuple(stamp))
+        stamp.append((n, *found))
+    return (spark.sparkContext.applicationId, qualified(spark, source_dir), tuple(stamp))
 
 
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ Parquet at known locations) and delimited text exports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martkit.plans import sales
 from martkit.session import dataset_dir
@@ -16,6 +15,7 @@ from martkit.sources.catalog import (catalog_reflect, overwrite_table, read_stor
 from martkit.sources.csv_io import read_csv, write_csv
 
 SCRATCH_NAMESPACE = "sales_model_scratch"
+COPY_NAMESPACE = "sales_model_copy"
 
 
 def schema_recreate_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,18 +25,16 @@ def schema_recreate_job(spark: SparkSession, source_dir: str) -> DataFrame:
                     dataset_dir(spark, source_dir, "empty_model"), empty=True)
     cols = catalog_reflect(spark, SCRATCH_NAMESPACE)
     counts = stored_row_counts(spark, SCRATCH_NAMESPACE, model.load_order())
-    return (cols.where(F.col("table_name").isin(model.load_order()))
-            .join(counts, "table_name")
+    return (cols.join(counts, "table_name", "left")
             .select("table_name", "column_name", "position", "data_type", "n_rows"))
 
 
 def table_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table written as a catalog table (overwrite) and read back from storage."""
     facts = sales.build_order_facts(spark, source_dir)
-    overwrite_table(facts, SCRATCH_NAMESPACE, "orders_copy",
+    overwrite_table(facts, COPY_NAMESPACE, "orders_copy",
                     dataset_dir(spark, source_dir, "table_round_trip"))
-    spark.catalog.refreshTable(f"{SCRATCH_NAMESPACE}.orders_copy")
-    return read_stored(spark, SCRATCH_NAMESPACE, "orders_copy")
+    return read_stored(spark, COPY_NAMESPACE, "orders_copy")
 
 
 def catalog_reflect_job(spark: SparkSession, source_dir: str) -> DataFrame:

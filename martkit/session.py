@@ -8,7 +8,6 @@ setting is absent and Spark runs in local mode.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +85,7 @@ def dataset_dir(spark: SparkSession, source_dir: str, job: str) -> str:
 
     Stable, so that running a job twice over the same input replaces its own output.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, source_dir).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{tag}/{job}"
 
 
@@ -105,9 +104,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """(file system, path), both as Hadoop objects, for a plain path or a URI."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, found = _located(spark, path)
+    return bool(fs.exists(found))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system: the same text for `/data` and `file:///data`."""
+    fs, found = _located(spark, path)
+    return fs.makeQualified(found).toString()
+
+
+def path_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(size, time of the last change) of a file or folder; None if there is none."""
+    fs, found = _located(spark, path)
+    if not fs.exists(found):
+        return None
+    return fs.getContentSummary(found).getLength(), fs.getFileStatus(found).getModificationTime()

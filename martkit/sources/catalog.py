@@ -68,7 +68,11 @@ def overwrite_table(df: DataFrame, namespace: str, table: str, root: str) -> Non
 
 
 def read_stored(spark: SparkSession, namespace: str, table: str) -> DataFrame:
-    """The whole stored table, read from its files."""
+    """The whole stored table, read from its files.
+
+    Refreshed first: another session, such as a stream's, may have added files.
+    """
+    spark.catalog.refreshTable(f"`{namespace}`.`{table}`")
     return spark.table(f"`{namespace}`.`{table}`")
 
 

@@ -13,7 +13,8 @@ from martkit.functions.text import double_to_text, fold_case_accents, trim_fold
 from martkit.operators.components import shared_key_components
 from martkit.operators.joins import join_dimension
 from martkit.operators.ordering import dense_ids, exact_sample_flag, first_seen, sample_round
-from martkit.operators.profile import approx_distinct_counts, approx_quantiles, heavy_hitters
+from martkit.operators.profile import (approx_distinct_counts, approx_quantiles, heavy_hitters,
+                                       value_counts)
 from martkit.operators.reconcile import numbers_match
 
 
@@ -149,6 +150,25 @@ def test_components_match_union_find(spark):
     assert got == _union_find(pairs)
 
 
+def test_a_chain_of_names_is_one_group(spark):
+    pairs = [(f"n{i:03d}", f"k{j}") for i in range(150) for j in (i, i + 1)] + [("z", None)]
+    got = shared_key_components(spark.createDataFrame(pairs, "node string, key string")).collect()
+    assert {(r["label"], r["size"]) for r in got} == {("n000", 150), ("z", 1)}
+
+
+def test_frequent_values_of_a_mostly_empty_column_are_found(spark):
+    rows = [("a" if i % 4 == 0 else f"x{i}",) for i in range(40)] + [(None,)] * 20_000
+    got = heavy_hitters(spark.createDataFrame(rows, "c string"), ["c"], report_share=0.2)
+    assert [(r["value"], r["n_est"]) for r in got.collect()] == [("a", 10.0)]
+
+
+def test_value_ranks_and_ties(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 1), ("c", 2), ("c", None)], "s string, n int")
+    got = sorted((r["column_name"], r["rank"], r["value"], r["n"]) for r in value_counts(df).collect())
+    assert got == [("n", 1, "1", 2), ("n", 2, "2", 1), ("s", 1, "c", 2), ("s", 2, "a", 1),
+                   ("s", 3, "b", 1)]
+
+
 def test_heavy_hitters_find_frequent_values(spark):
     rows = [("hot",)] * 300 + [("warm",)] * 30 + [(f"v{i}",) for i in range(2670)] + [(None,)] * 10
     df = spark.createDataFrame(rows, "c string")
