@@ -33,7 +33,7 @@ UNKNOWN = "und"
 FEATURES = 4096
 ROWS_PER_LANGUAGE = 1000
 # Texts that have their counts in memory at a time, FEATURES numbers each.
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE = 256
 CENTROIDS = 4
 # Rejected below this share of the smallest similarity seen for texts of such a length.
 TOLERANCE = 0.5

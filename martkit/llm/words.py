@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Bytes handled at a time; a single longer text forms a block of its own.
-BLOCK_BYTES = 1 << 21
+# Bytes handled at a time (working arrays take about 50 times as much); a single longer text forms a block of its own.
+BLOCK_BYTES = 1 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
