@@ -196,8 +196,11 @@ def _rare_seeds(docs: DataFrame, text_col: str, bench: Benchmark) -> Benchmark:
     held[counted["gram"].to_numpy()] = counted["n"].to_numpy()
     per_entry = held[np.searchsorted(unique, bench.grams)]
     limit = np.full(len(bench.starts) - 1, max(2.0, RARE_SHARE * held[-1]))
-    for item in np.unique(bench.item):
-        limit[item] = max(limit[item], np.median(per_entry[bench.item == item]))
+    size = np.bincount(bench.item, minlength=len(limit))
+    some = np.flatnonzero(size)
+    middle = (np.cumsum(size) - size + (size - 1) // 2)[some]
+    by_item = per_entry[np.lexsort([per_entry, bench.item])]
+    limit[some] = np.maximum(limit[some], by_item[middle])
     return bench.keep(per_entry <= limit[bench.item])
 
 
