@@ -7,8 +7,9 @@ cosine similarity; it is rejected when it is much farther from it than any label
 about its length. Texts of up to about 128 letters tell too
 little and are never rejected for their distance.
 
-The model is fitted on a bounded sample: about ``rows_per_language`` labelled texts of each
-language, chosen by a hash of the text. Every text is scored, in full.
+The model is fitted on a bounded sample: about ``rows_per_language`` different labelled texts
+of each language, chosen by a hash of the text; copies count once. Every text is scored, in
+full.
 
 Odd input: a NULL text and one without a letter have no language (`und`, similarity 0) and
 count as rejected. Equal similarities go to the language that sorts first. Rows without a
@@ -136,15 +137,14 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
                        rows_per_language: int = ROWS_PER_LANGUAGE,
                        centroids: int = CENTROIDS) -> LanguageModel:
     """A model of the languages that label ``docs``."""
-    spark = docs.sparkSession
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = docs.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().collect()
-    shares = spark.createDataFrame(
-        [(r[0], min(1.0, rows_per_language / r[1])) for r in sizes], "lang string, share double")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = cut_lineage(labelled.join(F.broadcast(shares), "lang")
-                         .where(place < F.col("share"))
+    # Copies share a place, so they are in or out together; once each is enough.
+    sample = cut_lineage(labelled.join(F.broadcast(sizes), "lang")
+                         .where(place * F.col("texts") < rows_per_language)
+                         .select("lang", "text").distinct()
                          .select("lang", F.lower("text").alias("text")).repartition("lang"))
 
     def gram_documents(batches):

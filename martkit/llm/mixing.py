@@ -10,7 +10,7 @@ how often each would have to be repeated to meet the targets exactly. Weight tim
 summed over the kept documents, has the target shares in expectation.
 
 Topics are clusters of documents by their words, relative to others of their language. The
-cluster centres are fitted on a bounded sample of about ``TOPIC_ROWS`` documents; sums,
+cluster centres are fitted on a bounded sample of about ``TOPIC_ROWS`` different texts; sums,
 weights and chances cover every document.
 
 Targets list the values of a margin, so the number of cells is bounded by them; values
@@ -59,12 +59,13 @@ def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_topics(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                topics: int = TOPICS, rows: int = TOPIC_ROWS) -> tuple[dict, np.ndarray]:
-    """(mean profile by language, topic centres), from about ``rows`` documents."""
-    texts = docs.where(F.col(text_col).isNotNull())
-    share = rows / max(1, texts.count())
-    place = F.pmod(F.xxhash64(text_col, F.lit("topic")), F.lit(1 << 30)) / (1 << 30)
-    texts = texts.where(place < share).select(
+    """(mean profile by language, topic centres), from about ``rows`` different texts."""
+    texts = docs.where(F.col(text_col).isNotNull()).select(
         F.coalesce(F.col(lang_col), F.lit(OTHER)).alias("lang"), F.col(text_col).alias("text"))
+    share = rows / max(1, texts.agg(F.approx_count_distinct("text")).first()[0])
+    place = F.pmod(F.xxhash64("text", F.lit("topic")), F.lit(1 << 30)) / (1 << 30)
+    # Copies are in or out together; once each keeps the sample small.
+    texts = texts.where(place < share).distinct()
 
     def profile(batches):
         for batch in batches:
