@@ -21,6 +21,8 @@ from martkit.session import cut_lineage
 SEQ = "_change_seq"
 DELETED = "_deleted"
 BUCKET = "_bucket"
+# How many buckets the table has, stored with it as the outer partition.
+BUCKETS = "_buckets"
 DEFAULT_BUCKETS = 64
 
 
@@ -45,14 +47,15 @@ def latest_changes(changes: DataFrame, key: str, seq: str, kind: str,
 def initial_target(base: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """A base table in target form: no change applied yet, nothing deleted."""
     return base.select(*base.columns, F.lit(None).cast("bigint").alias(SEQ),
-                       F.lit(False).alias(DELETED), bucket_of(key, buckets).alias(BUCKET))
+                       F.lit(False).alias(DELETED), F.lit(buckets).alias(BUCKETS),
+                       bucket_of(key, buckets).alias(BUCKET))
 
 
 def write_target(df: DataFrame, path: str, dynamic: bool) -> None:
     """Write target rows partitioned by bucket; ``dynamic`` replaces only their buckets."""
     mode = "dynamic" if dynamic else "static"
     (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy(BUCKET).parquet(path))
+     .partitionBy(BUCKETS, BUCKET).parquet(path))
 
 
 def read_target(spark: SparkSession, path: str) -> DataFrame:
@@ -61,12 +64,14 @@ def read_target(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame, key: str,
                       seq: str, kind: str, value_cols: list[str],
-                      buckets: int = DEFAULT_BUCKETS, delete_kind: str = "delete") -> int:
+                      delete_kind: str = "delete") -> int:
     """Upsert ``changes`` into the stored target; returns the number of keys changed.
 
     Only buckets holding a changed key are read and rewritten. A change replaces the
     stored row when the stored row has no sequence number or an older one.
     """
+    stored = read_target(spark, target_path).select(BUCKETS).first()
+    buckets = stored[0] if stored else DEFAULT_BUCKETS
     newest = latest_changes(changes, key, seq, kind, value_cols).withColumn(
         BUCKET, bucket_of(key, buckets))
     newest = cut_lineage(newest)
@@ -88,6 +93,8 @@ def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame,
             newer = F.col(f"new.{kind}") == F.lit(delete_kind)
         elif c == BUCKET:
             newer = F.col(f"new.{BUCKET}")
+        elif c == BUCKETS:
+            newer = F.lit(buckets)
         elif c == key:
             newer = F.col(f"new.{key}")
         else:
@@ -103,4 +110,4 @@ def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame,
 
 def live_rows(target: DataFrame) -> DataFrame:
     """Current rows of a target: tombstones and bookkeeping columns removed."""
-    return target.where(~F.col(DELETED)).drop(SEQ, DELETED, BUCKET)
+    return target.where(~F.col(DELETED)).drop(SEQ, DELETED, BUCKETS, BUCKET)

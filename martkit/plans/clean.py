@@ -8,6 +8,7 @@ truncates quantities. The split holds out exactly round(0.2 n) rows chosen by th
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from martkit.functions.scalars import (parse_date, standardize_values, to_whole_
 from martkit.operators.ordering import (HASH_COL, exact_sample_flag, find_sample_cut,
                                         sample_flag, with_sample_hash)
 
+log = logging.getLogger(__name__)
+
 NAME_LENGTH = 255
 HOLDOUT_FRACTION = 0.2
 SPLIT_SEED = 1
@@ -93,6 +96,8 @@ def write_split(spark: SparkSession, raw: DataFrame, aliases: DataFrame, out_dir
         prune=lambda prefix: F.col(BUCKET_COL) == F.lit("h" + prefix[0]))
     res = SplitResult(parts_path, f"{out_dir}/main", f"{out_dir}/holdout", raw.count(),
                       n_clean, n_clean - n_holdout, n_holdout, len(raw.columns), cut)
+    log.info("rows: %d raw, %d clean, %d main, %d holdout", res.raw_rows, res.clean_rows,
+             res.main_rows, res.holdout_rows)
     if write_csv:
         parts = read_parts(spark, res, raw.columns)
         write_delimited(parts.where(~F.col("in_holdout")).drop("in_holdout"), res.main_csv)

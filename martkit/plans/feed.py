@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from martkit.functions.scalars import parse_date
 from martkit.operators.changes import (initial_target, live_rows, merge_into_target,
@@ -19,7 +18,7 @@ from martkit.plans import sales
 from martkit.plans.clean import clean_rows
 from martkit.plans.model import ModelSpec
 from martkit.plans.normalize import _ref_key
-from martkit.session import cut_lineage, dataset_dir, read_table
+from martkit.session import cut_lineage, dataset_dir, path_exists, read_table
 from martkit.sources.catalog import read_stored, write_table
 
 CHANGE_COLS = ["Change_Seq", "Batch_ID", "Arrived_At", "Change_Type", "Row_ID"]
@@ -152,18 +151,17 @@ def cleaned_inserts(spark: SparkSession, source_dir: str, changes: DataFrame) ->
 
 
 def append_increment(spark: SparkSession, model: ModelSpec, namespace: str,
-                     new_lines: DataFrame, log_path: str) -> DataFrame:
+                     new_lines: DataFrame, log_path: str) -> None:
     """Append new lines to a stored model: absent dimension members, then facts.
 
     ``new_lines`` are cleaned wide rows with Change_Seq. The log at ``log_path`` records
     every planned fact (its id, change_seq and all fact columns) before the fact table is
     written, and the fact table then receives the logged facts it lacks. Changes already in
     the log are skipped, so a rerun, or a retry after a failure at any point, appends
-    nothing twice. Returns the facts planned by this call.
+    nothing twice.
     """
     fact = model.fact_tables()[0]
     fspec = model.tables[fact]
-    fk_names = [fk.name for fk in fspec.foreign_keys]
     logged = _read_log(spark, log_path)
     fresh = new_lines
     if logged is not None:
@@ -205,32 +203,35 @@ def append_increment(spark: SparkSession, model: ModelSpec, namespace: str,
     log = spark.read.parquet(log_path)
     pending = log.where(F.col("id") > F.lit(stored_max)).select(*[c.name for c in fspec.columns])
     write_table(cut_lineage(pending), namespace, fact)
-    mine = planned.select("change_seq")
-    return log.join(mine, "change_seq", "left_semi").select(
-        "id", "change_seq", *[F.col(n).cast("bigint") for n in fk_names])
 
 
 def _read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
-    from martkit.session import path_exists
-
     return spark.read.parquet(log_path) if path_exists(spark, log_path) else None
 
 
 def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the extract's main part, then append the feed's new lines to it."""
-    sales.clear_cache()
-    sales.prepare_load(spark, source_dir)
-    log_path = dataset_dir(spark, source_dir, "model") + "/_loaded_changes"
+    """The facts of the feed's new lines, appended to the loaded main part.
+
+    A second run finds them in the log of loaded changes: it appends nothing and returns
+    the same rows.
+    """
+    log_path = sales.prepare_append(spark, source_dir, "incremental") + "/loaded_changes"
     model = sales.model_spec(spark, source_dir)
-    new_lines = cleaned_inserts(spark, source_dir, feed(spark, source_dir))
-    # A full refresh starts a new log, replaced by an empty one of the same shape.
-    fspec = model.tables[model.fact_tables()[0]]
-    log_schema = StructType(fspec.schema.fields + [StructField("change_seq", LongType())])
-    spark.createDataFrame([], log_schema).write.mode(
-        "overwrite").parquet(log_path)
-    out = append_increment(spark, model, sales.NAMESPACE, new_lines, log_path)
-    sales.clear_cache()
-    return cut_lineage(out)
+    new_lines = cut_lineage(cleaned_inserts(spark, source_dir, feed(spark, source_dir)))
+    append_increment(spark, model, sales.NAMESPACE, new_lines, log_path)
+    delivered = new_lines.select(F.col("Change_Seq").alias("change_seq"))
+    return loaded_facts(spark, model, log_path).join(delivered, "change_seq", "left_semi").select(
+        "id", "change_seq", *_fact_keys(model))
+
+
+def _fact_keys(model: ModelSpec) -> list[str]:
+    return [fk.name for fk in model.tables[model.fact_tables()[0]].foreign_keys]
+
+
+def loaded_facts(spark: SparkSession, model: ModelSpec, log_path: str) -> DataFrame:
+    """(id, change_seq, foreign keys) of every fact in a log of loaded changes."""
+    return spark.read.parquet(log_path).select(
+        "id", "change_seq", *[F.col(k).cast("bigint") for k in _fact_keys(model)])
 
 
 # ---- reference SQL (DuckDB dialect) --------------------------------------------------

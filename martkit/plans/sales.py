@@ -9,6 +9,7 @@ application those steps run once per unchanged source folder and are reused.
 
 from __future__ import annotations
 
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,15 @@ MODEL = "model_columns"
 _split_cache: dict[tuple, SplitResult] = {}
 # The stored namespace holds one load at a time: remember which source it holds.
 _load_cache: dict[tuple, dict[str, int]] = {}
+# The load that a job has appended to since, and the folder where it records what it added.
+_append_cache: dict[tuple, str] = {}
 
 
 def clear_cache() -> None:
     """Forget reused cleaning and load results, so the next job recomputes them."""
     _split_cache.clear()
     _load_cache.clear()
+    _append_cache.clear()
 
 
 def _fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> tuple:
@@ -88,6 +92,7 @@ def prepare_load(spark: SparkSession, source_dir: str) -> dict[str, int]:
     if key[0] is not None and key in _load_cache:
         return _load_cache[key]
     _load_cache.clear()
+    _append_cache.clear()
     counts = load_model(spark, main_part(spark, source_dir), model_spec(spark, source_dir),
                         NAMESPACE, dataset_dir(spark, source_dir, "model"))
     if key[0] is not None:
@@ -95,6 +100,23 @@ def prepare_load(spark: SparkSession, source_dir: str) -> dict[str, int]:
     return counts
 
 
+def prepare_append(spark: SparkSession, source_dir: str, job: str) -> str:
+    """The folder in which ``job`` records what it appends to the stored load.
+
+    The first call loads the main part and gives a new folder. Later calls give the same
+    one, so that the job goes on from what is stored, until a full refresh or another job
+    replaces the load.
+    """
+    key = (job, *_fingerprint(spark, source_dir, (RAW, ALIASES, MODEL)))
+    if key in _append_cache:
+        return _append_cache[key]
+    prepare_load(spark, source_dir)
+    # From here on the stored model may hold more than the load, whether or not the job ends.
+    _load_cache.clear()
+    _append_cache[key] = f"{dataset_dir(spark, source_dir, 'appended')}/{job}-{uuid.uuid4().hex}"
+    return _append_cache[key]
+
+
 # ---- cleaning and split -------------------------------------------------------------
 
 def clean_and_split(spark: SparkSession, source_dir: str) -> DataFrame:

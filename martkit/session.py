@@ -116,6 +116,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(found))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    fs, found = _located(spark, path)
+    return bool(fs.exists(found)) and bool(fs.getFileStatus(found).isDirectory())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system: the same text for `/data` and `file:///data`."""
     fs, found = _located(spark, path)

@@ -1,20 +1,18 @@
 """Streaming jobs over a source folder's change feed, each a function of (spark, folder).
 
-Each call starts a fresh stream (new checkpoint folder) over the whole feed and returns
-the final result once the stream has caught up. Restart safety of the same jobs with a
-kept checkpoint is what the functions in ``feed_stream`` provide.
+Each call lets the job's stream catch up with the feed and returns the result so far. Streams
+keep their progress between calls: the next call reads only what was delivered since.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martkit.plans import sales
-from martkit.session import dataset_dir, path_exists, read_table
+from martkit.session import dataset_dir, is_folder, path_exists, path_stamp, read_table
 from martkit.streaming import feed_stream as fs
 
 
@@ -23,17 +21,24 @@ def feed_source(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     """The feed table of ``source_dir`` read as a stream (a folder of files or one file)."""
     path = f"{source_dir.rstrip('/')}/{sales.FEED}.parquet"
     schema = read_table(spark, source_dir, sales.FEED).schema
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    is_dir = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(hpath)
-    if is_dir:
+    if is_folder(spark, path):
         return fs.read_feed_stream(spark, path, schema, None, max_files_per_trigger)
     return fs.read_feed_stream(spark, os.path.dirname(path), schema, os.path.basename(path),
                                max_files_per_trigger)
 
 
-def _run_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    return f"{dataset_dir(spark, source_dir, 'stream')}/{job}/{uuid.uuid4().hex[:12]}"
+def _run_dir(spark: SparkSession, source_dir: str, job: str, base: tuple[str, ...] = ()) -> str:
+    """The folder where ``job`` keeps its result and progress over this source.
+
+    A replaced table of ``base``, or a replaced feed that is a single file, starts anew; a
+    folder of deliveries may grow.
+    """
+    feed = f"{source_dir.rstrip('/')}/{sales.FEED}.parquet"
+    fixed = [f"{source_dir.rstrip('/')}/{name}.parquet" for name in base]
+    if not is_folder(spark, feed):
+        fixed.append(feed)
+    tag = hashlib.sha1(repr([path_stamp(spark, p) for p in fixed]).encode()).hexdigest()[:12]
+    return f"{dataset_dir(spark, source_dir, 'stream')}/{job}/{tag}"
 
 
 def _value_cols(spark: SparkSession, source_dir: str) -> list[str]:
@@ -70,10 +75,10 @@ def feed_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The extract kept current by a stream of changes applied by Change_Seq."""
     from martkit.operators.changes import initial_target, live_rows, read_target, write_target
 
-    run = _run_dir(spark, source_dir, "upsert")
+    run = _run_dir(spark, source_dir, "upsert", (sales.RAW,))
     base = sales.raw_lines(spark, source_dir)
     target = f"{run}/table"
-    if not path_exists(spark, target):
+    if not path_exists(spark, f"{run}/checkpoint"):  # the stream makes it after the base is whole
         write_target(initial_target(base, "Row_ID"), target, dynamic=False)
     fs.run_until_caught_up(fs.upsert_stream(spark, feed_source(spark, source_dir), target,
                                             f"{run}/checkpoint", _value_cols(spark, source_dir)))
@@ -82,11 +87,9 @@ def feed_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the main part, then append new lines from the feed stream batch by batch."""
-    from martkit.plans.feed import append_increment, cleaned_inserts
+    from martkit.plans.feed import append_increment, cleaned_inserts, loaded_facts
 
-    sales.clear_cache()
-    sales.prepare_load(spark, source_dir)
-    run = _run_dir(spark, source_dir, "load")
+    run = sales.prepare_append(spark, source_dir, "stream")
     log_path = f"{run}/loaded_changes"
     model = sales.model_spec(spark, source_dir)
 
@@ -98,12 +101,8 @@ def feed_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
              .option("checkpointLocation", f"{run}/checkpoint")
              .trigger(availableNow=True).start())
     fs.run_until_caught_up(query)
-    sales.clear_cache()
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], "id bigint, change_seq bigint, category_id bigint, "
                                          "customer_id bigint, product_id bigint, "
                                          "location_id bigint")
-    log = spark.read.parquet(log_path)
-    return log.select("id", "change_seq", *[F.col(c).cast("bigint") for c in
-                                            ["category_id", "customer_id", "product_id",
-                                             "location_id"]])
+    return loaded_facts(spark, model, log_path)

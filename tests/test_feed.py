@@ -11,9 +11,10 @@ from martkit.operators.changes import (initial_target, live_rows, merge_into_tar
                                        read_target, write_target)
 from martkit.plans import feed, sales
 from martkit.streaming import feed_stream as fs
+from martkit.streaming import jobs
 
 from .conftest import sf_dir
-from .helpers import FEED_SCHEMA, line, make_source
+from .helpers import FEED_SCHEMA, LINE_SCHEMA, line, make_source
 
 T0 = datetime.datetime(2025, 1, 1, 0, 30)
 
@@ -129,8 +130,45 @@ def test_incremental_load_appends_once(spark):
                  spark.table(f"{sales.NAMESPACE}.customer").collect()}
     assert out[13]["customer_id"] == customers["Dee Park"]
     assert out[14]["customer_id"] == customers["Ana Ray"]
-    log = os.path.join(sales.dataset_dir(spark, src, "model"), "_loaded_changes")
-    again = feed.append_increment(spark, sales.model_spec(spark, src), sales.NAMESPACE,
-                                  feed.cleaned_inserts(spark, src, feed.feed(spark, src)), log)
-    assert again.count() == 0
+    again = {r["change_seq"]: r for r in feed.incremental_load(spark, src).collect()}
+    assert again == out
     assert spark.table(f"{sales.NAMESPACE}.orders").count() == main_rows + 2
+    assert {r[0]: r[1] for r in sales.load_snowflake(spark, src).collect()}["orders"] == main_rows
+
+
+def test_stream_jobs_go_on_where_they_stopped(spark):
+    src = make_source(spark, sf_dir("sf0.001"), BASE, FEED[:4])
+    columns = ["change_seq", "id", "customer_id", "location_id", "product_id", "category_id"]
+    first = sorted(map(tuple, jobs.feed_stream_load(spark, src).select(*columns).collect()))
+    assert [r[0] for r in first] == [13]
+    jobs.feed_stream_upsert(spark, src)
+    assert jobs.feed_dedupe_changes(spark, src).count() == 4
+    _land(spark, FEED[4:], f"{src}/order_line_feed.parquet", "b2")
+    for _ in range(2):
+        loaded = sorted(map(tuple, jobs.feed_stream_load(spark, src).select(*columns).collect()))
+        assert [r[0] for r in loaded] == [13, 14] and loaded[0] == first[0]
+        assert not any(None in r for r in loaded)
+        assert spark.table(f"{sales.NAMESPACE}.orders").count() == loaded[-1][1]
+    assert _merged(jobs.feed_stream_upsert(spark, src).collect()) == [
+        (1, "Ana Ray", 111.0), (3, "Cy Moe", 100.0), (100, "Dee Park", 100.0),
+        (101, "Ana Ray", 100.0), (102, "Eve Stone", 100.0)]
+    assert sorted(r[0] for r in jobs.feed_dedupe_changes(spark, src).select(
+        "Change_Seq").collect()) == [9, 10, 11, 12, 13, 14, 15]
+
+
+def test_merge_keeps_the_stored_number_of_buckets(spark):
+    base = spark.createDataFrame(BASE, LINE_SCHEMA)
+    path = tempfile.mkdtemp(prefix="martkit-merge-") + "/t"
+    write_target(initial_target(base, "Row_ID", buckets=3), path, dynamic=False)
+    merge_into_target(spark, path, spark.createDataFrame(FEED, FEED_SCHEMA), "Row_ID",
+                      "Change_Seq", "Change_Type", [c for c in base.columns if c != "Row_ID"])
+    assert [r[0] for r in _merged(live_rows(read_target(spark, path)).collect())] == [
+        1, 3, 100, 101, 102]
+
+
+def test_split_reports_its_row_counts(spark, caplog):
+    lines = BASE + [line(4, "Di Fox", None), line(5, "Ed Orr", "Rasp")]
+    src = make_source(spark, sf_dir("sf0.001"), lines)
+    with caplog.at_level("INFO", logger="martkit"):
+        sales.clean_and_split(spark, src)
+    assert "rows: 5 raw, 4 clean, 3 main, 1 holdout" in caplog.text
