@@ -44,6 +44,38 @@ def clean_rows(raw: DataFrame, aliases: DataFrame, name_length: int = NAME_LENGT
         for c in raw.columns])
 
 
+def clean_by_rules(raw: DataFrame, rules: DataFrame, aliases: DataFrame, key: str = "Row_ID",
+                   alias_col: str = "Country") -> DataFrame:
+    """Complete rows of ``raw`` with the columns and types that ``rules`` asks for.
+
+    ``rules`` has a row (Source_Column, Data_Type, Max_Length) for each column to keep. Other
+    columns but ``key`` go first, so a value missing there costs no row. A column that two
+    rules name gets the shorter length. Row counts before and after cleaning are logged.
+    """
+    rule = {r["Source_Column"]: (r["Data_Type"], r["Max_Length"]) for r in
+            rules.groupBy("Source_Column").agg(F.min("Data_Type").alias("Data_Type"),
+                                               F.min("Max_Length").alias("Max_Length")).collect()}
+    if absent := sorted(set(rule) - set(raw.columns)):
+        raise ValueError(f"rules for columns that the table lacks: {absent}")
+    kept = raw.select(*[c for c in raw.columns if c == key or c in rule])
+    missing = any_missing(kept)
+    n_raw, n_clean = kept.agg(F.count(F.lit(1)), F.count_if(~missing)).first()
+    log.info("rows: %d raw, %d clean", n_raw, n_clean)
+    out = kept.where(~missing)
+    if alias_col in rule:
+        out = standardize_values(out, alias_col, aliases)
+
+    def converted(c: str):
+        kind, length = rule.get(c, (None, None))
+        if kind == "string" and length is not None:
+            return truncate_text(c, length)
+        if kind == "date":
+            return parse_date(c)
+        return to_whole_int(c) if kind == "int" else F.col(c)
+
+    return out.select(*[converted(c).alias(c) for c in kept.columns])
+
+
 def clean_and_split(raw: DataFrame, aliases: DataFrame, fraction: float = HOLDOUT_FRACTION,
                     seed: int = SPLIT_SEED, key: str = "Row_ID") -> tuple[DataFrame, int, int]:
     """Cleaned rows with ``in_holdout``; returns (frame, cleaned count, holdout count)."""

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from martkit.plans.clean import (CLEANED_ROWS_SQL, SplitResult, read_main, read_parts,
-                                 write_split)
+from martkit.plans.clean import (CLEANED_ROWS_SQL, SplitResult, clean_by_rules, read_main,
+                                 read_parts, write_split)
 from martkit.plans.load import (load_model, rebuild_from_store, reconcile_with_store,
                                 verify_load as verify_stored)
 from martkit.plans.model import ModelSpec, model_from_frame
@@ -124,6 +124,14 @@ def clean_and_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaned(spark, source_dir)
 
 
+def clean_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned rows with only the columns that the model stores, by the model's own rules."""
+    rules = read_table(spark, source_dir, MODEL).where(
+        F.col("Source_Column").isNotNull() & F.col("Ref_Table").isNull())
+    return clean_by_rules(raw_lines(spark, source_dir), rules,
+                          read_table(spark, source_dir, ALIASES))
+
+
 def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and data columns of the raw extract, the cleaned rows and each split part."""
     res = prepare_split(spark, source_dir)
