@@ -8,7 +8,7 @@ does not shift every later row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -76,6 +76,52 @@ def numbers_match(a: Column, b: Column, rtol: float = RTOL, atol: float = ATOL)
     return F.when(a.isNull() | b.isNull(), a.isNull() & b.isNull()).otherwise(close)
 
 
+def _compared(left: DataFrame, right: DataFrame, columns: list[str], rtol: float,
+              atol: float) -> list[Column]:
+    """A struct (column_name, left_value, right_value, differs) for each column of joined
+    rows, whose sides are named l__ and r__ before the column's name."""
+    cells = []
+    for c in columns:
+        lc, rc = F.col(f"l__{c}"), F.col(f"r__{c}")
+        numeric = (isinstance(left.schema[c].dataType, NumericType)
+                   and isinstance(right.schema[c].dataType, NumericType))
+        same = (numbers_match(lc.cast("double"), rc.cast("double"), rtol, atol) if numeric
+                else lc.eqNullSafe(rc))
+        cells.append(F.struct(F.lit(c).alias("column_name"),
+                              lc.cast("string").alias("left_value"),
+                              rc.cast("string").alias("right_value"),
+                              (~same).alias("differs")))
+    return cells
+
+
+def differing_by_content(left: DataFrame, right: DataFrame, keys: list[str],
+                         columns: list[str], rtol: float = RTOL, atol: float = ATOL) -> DataFrame:
+    """One row per differing cell of two tables that share no row id.
+
+    Rows pair when their ``keys`` are equal and they have the same rank (`pair_no`) among the
+    rows of their side with these keys, in the order of ``columns``. A row without a partner
+    gives one row with column_name 'left only' or 'right only'. The rows of one key are ranked
+    in one task, so the keys should nearly identify a row.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*columns)).cast("bigint")
+    pair = [*keys, "pair_no"]
+
+    def side(df: DataFrame, mark: str) -> DataFrame:
+        return df.select(*keys, rank.alias("pair_no"), F.lit(True).alias(f"_{mark}"),
+                         *[F.col(c).alias(f"{mark}__{c}") for c in columns])
+
+    joined = side(left, "l").join(side(right, "r"), pair, "full_outer")
+    none = F.lit(None).cast("string")
+    alone = F.struct(F.when(F.col("_l"), "left only").otherwise("right only").alias("column_name"),
+                     none.alias("left_value"), none.alias("right_value"),
+                     F.lit(True).alias("differs"))
+    cells = F.array(*_compared(left, right, columns, rtol, atol))
+    return (joined.select(*pair, F.explode(
+        F.when(F.col("_l") & F.col("_r"), cells).otherwise(F.array(alone))).alias("cell"))
+        .where("cell.differs")
+        .select(*pair, "cell.column_name", "cell.left_value", "cell.right_value"))
+
+
 def differing_cells(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                     columns: list[str], report_key: str, rtol: float = RTOL,
                     atol: float = ATOL) -> DataFrame:
@@ -90,17 +136,7 @@ def differing_cells(left: DataFrame, right: DataFrame, left_key: str, right_key:
     rsel = right.select(F.col(right_key).alias("_rkey"), F.lit(True).alias("_present"),
                         *[F.col(c).alias(f"r__{c}") for c in columns])
     joined = lsel.join(rsel, F.col("_key") == F.col("_rkey"), "left")
-    cells = []
-    for c in columns:
-        lc, rc = F.col(f"l__{c}"), F.col(f"r__{c}")
-        numeric = (isinstance(left.schema[c].dataType, NumericType)
-                   and isinstance(right.schema[c].dataType, NumericType))
-        same = (numbers_match(lc.cast("double"), rc.cast("double"), rtol, atol) if numeric
-                else lc.eqNullSafe(rc))
-        cells.append(F.struct(F.lit(c).alias("column_name"),
-                              lc.cast("string").alias("left_value"),
-                              rc.cast("string").alias("right_value"),
-                              (~same).alias("differs")))
+    cells = _compared(left, right, columns, rtol, atol)
     unmatched = F.struct(F.lit("*").alias("column_name"), F.lit(None).cast("string").alias(
         "left_value"), F.lit(None).cast("string").alias("right_value"),
         F.lit(True).alias("differs"))

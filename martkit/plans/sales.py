@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from martkit.operators.reconcile import differing_by_content
 from martkit.plans.clean import (CLEANED_ROWS_SQL, SplitResult, clean_by_rules, read_main,
                                  read_parts, write_split)
 from martkit.plans.load import (load_model, rebuild_from_store, reconcile_with_store,
@@ -230,6 +231,22 @@ def reconcile_values(spark: SparkSession, source_dir: str) -> DataFrame:
                                 model_spec(spark, source_dir), NAMESPACE)
 
 
+# How lines of equal date, customer and product are ranked before they are compared.
+CONTENT_ORDER = ["Sales", "Quantity", "Discount", "Profit", "Shipping_Cost", "Ship_Date",
+                 "Order_Priority", "Ship_Mode", "Category", "Region", "Country", "State", "City",
+                 "Segment", "Market", "Sub_Category"]
+
+
+def reconcile_by_content(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cell where the main part and the rebuilt wide table differ, with lines paired by
+    date, customer, product and sales instead of an id."""
+    prepare_load(spark, source_dir)
+    return differing_by_content(
+        main_part(spark, source_dir),
+        rebuild_from_store(spark, model_spec(spark, source_dir), NAMESPACE),
+        ["Order_Date", "Customer_Name", "Product_Name"], CONTENT_ORDER)
+
+
 def sales_by_market_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, profit, quantity and lines per market and order month of the rebuilt table."""
     wide = rebuild_wide_table(spark, source_dir)
