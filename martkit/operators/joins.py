@@ -62,14 +62,17 @@ def join_dimension(df: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]],
                    take: dict[str, str], how: str = "left",
                    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
                    hot_share: float = HOT_KEY_SHARE,
-                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                   salt_buckets: int = SALT_BUCKETS,
+                   keys_from: DataFrame | None = None) -> DataFrame:
     """Join dimension columns onto ``df`` by an exact, part-by-part key.
 
     ``pairs`` maps row columns to dimension key columns; a NULL part never matches.
     ``take`` maps output names to dimension columns. With ``how="left"`` a miss gives
     NULLs and keeps the row; with ``"inner"`` it drops the row. Dimension keys must be
     unique. A dimension within ``max_broadcast_rows`` (counted) is broadcast; a larger one
-    joins by shuffle, with keys holding more than ``hot_share`` of ``df`` salted.
+    joins by shuffle, with keys holding more than ``hot_share`` of ``df`` salted. They are
+    looked for in ``keys_from`` if it has the key columns, so that a ``df`` that is itself a
+    chain of joins is not computed for it.
     """
     kcols = [f"_lk{i}" for i in range(len(pairs))]
     d = dim.select(*[F.col(dc).alias(k) for k, (_, dc) in zip(kcols, pairs)],
@@ -83,13 +86,16 @@ def join_dimension(df: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]],
     if d.count() <= max_broadcast_rows:
         return df.join(F.broadcast(d), cond_for(df, d), how).drop(*kcols)
 
-    hot = _hot_keys(df, fact_keys, hot_share, HOT_KEY_SAMPLE)
+    known = keys_from is not None and set(fact_keys) <= set(keys_from.columns)
+    hot = _hot_keys(keys_from if known else df, fact_keys, hot_share, HOT_KEY_SAMPLE)
     if not hot:
         return df.join(d, cond_for(df, d), how).drop(*kcols)
 
     # A hot key's rows spread over `salt_buckets` values by a hash of the whole row; its
-    # single dimension row is copied once per salt value.
-    is_hot_row = _key_in([F.col(c) for c in fact_keys], hot)
+    # single dimension row is copied once per salt value. Rows with a NULL key match nothing
+    # and spread likewise.
+    is_hot_row = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in fact_keys],
+                        _key_in([F.col(c) for c in fact_keys], hot))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     probe = df.withColumn("_salt", F.when(is_hot_row, F.pmod(row_hash, F.lit(salt_buckets)))
                           .otherwise(F.lit(0)).cast("int"))

@@ -2,14 +2,15 @@
 
 None of these puts all rows in one task. Dense ids sort by range (Spark samples the key
 to balance the ranges), materialise the sorted rows once, count rows per sorted
-partition, and add each partition's offset to the row's position inside it. Exact samples
-bucket rows by a prefix of their hash, count buckets, and find the cut-off key in the one
-bucket that holds it.
+partition, and add each partition's offset to the row's position inside it. Rows with a
+unique whole-number key need no common sort: fixed ranges of the key are counted and then
+numbered one by one. Exact samples bucket rows by a prefix of their hash, count buckets, and
+find the cut-off key in the one bucket that holds it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.session import cut_lineage
@@ -64,6 +65,33 @@ def dense_ids(df: DataFrame, order_by: list[Column | str], id_col: str = "id",
     return numbered.drop("_mid")
 
 
+# Width of a key range that one task numbers; unique keys put no more rows than this in it.
+KEY_RANGE = 250_000
+
+
+def ids_by_key(df: DataFrame, key: str, id_col: str = "id", keys_from: DataFrame | None = None,
+               width: int = KEY_RANGE) -> DataFrame:
+    """Add ``id_col`` = 1, 2, ... in the order of ``key``, a unique whole number.
+
+    Rows are counted by fixed ranges of the key, and a range's rows are numbered after all
+    smaller ranges. ``keys_from`` may name a frame with the same keys that is cheaper to
+    count, such as the stored rows from which ``df`` was joined together. Meant for row
+    numbers, which lie close together: there is one range for each ``width`` of them.
+    """
+    def bucket(c: str) -> Column:
+        return F.floor(F.col(c) / width)
+
+    counts = ((df if keys_from is None else keys_from).groupBy(bucket(key).alias("_range"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                            .alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    return (df.withColumn("_range", bucket(key)).withColumn("_within", within)
+            .join(offsets, "_range")
+            .select(*df.columns, (F.col("_before") + F.col("_within")).alias(id_col)))
+
+
 def first_seen(df: DataFrame, keys: list[str], order_col: str = "Row_ID",
                carry: list[str] | None = None, first_col: str = "first_row_id",
                count_col: str | None = None) -> DataFrame:
@@ -98,8 +126,8 @@ def sample_hash(key: Column | str, seed: int) -> Column:
 
 
 # Rows of the cut bucket above which the bucket is split again by a longer hash prefix.
-_CUT_BUCKET_MAX_ROWS = 2_000_000
-_PREFIX_STEP = 4
+_CUT_BUCKET_MAX_ROWS = 5_000
+_PREFIX_STEP = 3
 
 HASH_COL = "_h"
 
@@ -110,32 +138,21 @@ def with_sample_hash(df: DataFrame, key: str, seed: int) -> DataFrame:
 
 
 def find_sample_cut(hashed: DataFrame, key: str, fraction: float,
-                    first_counts: list[tuple[str, int]] | None = None,
-                    first_prefix_len: int = _PREFIX_STEP, prune=None):
+                    bucket_rows: int = _CUT_BUCKET_MAX_ROWS):
     """Locate the last sampled row of an exact sample over a frame holding ``_h``.
 
     Returns (n, k, cut) where cut is None when nothing is sampled, "all" when everything
     is, else the (hash, key) of the k-th row in (hash, key) order. Rows are counted by a
-    hash prefix (partial aggregation; ``first_counts`` may supply the first level), the
-    bucket holding the cut is split by longer prefixes while it is large, and only that
-    bucket is sorted. ``prune(prefix)`` may add a filter that lets storage skip files
-    outside the prefix.
+    hash prefix (partial aggregation), the bucket holding the cut is split by longer
+    prefixes while it has more than ``bucket_rows``, and only that bucket is sorted.
     """
-
-    def within(prefix: str) -> DataFrame:
-        scoped = hashed.where(F.substring(HASH_COL, 1, len(prefix)) == prefix)
-        return scoped.where(prune(prefix)) if prune is not None else scoped
-
     prefix, before, n, k = "", 0, None, None
-    prefix_len = first_prefix_len
-    counts = first_counts
+    prefix_len = _PREFIX_STEP
     while True:
-        if counts is None:
-            scope = hashed if not prefix else within(prefix)
-            rows = (scope.groupBy(F.substring(HASH_COL, 1, prefix_len).alias("_b"))
-                    .agg(F.count(F.lit(1)).alias("_n")).collect())
-            counts = [(r["_b"], r["_n"]) for r in rows]
-        counts = sorted(counts)
+        rows = (hashed.where(F.col(HASH_COL).startswith(prefix))
+                .groupBy(F.substring(HASH_COL, 1, prefix_len).alias("_b"))
+                .agg(F.count(F.lit(1)).alias("_n")).collect())
+        counts = sorted((r["_b"], r["_n"]) for r in rows)
         if n is None:
             n = sum(c for _, c in counts)
             k = sample_round(fraction, n)
@@ -151,12 +168,11 @@ def find_sample_cut(hashed: DataFrame, key: str, fraction: float,
                 break
             running += c
         before, prefix = running, cut_bucket
-        if cut_count <= _CUT_BUCKET_MAX_ROWS or prefix_len >= 32:
+        if cut_count <= bucket_rows or prefix_len >= 32:
             break
         prefix_len = min(prefix_len + _PREFIX_STEP, 32)
-        counts = None
-    need = k - before
-    cut = (within(prefix).select(HASH_COL, key).orderBy(HASH_COL, key).offset(need - 1).limit(1).collect()[0])
+    bucket = hashed.where(F.col(HASH_COL).startswith(prefix)).select(HASH_COL, key)
+    cut = bucket.orderBy(HASH_COL, key).offset(k - before - 1).limit(1).collect()[0]
     return n, k, (cut[HASH_COL], cut[key])
 
 

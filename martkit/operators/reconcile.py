@@ -27,7 +27,8 @@ def rebuild_wide(tables: dict[str, DataFrame], model: ModelSpec, fact: str) -> D
     """
     spec = model.tables[fact]
     cols: dict[str, str] = {}  # wide column -> column of `staged`
-    staged = tables[fact].select(*[F.col(c.name).alias(f"f__{c.name}") for c in spec.columns])
+    facts = tables[fact].select(*[F.col(c.name).alias(f"f__{c.name}") for c in spec.columns])
+    staged = facts
     for c in spec.attributes:
         cols[c.source_column] = f"f__{c.name}"
     frontier = [(fk, "f__" + fk.name) for fk in spec.foreign_keys]
@@ -51,7 +52,8 @@ def rebuild_wide(tables: dict[str, DataFrame], model: ModelSpec, fact: str) -> D
             take.update({prefix + p.name: p.name for p in deeper})
             take[prefix + "_present"] = parent.primary_key.name
             staged = join_dimension(staged, tables[fk.ref_table],
-                                    [(fk_col, parent.primary_key.name)], take, how="inner")
+                                    [(fk_col, parent.primary_key.name)], take, how="inner",
+                                    keys_from=facts)
             for c in wanted:
                 cols[c.source_column] = prefix + c.name
             next_frontier += [(p, prefix + p.name) for p in deeper]
@@ -66,10 +68,6 @@ def rebuild_wide(tables: dict[str, DataFrame], model: ModelSpec, fact: str) -> D
                          *[F.col(v).alias(k) for k, v in sorted(cols.items())])
 
 
-def shape_of(df: DataFrame) -> tuple[int, int]:
-    return df.count(), len(df.columns)
-
-
 def numbers_match(a: Column, b: Column, rtol: float = RTOL, atol: float = ATOL) -> Column:
     """|a - b| <= max(rtol * max(|a|, |b|), atol); NULL matches only NULL."""
     close = F.abs(a - b) <= F.greatest(F.lit(rtol) * F.greatest(F.abs(a), F.abs(b)), F.lit(atol))
@@ -148,6 +146,23 @@ def differing_cells(left: DataFrame, right: DataFrame, left_key: str, right_key:
             .select(report_key, "cell.column_name", "cell.left_value", "cell.right_value"))
 
 
+def count_differences(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                      columns: list[str], rtol: float = RTOL, atol: float = ATOL
+                      ) -> tuple[int, int, int, dict[str, int]]:
+    """(left rows, right rows, left rows without a partner, differing cells by column), from
+    one join of ``left_key`` with ``right_key``; cells compare as in ``differing_cells``."""
+    lsel = left.select(F.col(left_key).alias("_lkey"), *[F.col(c).alias(f"l__{c}") for c in columns])
+    rsel = right.select(F.col(right_key).alias("_rkey"),
+                        *[F.col(c).alias(f"r__{c}") for c in columns])
+    joined = lsel.join(rsel, F.col("_lkey") == F.col("_rkey"), "full_outer")
+    paired = F.col("_lkey").isNotNull() & F.col("_rkey").isNotNull()
+    cells = _compared(left, right, columns, rtol, atol)
+    found = joined.agg(F.count("_lkey"), F.count("_rkey"),
+                       F.count_if(F.col("_rkey").isNull()),
+                       *[F.count_if(paired & cell["differs"]) for cell in cells]).first()
+    return found[0], found[1], found[2], dict(zip(columns, found[3:]))
+
+
 def compare_names(expected: DataFrame, actual: DataFrame, on: list[str]) -> DataFrame:
     """Full outer comparison of two name lists: status 'ok', 'missing' or 'extra'."""
     e = expected.select(*on).distinct().withColumn("_e", F.lit(True))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from martkit.functions.missing import MISSING_TOKENS, any_missing
 from martkit.functions.scalars import (parse_date, standardize_values, to_whole_int,
                                        truncate_text)
-from martkit.operators.ordering import (HASH_COL, exact_sample_flag, find_sample_cut,
-                                        sample_flag, with_sample_hash)
+from martkit.operators.ordering import (exact_sample_flag, find_sample_cut, sample_flag,
+                                        with_sample_hash)
 
 log = logging.getLogger(__name__)
 
@@ -98,34 +98,22 @@ class SplitResult:
     cut: object
 
 
-# Stored cleaned rows are partitioned by the first hex digit of their sample hash, so the
-# split's counting and its cut-off search read partition metadata and one partition.
-BUCKET_COL = "_hash_bucket"
-
-
 def write_split(spark: SparkSession, raw: DataFrame, aliases: DataFrame, out_dir: str,
                 fraction: float = HOLDOUT_FRACTION, seed: int = SPLIT_SEED,
                 write_csv: bool = True, key: str = "Row_ID") -> SplitResult:
     """Run the cleaning and split job and store its outputs under ``out_dir``.
 
     The raw extract is read and cleaned once: ``parts`` holds the typed rows as Parquet
-    with their sample hash, partitioned by its first hex digit. The holdout is the first
-    round(0.2 n) rows in hash order; finding the cut counts rows per partition and sorts
-    only the partition that holds it. ``main`` and ``holdout`` hold the two parts as
-    delimited text with a header. Earlier output in these folders is replaced.
+    with their sample hash. The holdout is the first round(0.2 n) rows in hash order;
+    finding the cut reads only the stored hashes. ``main`` and ``holdout`` hold the two
+    parts as delimited text with a header. Earlier output in these folders is replaced.
     """
     from martkit.sources.csv_io import write_csv as write_delimited
 
     parts_path = f"{out_dir}/parts"
     hashed = with_sample_hash(clean_rows(raw, aliases), key, seed)
-    bucketed = hashed.withColumn(BUCKET_COL, F.concat(F.lit("h"), F.substring(HASH_COL, 1, 1)))
-    bucketed.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(parts_path)
-    stored = spark.read.parquet(parts_path)
-    first = [(r[BUCKET_COL][1:], r["_n"]) for r in
-             stored.groupBy(BUCKET_COL).agg(F.count(F.lit(1)).alias("_n")).collect()]
-    n_clean, n_holdout, cut = find_sample_cut(
-        stored, key, fraction, first_counts=first, first_prefix_len=1,
-        prune=lambda prefix: F.col(BUCKET_COL) == F.lit("h" + prefix[0]))
+    hashed.write.mode("overwrite").parquet(parts_path)
+    n_clean, n_holdout, cut = find_sample_cut(spark.read.parquet(parts_path), key, fraction)
     res = SplitResult(parts_path, f"{out_dir}/main", f"{out_dir}/holdout", raw.count(),
                       n_clean, n_clean - n_holdout, n_holdout, len(raw.columns), cut)
     log.info("rows: %d raw, %d clean, %d main, %d holdout", res.raw_rows, res.clean_rows,
@@ -137,26 +125,16 @@ def write_split(spark: SparkSession, raw: DataFrame, aliases: DataFrame, out_dir
     return res
 
 
-def _holdout_flag(res: SplitResult, key: str = "Row_ID"):
-    """The holdout flag; its bucket bounds let Spark prune partitions for either part."""
-    flag = sample_flag(res.cut, key)
-    if isinstance(res.cut, tuple):
-        cut_bucket = "h" + res.cut[0][0]
-        flag = (F.col(BUCKET_COL) < F.lit(cut_bucket)) | (
-            (F.col(BUCKET_COL) == F.lit(cut_bucket)) & flag)
-    return flag
-
-
-def read_parts(spark: SparkSession, res: SplitResult, columns: list[str]) -> DataFrame:
+def read_parts(spark: SparkSession, res: SplitResult, columns: list[str],
+               key: str = "Row_ID") -> DataFrame:
     """The stored cleaned rows, columns in ``columns`` order plus ``in_holdout``."""
     stored = spark.read.parquet(res.parts_path)
-    return stored.select(*columns, _holdout_flag(res).alias("in_holdout"))
+    return stored.select(*columns, sample_flag(res.cut, key).alias("in_holdout"))
 
 
 def read_main(spark: SparkSession, res: SplitResult, columns: list[str]) -> DataFrame:
-    """The stored main part; whole hash partitions before the cut are pruned."""
-    stored = spark.read.parquet(res.parts_path)
-    return stored.where(~_holdout_flag(res)).select(*columns)
+    """The stored main part."""
+    return read_parts(spark, res, columns).where(~F.col("in_holdout")).drop("in_holdout")
 
 
 # ---- reference SQL (DuckDB dialect) --------------------------------------------------

@@ -1,25 +1,25 @@
 """Load a main part into the stored model, and verify a stored load.
 
-The load builds every table first, checks all declared constraints on the built rows,
-and only then drops and recreates the target tables and writes them, parents before the
-fact. A failed check replaces nothing. Verification reads the stored tables back from the
+The load writes every table to a new folder, checks all declared constraints on the written
+rows, and only then points the catalog's tables to that folder. A failed write or check
+replaces nothing, and frames that still read an earlier load stay valid. Verification reads the stored tables back from the
 catalog and compares names, shapes and every cell with the main part.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martkit.operators.ordering import dense_ids
-from martkit.operators.reconcile import differing_cells, rebuild_wide
+from martkit.operators.ordering import ids_by_key
+from martkit.operators.reconcile import count_differences, differing_cells, rebuild_wide
 from martkit.operators.validate import validate_tables
 from martkit.plans.model import ModelSpec
 from martkit.plans.normalize import build_model
 from martkit.sources.catalog import (catalog_reflect, read_stored, schema_recreate,
-                                     stored_row_counts, write_table)
+                                     stored_row_counts, table_path)
 
 log = logging.getLogger(__name__)
 
@@ -39,15 +39,20 @@ class VerificationFailed(RuntimeError):
 
 def load_model(spark: SparkSession, main: DataFrame, model: ModelSpec, namespace: str,
                root: str) -> dict[str, int]:
-    """Normalise ``main`` and store it as a full refresh; returns rows per stored table."""
-    tables = build_model(main, model)
+    """Normalise ``main`` and store it as a full refresh; returns rows per stored table.
+
+    Each load has its own folder in ``root``; older ones stay until their owner deletes them.
+    """
+    version = f"{root.rstrip('/')}/load-{uuid.uuid4().hex}"
+    tables = {}
+    for t, built in build_model(main, model).items():
+        built.write.parquet(table_path(version, t))
+        tables[t] = spark.read.parquet(table_path(version, t))
     findings = validate_tables(tables, model)
     bad = [f for f in findings if f[3] > 0]
     if bad:
         raise ConstraintViolation(bad)
-    schema_recreate(spark, model, namespace, root, empty=False)
-    for t in model.load_order():
-        write_table(tables[t], namespace, t, overwrite=True)
+    schema_recreate(spark, model, namespace, version, empty=False)
     counts = {r["table_name"]: int(r["n_rows"]) for r in
               stored_row_counts(spark, namespace, model.load_order()).collect()}
     for t in model.load_order():
@@ -67,7 +72,7 @@ def rebuild_from_store(spark: SparkSession, model: ModelSpec, namespace: str) ->
 
 def ranked_main(main: DataFrame, order_col: str = "Row_ID") -> DataFrame:
     """``main`` with ``_rank`` 1..n by ``order_col``: the fact id each row should get."""
-    return dense_ids(main, [order_col], id_col="_rank")
+    return ids_by_key(main, order_col, "_rank", keys_from=main)
 
 
 def reconcile_with_store(spark: SparkSession, main: DataFrame, model: ModelSpec,
@@ -98,16 +103,13 @@ def verify_load(spark: SparkSession, main: DataFrame, model: ModelSpec, namespac
     rows = [("schema", t, n) for t, n in schema_findings(spark, model, namespace)]
     wide_cols = model.source_columns()
     right = rebuild_from_store(spark, model, namespace)
-    l_rows, r_rows = main.count(), right.count()
+    left = ranked_main(main.select(order_col, *wide_cols), order_col)
+    l_rows, r_rows, alone, per_col = count_differences(left, right, "_rank", "id", wide_cols)
     shape = abs(l_rows - r_rows) + abs(len(wide_cols) - (len(right.columns) - 1))
     rows.append(("shape", "rebuild", shape))
     if fail and any(n for _, _, n in rows):
         raise VerificationFailed(f"stored load does not match: {[r for r in rows if r[2]]}")
-    left = ranked_main(main.select(order_col, *wide_cols), order_col)
-    diffs = differing_cells(left, right, "_rank", "id", wide_cols, order_col)
-    per_col = {r["column_name"]: r["n"] for r in
-               diffs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows += [("values", c, int(per_col.get(c, 0))) for c in wide_cols]
-    if per_col.get("*"):
-        rows.append(("values", "*", int(per_col["*"])))
+    rows += [("values", c, per_col[c]) for c in wide_cols]
+    if alone:
+        rows.append(("values", "*", alone))
     return spark.createDataFrame(rows, "check string, subject string, n_findings bigint")

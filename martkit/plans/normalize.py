@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import join_dimension
-from martkit.operators.ordering import dense_ids, first_seen
+from martkit.operators.ordering import dense_ids, first_seen, ids_by_key
 from martkit.plans.model import ModelSpec, TableSpec
 
 ORDER_COL = "Row_ID"
@@ -73,7 +73,8 @@ def _typed(df: DataFrame, spec: TableSpec, extra: list[str] = ()) -> DataFrame:
 def build_facts(wide: DataFrame, model: ModelSpec, table: str,
                 dims: dict[str, DataFrame], order_col: str = ORDER_COL,
                 keep: list[str] = ()) -> DataFrame:
-    """One fact per input row, repeats included, ids 1..n in ``order_col`` order."""
+    """One fact per input row, repeats included, ids 1..n in the order of the unique
+    ``order_col``."""
     spec = model.tables[table]
     needed = [order_col] + [c.source_column for c in spec.attributes]
     needed += [src for fk in spec.foreign_keys for src, _ in _ref_key(model, fk)]
@@ -81,10 +82,11 @@ def build_facts(wide: DataFrame, model: ModelSpec, table: str,
     staged = wide.select(*dict.fromkeys(needed))
     for fk in spec.foreign_keys:
         staged = join_dimension(staged, dims[fk.ref_table], _ref_key(model, fk),
-                                {fk.name: model.tables[fk.ref_table].primary_key.name})
+                                {fk.name: model.tables[fk.ref_table].primary_key.name},
+                                keys_from=wide)
     kept = [order_col] + [c.source_column for c in spec.attributes]
     kept += [fk.name for fk in spec.foreign_keys] + list(keep)
-    numbered = dense_ids(staged.select(*dict.fromkeys(kept)), [order_col], id_col="_id")
+    numbered = ids_by_key(staged.select(*dict.fromkeys(kept)), order_col, "_id", keys_from=wide)
     return _typed(numbered, spec, extra=list(keep))
 
 
