@@ -20,36 +20,32 @@ from martkit.operators.reconcile import compare_names
 from martkit.operators.validate import count_length_violations, find_duplicates
 from martkit.plans.clean import (HOLDOUT_FRACTION, NAME_LENGTH, RAW_NUMBER_COLUMNS,
                                  RAW_TEXT_COLUMNS, SPLIT_SEED, sql_tokens)
-from martkit.plans.sales import ALIASES, FEED, MODEL, RAW, model_spec
+from martkit.plans.sales import ALIASES, FEED, MODEL, model_spec, raw_lines
 from martkit.session import read_table
 
 MEASURES = ["Sales", "Quantity", "Discount", "Profit", "Shipping_Cost"]
 
 
-def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, RAW)
-
-
 # ---- profiles ------------------------------------------------------------------------
 
 def profile_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values (NULL, NaN, reader tokens) per column of the raw extract."""
-    return prof.missing_counts(_raw(spark, source_dir))
+    return prof.missing_counts(raw_lines(spark, source_dir))
 
 
 def profile_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct non-missing values per column of the raw extract."""
-    return prof.distinct_counts(_raw(spark, source_dir))
+    return prof.distinct_counts(raw_lines(spark, source_dir))
 
 
 def profile_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Frequency and rank of every value of every column of the raw extract."""
-    return prof.value_counts(_raw(spark, source_dir))
+    return prof.value_counts(raw_lines(spark, source_dir))
 
 
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of the raw extract in order with their stored types."""
-    return prof.schema_rows(_raw(spark, source_dir))
+    return prof.schema_rows(raw_lines(spark, source_dir))
 
 
 def profile_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +53,7 @@ def profile_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Distinct counts exclude missing values, so missing tokens are nulled first.
     """
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     types = {f.name: f.dataType for f in raw.schema.fields}
     from martkit.functions.missing import is_missing
 
@@ -74,17 +70,17 @@ def profile_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def missing_token_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per text column, how many values a delimited-file reader would read as missing."""
-    return prof.token_counts(_raw(spark, source_dir))
+    return prof.token_counts(raw_lines(spark, source_dir))
 
 
 def approx_profile_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct values per column estimated in one pass (exact for small columns)."""
-    return prof.approx_distinct_counts(_raw(spark, source_dir))
+    return prof.approx_distinct_counts(raw_lines(spark, source_dir))
 
 
 def approx_top_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """The frequent values (about 1% of a column's rows or more) of each text column."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     text_cols = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
     return prof.heavy_hitters(raw, text_cols)
 
@@ -99,14 +95,14 @@ def approx_measure_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def head_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` lines in file order (smallest Row_ID), planned as a top-n."""
-    return _raw(spark, source_dir).orderBy("Row_ID").limit(n)
+    return raw_lines(spark, source_dir).orderBy("Row_ID").limit(n)
 
 
 # ---- conversions ---------------------------------------------------------------------
 
 def standardize_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct raw Country with its standardised value and row count."""
-    raw = _raw(spark, source_dir).where(F.col("Country").isNotNull())
+    raw = raw_lines(spark, source_dir).where(F.col("Country").isNotNull())
     per = raw.groupBy("Country").agg(F.count(F.lit(1)).alias("n_rows"))
     out = standardize_values_frame(per, read_table(spark, source_dir, ALIASES))
     return out.select("Country", "standardized", "n_rows")
@@ -119,14 +115,14 @@ def standardize_values_frame(per_value: DataFrame, aliases: DataFrame) -> DataFr
 
 def truncate_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product names cut to 255 characters, with their original length."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     return raw.select("Row_ID", truncate_text("Product_Name", NAME_LENGTH).alias("Product_Name_255"),
                       char_length("Product_Name").cast("int").alias("n_chars"))
 
 
 def parse_timestamp_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order and ship date texts parsed to zone-less timestamps; bad text fails."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     return raw.select("Row_ID", parse_timestamp("Order_Date").alias("order_ts"),
                       parse_timestamp("Ship_Date").alias("ship_ts"))
 
@@ -140,7 +136,7 @@ def timestamp_to_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cast_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures in stored types: quantity truncated to int, others doubles, NaN to NULL."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     return raw.select("Row_ID", to_whole_int("Quantity").alias("quantity"),
                       to_double("Discount").alias("discount"), to_double("Profit").alias("profit"),
                       to_double("Sales").alias("sales"),
@@ -149,7 +145,7 @@ def cast_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row_ID plus each model source column renamed to its target column name."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     model = model_spec(spark, source_dir)
     # Target columns fed straight from a source column, in the wide table's reading order.
     order = ["category", "subcategory", "market", "segment", "customer", "location",
@@ -168,13 +164,13 @@ def project_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_missing(spark: SparkSession, source_dir: str,
                  subset: tuple[str, ...] = ("Customer_Name", "Product_Name")) -> DataFrame:
     """Raw lines with a value (possibly a token text) in every ``subset`` column."""
-    return _raw(spark, source_dir).dropna(how="any", subset=list(subset))
+    return raw_lines(spark, source_dir).dropna(how="any", subset=list(subset))
 
 
 def filter_equals(spark: SparkSession, source_dir: str,
                   customer: str = "Brenmoor Holdings", market: str = "US") -> DataFrame:
     """Lines whose customer and market equal the given values exactly."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     return raw.where((F.col("Customer_Name") == customer) & (F.col("Market") == market))
 
 
@@ -182,7 +178,7 @@ def filter_equals(spark: SparkSession, source_dir: str,
 
 def first_row_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer name: first Row_ID, that row's market and segment, and its row count."""
-    raw = _raw(spark, source_dir).where(F.col("Customer_Name").isNotNull())
+    raw = raw_lines(spark, source_dir).where(F.col("Customer_Name").isNotNull())
     out = first_seen(raw, ["Customer_Name"], carry=["Market", "Segment"], count_col="n_rows")
     return out.select("Customer_Name", "first_row_id", "Market", "Segment", "n_rows")
 
@@ -190,14 +186,14 @@ def first_row_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct location tuples (NULL parts kept) in first-seen order."""
     keys = ["Region", "City", "Country", "State"]
-    firsts = first_seen(_raw(spark, source_dir), keys, count_col="n_rows")
+    firsts = first_seen(raw_lines(spark, source_dir), keys, count_col="n_rows")
     numbered = dense_ids(firsts, ["first_row_id"], id_col="seen_order")
     return numbered.select(*keys, "first_row_id", "seen_order", "n_rows")
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """A dense id 1..n for every order number, in order of first appearance."""
-    firsts = first_seen(_raw(spark, source_dir), ["Order_ID"], count_col="n_lines")
+    firsts = first_seen(raw_lines(spark, source_dir), ["Order_ID"], count_col="n_lines")
     numbered = dense_ids(firsts, ["first_row_id"], id_col="id")
     return numbered.select("id", "Order_ID", "first_row_id", "n_lines")
 
@@ -205,7 +201,7 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- samples -------------------------------------------------------------------------
 
 def _sampled(spark: SparkSession, source_dir: str) -> DataFrame:
-    flagged, _, _ = exact_sample_flag(_raw(spark, source_dir), "Row_ID", HOLDOUT_FRACTION,
+    flagged, _, _ = exact_sample_flag(raw_lines(spark, source_dir), "Row_ID", HOLDOUT_FRACTION,
                                       SPLIT_SEED, flag_col="_sampled")
     return flagged
 
@@ -217,7 +213,7 @@ def sample_exact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_complement(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw rows the exact sample did not take; with it, a partition by Row_ID."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     return _sampled(spark, source_dir).where(~F.col("_sampled")).select(*raw.columns)
 
 
@@ -225,7 +221,7 @@ def sample_complement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw values (NULL or NaN) that would break the model's NOT NULL attributes."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     model = model_spec(spark, source_dir)
     targets = [(c.table, c.name, c.source_column) for c in model.columns
                if not c.nullable and c.source_column]
@@ -240,7 +236,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_max_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw values longer (in code points) than the model's bounded columns allow."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     model = model_spec(spark, source_dir)
     targets = [(c.table, c.name, c.source_column, c.max_length) for c in model.columns
                if c.max_length and c.source_column]
@@ -257,13 +253,13 @@ def check_max_length(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """(Order_ID, Product_Name) values held by more than one line."""
-    dups = find_duplicates(_raw(spark, source_dir), ["Order_ID", "Product_Name"], "Row_ID")
+    dups = find_duplicates(raw_lines(spark, source_dir), ["Order_ID", "Product_Name"], "Row_ID")
     return dups.select("Order_ID", "Product_Name", "n", "first_row_id")
 
 
 def check_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model source columns against the extract's columns: ok, missing or extra."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     model = read_table(spark, source_dir, MODEL)
     expected = model.where(F.col("Source_Column").isNotNull()).select(
         F.col("Source_Column").alias("column_name"))
@@ -276,7 +272,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = read_table(spark, source_dir, FEED)
     child = (feed.where(F.col("Change_Type").isin("update", "delete"))
              .dropDuplicates(["Change_Seq"]).select("Change_Seq", "Row_ID", "Change_Type"))
-    parents = (_raw(spark, source_dir).select("Row_ID")
+    parents = (raw_lines(spark, source_dir).select("Row_ID")
                .unionByName(feed.where(F.col("Change_Type") == "insert").select("Row_ID")))
     return (child.where(F.col("Row_ID").isNotNull())
             .join(parents, "Row_ID", "left_anti").select("Change_Seq", "Row_ID", "Change_Type"))
@@ -284,7 +280,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of raw lines equal in every column but Row_ID (NULL = NULL, NaN = NaN)."""
-    raw = _raw(spark, source_dir)
+    raw = raw_lines(spark, source_dir)
     others = [c for c in raw.columns if c != "Row_ID"]
     groups = (raw.groupBy(*others)
               .agg(F.min("Row_ID").alias("first_row_id"), F.count(F.lit(1)).alias("n_rows"),
@@ -295,7 +291,7 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def truncation_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """255-character prefixes shared by two or more distinct raw product names."""
-    raw = _raw(spark, source_dir).where(F.col("Product_Name").isNotNull())
+    raw = raw_lines(spark, source_dir).where(F.col("Product_Name").isNotNull())
     per_name = raw.groupBy("Product_Name").agg(F.count(F.lit(1)).alias("n"))
     return (per_name.groupBy(truncate_text("Product_Name", NAME_LENGTH).alias("name_255"))
             .agg(F.count(F.lit(1)).alias("n_names"), F.sum("n").cast("bigint").alias("n_rows"))
@@ -304,7 +300,7 @@ def truncation_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def name_variant_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer names that differ only in case or outer white space."""
-    raw = _raw(spark, source_dir).where(F.col("Customer_Name").isNotNull())
+    raw = raw_lines(spark, source_dir).where(F.col("Customer_Name").isNotNull())
     per_name = raw.groupBy("Customer_Name").agg(F.count(F.lit(1)).alias("n"))
     return (per_name.groupBy(trim_fold("Customer_Name").alias("folded"))
             .agg(F.count(F.lit(1)).alias("n_spellings"), F.sum("n").cast("bigint").alias("n_rows"),

@@ -1,7 +1,7 @@
 """Jobs over the retail order-line extract, each a function of (spark, source folder).
 
 The source folder holds the input tables as Parquet: ``order_lines`` (the raw wide
-extract), ``order_line_feed`` (changes delivered later), ``country_aliases`` and
+extract, which may also be delimited text, ``order_lines.csv``), ``order_line_feed`` (changes delivered later), ``country_aliases`` and
 ``model_columns`` (the target model). Every job reads whole tables. Jobs that need the
 cleaned main part or the stored model run the cleaning or the load first; within one
 application those steps run once per unchanged source folder and are reused.
@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from martkit.operators.reconcile import differing_by_content
@@ -22,13 +23,20 @@ from martkit.plans.load import (load_model, rebuild_from_store, reconcile_with_s
                                 verify_load as verify_stored)
 from martkit.plans.model import ModelSpec, model_from_frame
 from martkit.plans.normalize import build_lookup_dimensions, build_model, is_lookup
-from martkit.session import dataset_dir, path_stamp, qualified, read_table
+from martkit.session import dataset_dir, path_exists, path_stamp, qualified, read_table
+from martkit.sources.csv_io import read_csv
 
 NAMESPACE = "sales_model"
 RAW = "order_lines"
 FEED = "order_line_feed"
 ALIASES = "country_aliases"
 MODEL = "model_columns"
+EXTRACT_COLUMNS = (
+    "Row_ID bigint, Order_ID string, Order_Date string, Ship_Date string, Ship_Mode string, "
+    "Customer_Name string, Segment string, City string, State string, Country string, "
+    "Region string, Market string, Category string, Sub_Category string, Product_Name string, "
+    "Sales double, Quantity double, Discount double, Profit double, Shipping_Cost double, "
+    "Order_Priority string, Order_Note string")
 
 _split_cache: dict[tuple, SplitResult] = {}
 # The stored namespace holds one load at a time: remember which source it holds.
@@ -47,15 +55,26 @@ def clear_cache() -> None:
 def _fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> tuple:
     stamp = []
     for n in names:
-        found = path_stamp(spark, f"{source_dir.rstrip('/')}/{n}.parquet")
+        found = path_stamp(spark, _stored_at(spark, source_dir, n))
         if found is None:
             return (None,)
         stamp.append((n, *found))
     return (spark.sparkContext.applicationId, qualified(spark, source_dir), tuple(stamp))
 
 
+def _stored_at(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where a table is: Parquet or, if there is none, delimited text."""
+    path = f"{source_dir.rstrip('/')}/{name}"
+    text_only = not path_exists(spark, f"{path}.parquet") and path_exists(spark, f"{path}.csv")
+    return f"{path}.csv" if text_only else f"{path}.parquet"
+
+
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, RAW)
+    """The extract with its column types, from Parquet or from delimited text."""
+    path = _stored_at(spark, source_dir, RAW)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema=StructType.fromDDL(EXTRACT_COLUMNS))
+    return spark.read.parquet(path)
 
 
 def model_spec(spark: SparkSession, source_dir: str) -> ModelSpec:

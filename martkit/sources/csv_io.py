@@ -8,6 +8,8 @@ large files across tasks.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -39,19 +41,40 @@ def _read_text_columns(spark: SparkSession, path: str, sep: str, multi_line: boo
     return spark.read.options(**opts).csv(path)
 
 
+# Column types that text may stand for, tried in this order.
+_VALUE_PATTERNS = {"long": r"^[+-]?\d{1,18}$",
+                   "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
+                   "boolean": r"^(true|false|True|False|TRUE|FALSE)$"}
+
+
+def infer_schema(text: DataFrame) -> StructType:
+    """The narrowest of long, double, boolean and string that fits all values of each text
+    column, from one pass over all rows. A column without values stays text, as do dates."""
+    fits = [F.count_if(F.col(f"`{c}`").rlike(p)) for c in text.columns
+            for p in _VALUE_PATTERNS.values()]
+    found = text.agg(*[F.count(f"`{c}`") for c in text.columns], *fits).first()
+    schema, step = StructType(), len(_VALUE_PATTERNS)
+    for i, c in enumerate(text.columns):
+        counts = found[len(text.columns) + i * step:len(text.columns) + (i + 1) * step]
+        kinds = [k for k, n in zip(_VALUE_PATTERNS, counts) if n == found[i] > 0]
+        schema.add(c, kinds[0] if kinds else "string")
+    return schema
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              sep: str = ",", tokens=MISSING_TOKENS, multi_line: bool = False) -> DataFrame:
     """Read delimited text with a header; missing-value tokens become NULL.
 
     With a ``schema`` the columns are matched to the header by name, in any file order,
-    and cast to the declared types; the result has the schema's column order. A line with
-    more fields than the header fails the read.
+    and cast to the declared types; the result has the schema's column order. Without one,
+    the types are inferred from all values. A line with more fields than the header fails
+    the read.
     """
     text = _read_text_columns(spark, path, sep, multi_line)
     nulled = {c: F.when(F.col(f"`{c}`").isin(*tokens), F.lit(None)).otherwise(F.col(f"`{c}`"))
               for c in text.columns}
     if schema is None:
-        return text.select(*[nulled[c].alias(c) for c in text.columns])
+        schema = infer_schema(text.select(*[nulled[c].alias(c) for c in text.columns]))
     missing = [f.name for f in schema.fields if f.name not in nulled]
     if missing:
         raise ValueError(f"columns absent from the file header: {missing}")
@@ -65,10 +88,16 @@ def read_csv_first_n(spark: SparkSession, path: str, n: int, schema: StructType,
                      sep: str = ",", tokens=MISSING_TOKENS) -> DataFrame:
     """The first ``n`` data lines in file order, typed as ``read_csv`` types them.
 
-    Plans as a top-``n`` on the scan position: each task keeps at most ``n`` rows, so
-    nothing beyond ``n`` rows is sorted or moved.
+    Files are read in the order of their names, each from its start and only until ``n``
+    lines are found. The lines pass through the client, so ``n`` should be a few thousand.
     """
-    first = scan_with_position(spark, path, sep=sep).orderBy("_file", "_block", "_pos").limit(n)
+    text = _read_text_columns(spark, path, sep, multi_line=False)
+    lines: list[tuple] = []
+    for file in sorted(text.inputFiles()):
+        if len(lines) < n:
+            part = _read_text_columns(spark, unquote(file), sep, multi_line=False)
+            lines += [tuple(r[c] for c in text.columns) for r in part.take(n - len(lines))]
+    first = spark.createDataFrame(lines, text.schema)
     out = []
     for f in schema.fields:
         v = F.when(F.col(f"`{f.name}`").isin(*tokens), F.lit(None)).otherwise(F.col(f"`{f.name}`"))

@@ -97,7 +97,9 @@ def test_load_then_verify_finds_first_row_losses(spark, golden_dir):
     found = {(r["check"], r["subject"]): r["n_findings"]
              for r in sales.verify_load(spark, golden_dir).collect()}
     assert all(n == 0 for (check, _), n in found.items() if check in ("schema", "shape"))
-    assert sum(n for (check, _), n in found.items() if check == "values") >= 0
+    # Line 4 gets the sub-category of its product's first line; line 3 is held out.
+    assert {c: n for (check, c), n in found.items() if check == "values" and n} == {
+        "Sub_Category": 1}
     counts = dict(sales.load_snowflake(spark, golden_dir).collect())
     main_rows = sales.main_part(spark, golden_dir).count()
     assert counts["orders"] == main_rows == 4
