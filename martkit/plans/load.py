@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,10 +45,10 @@ def load_model(spark: SparkSession, main: DataFrame, model: ModelSpec, namespace
     Each load has its own folder in ``root``; older ones stay until their owner deletes them.
     """
     version = f"{root.rstrip('/')}/load-{uuid.uuid4().hex}"
-    tables = {}
-    for t, built in build_model(main, model).items():
-        built.write.parquet(table_path(version, t))
-        tables[t] = spark.read.parquet(table_path(version, t))
+    built = build_model(main, model)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda t: built[t].write.parquet(table_path(version, t)), built))
+    tables = {t: spark.read.parquet(table_path(version, t)) for t in built}
     findings = validate_tables(tables, model)
     bad = [f for f in findings if f[3] > 0]
     if bad:

@@ -85,8 +85,8 @@ def catalog_reflect(spark: SparkSession, namespace: str) -> DataFrame:
     for t in spark.catalog.listTables(namespace):
         if t.isTemporary:
             continue
-        for pos, c in enumerate(spark.catalog.listColumns(f"{namespace}.{t.name}"), start=1):
-            rows.append((t.name, c.name, pos, c.dataType))
+        for pos, c in enumerate(spark.table(f"`{namespace}`.`{t.name}`").schema, start=1):
+            rows.append((t.name, c.name, pos, c.dataType.simpleString()))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, position int, data_type string")
 
