@@ -60,11 +60,3 @@ def any_missing(df: DataFrame, columns=None, tokens=MISSING_TOKENS) -> Column:
     if not names:
         return F.lit(False)
     return F.expr(" OR ".join(missing_sql(n, types[n], tokens) for n in names))
-
-
-def nan_to_null(column: str, data_type) -> Column:
-    """The value with floating NaN turned into NULL."""
-    c = F.col(column)
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return F.when(F.isnan(c), F.lit(None).cast(data_type)).otherwise(c)
-    return c

@@ -106,9 +106,3 @@ def join_dimension(df: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]],
     cond = cond_for(probe, build) & (probe["_salt"] == build["_salt"])
     joined = probe.join(build, cond, how)
     return joined.select(*[probe[c] for c in df.columns], *[build[o] for o in take])
-
-
-def lookup_ids(df: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]],
-               dim_value: str, out: str, **kwargs) -> DataFrame:
-    """Add ``out`` = ``dim[dim_value]`` of the matching dimension row; a miss gives NULL."""
-    return join_dimension(df, dim, pairs, {out: dim_value}, "left", **kwargs)

@@ -11,28 +11,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from martkit.functions.missing import missing_sql
 from martkit.operators.joins import BROADCAST_MAX_ROWS
 
 
-def _null_or_nan(df: DataFrame, c: str):
-    t = df.schema[c].dataType
-    col = F.col(f"`{c}`")
-    return (col.isNull() | F.isnan(col)) if isinstance(t, (DoubleType, FloatType)) else col.isNull()
-
-
-def count_not_null_violations(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, n_violations): NULL or NaN values per column, zero counts kept."""
-    if not columns:
-        return df.sparkSession.createDataFrame([], "column_name string, n_violations bigint")
-    agg = df.agg(*[F.count_if(_null_or_nan(df, c)).alias(f"_v{i}")
-                   for i, c in enumerate(columns)])
-    stacked = ", ".join(f"'{c}', _v{i}" for i, c in enumerate(columns))
-    return agg.selectExpr(f"stack({len(columns)}, {stacked}) AS (column_name, n_violations)")
-
-
 def find_duplicates(df: DataFrame, keys: list[str], order_col: str | None = None) -> DataFrame:
     """Key values held by more than one row: keys, ``n`` and (optionally) first order value.
 
@@ -44,32 +27,6 @@ def find_duplicates(df: DataFrame, keys: list[str], order_col: str | None = None
     return df.groupBy(*keys).agg(*aggs).where(F.col("n") > 1)
 
 
-def find_orphans(child: DataFrame, fk: str, parent: DataFrame, parent_key: str,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Child rows whose non-NULL ``fk`` matches no parent key; NULL is allowed."""
-    keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    if keys.count() <= max_broadcast_rows:
-        keys = F.broadcast(keys)
-    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
-
-
-def count_length_violations(df: DataFrame, limits: dict[str, int]) -> DataFrame:
-    """(column_name, n_violations, max_seen): values longer than the bound, in code points."""
-    cols = list(limits)
-    if not cols:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, n_violations bigint, max_seen int")
-    aggs = []
-    for i, c in enumerate(cols):
-        length = F.char_length(F.col(f"`{c}`"))
-        aggs += [F.count_if(length > F.lit(limits[c])).alias(f"_v{i}"),
-                 F.max(length).alias(f"_m{i}")]
-    agg = df.agg(*aggs)
-    stacked = ", ".join(f"'{c}', _v{i}, _m{i}" for i, c in enumerate(cols))
-    return agg.selectExpr(
-        f"stack({len(cols)}, {stacked}) AS (column_name, n_violations, max_seen)")
-
-
 def _table_findings(df: DataFrame, spec, name: str) -> DataFrame:
     """One aggregation over a table: NOT NULL, length and uniqueness findings."""
     types = {f.name: f.dataType for f in df.schema.fields}

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.missing import MISSING_TOKENS
 from martkit.functions.scalars import (char_length, parse_timestamp, timestamp_to_date,
                                        to_double, to_whole_int, truncate_text)
 from martkit.functions.scalars import standardize_values as replace_aliases
@@ -17,7 +16,7 @@ from martkit.functions.text import trim_fold
 from martkit.operators import profile as prof
 from martkit.operators.ordering import dense_ids, exact_sample_flag, first_seen
 from martkit.operators.reconcile import compare_names
-from martkit.operators.validate import count_length_violations, find_duplicates
+from martkit.operators.validate import find_duplicates
 from martkit.plans.clean import (HOLDOUT_FRACTION, NAME_LENGTH, RAW_NUMBER_COLUMNS,
                                  RAW_TEXT_COLUMNS, SPLIT_SEED, sql_tokens)
 from martkit.plans.sales import ALIASES, FEED, MODEL, model_spec, raw_lines

@@ -17,7 +17,7 @@ from martkit.operators.ordering import dense_ids, first_seen
 from martkit.plans import sales
 from martkit.plans.clean import CLEANED_ROWS_SQL as _CLEANED
 from martkit.plans.clean import sql_tokens
-from martkit.session import dataset_dir
+from martkit.session import cut_lineage, dataset_dir
 
 
 def _first_values(main: DataFrame, key: str, attrs: list[str]) -> DataFrame:
@@ -33,11 +33,11 @@ def first_row_wins_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = join_dimension(lines, cust, [("Customer_Name", "Customer_Name")],
                            {"_m": "Market", "_s": "Segment"})
     lines = join_dimension(lines, prod, [("Product_Name", "Product_Name")], {"_sc": "Sub_Category"})
-    flagged = lines.select(
+    flagged = cut_lineage(lines.select(
         "Customer_Name", "Product_Name",
         (~F.col("Market").eqNullSafe(F.col("_m"))).alias("lm"),
         (~F.col("Segment").eqNullSafe(F.col("_s"))).alias("ls"),
-        (~F.col("Sub_Category").eqNullSafe(F.col("_sc"))).alias("lc"))
+        (~F.col("Sub_Category").eqNullSafe(F.col("_sc"))).alias("lc")))
     per_cust = (flagged.groupBy("Customer_Name")
                 .agg(F.max("lm").alias("km"), F.max("ls").alias("ks"),
                      F.max(F.col("lm") | F.col("ls")).alias("kms")))

@@ -55,11 +55,6 @@ def write_table(df: DataFrame, namespace: str, table: str, overwrite: bool = Fal
     df.write.insertInto(f"`{namespace}`.`{table}`", overwrite=overwrite)
 
 
-def append_table(df: DataFrame, namespace: str, table: str) -> None:
-    """Append rows to an existing table."""
-    write_table(df, namespace, table, overwrite=False)
-
-
 def overwrite_table(df: DataFrame, namespace: str, table: str, root: str) -> None:
     """Store ``df`` as ``namespace.table``, replacing any table of that name."""
     ensure_namespace(df.sparkSession, namespace)
