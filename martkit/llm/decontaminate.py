@@ -1,9 +1,11 @@
 """Finding benchmark items inside training documents, also in edited or paraphrased form.
 
-Three-word n-grams of the benchmark are counted over the whole corpus. The rare ones of
-each item seed the search: where a document holds one, the passage around it is aligned
+Every three-word n-gram of an item seeds the search, however many documents hold it: edits
+may leave only common ones whole. Where a document holds one, the passage around it is aligned
 with the item by the Smith-Waterman algorithm on words, so replaced, added and dropped
 words only lower the score. The score is the alignment's share of the best possible one.
+Passages that hold too few of the item's words to reach the wanted score are passed over first,
+which costs no match and makes common n-grams cheap.
 
 Workers get the benchmark's words, never the corpus's. The benchmark is handled in blocks
 of a fixed number of words, so what is sent stays bounded however large it is.
@@ -29,8 +31,6 @@ SEED_WORDS = 3
 MATCHED = 0.5
 # Words of benchmark items sent to the workers at a time (8 bytes each, 16 per n-gram).
 BLOCK_WORDS = 2_000_000
-# An n-gram is rare when at most this share of the documents holds it.
-RARE_SHARE = 1e-4
 MATCH, MISMATCH, GAP = 2, -1, -1
 _SLACK = 12
 _ALIGNED_AT_ONCE = 2000
@@ -75,10 +75,6 @@ class Benchmark:
         grams, at = _grams(words, doc, SEED_WORDS)
         return Benchmark(words, starts, *_sorted(grams, doc[at], at - starts[doc[at]]))
 
-    def keep(self, chosen: np.ndarray) -> Benchmark:
-        return Benchmark(self.words, self.starts, *_sorted(
-            self.grams[chosen], self.item[chosen], self.place[chosen]))
-
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Positions in ``grams`` that hold one of the seeds."""
         maybe = np.flatnonzero(self.present[grams >> np.uint64(64 - _TABLE_BITS)])
@@ -132,15 +128,21 @@ def find_passages(texts: pa.Array, bench: Benchmark, least: float) -> list[tuple
         word = np.repeat(at[hit], times)
         item, shift = bench.item[entry], word - bench.place[entry]
         doc = part.doc[word]
-        regions = np.unique(np.stack([doc, item, shift // _SLACK], axis=1), axis=0)
+        regions = _distinct(doc, item, shift // _SLACK)
         begins = np.searchsorted(part.doc, np.arange(part.first, part.last + 1))
-        for i in range(0, len(regions), _ALIGNED_AT_ONCE):
-            doc, item, region = regions[i:i + _ALIGNED_AT_ONCE].T
+        for i in range(0, len(regions[0]), _ALIGNED_AT_ONCE):
+            doc, item, region = (x[i:i + _ALIGNED_AT_ONCE] for x in regions)
             low = np.maximum(region * _SLACK - _SLACK, begins[doc - part.first])
             high = np.minimum(region * _SLACK + 2 * _SLACK + length[item],
                               begins[doc - part.first + 1])
             passages = _rows(part.hash, low, high, np.uint64(0))
             wanted = _rows(bench.words, bench.starts[item], bench.starts[item + 1], np.uint64(1))
+            some = np.flatnonzero(_shared_words(passages, wanted, length[item])
+                                  >= least * length[item])
+            if not len(some):
+                continue
+            doc, item, low, passages, wanted = (
+                x[some] for x in (doc, item, low, passages, wanted))
             score, end = align(passages, wanted)
             share = score / (MATCH * length[item])
             good = np.flatnonzero(share >= least)
@@ -159,6 +161,27 @@ def find_passages(texts: pa.Array, bench: Benchmark, least: float) -> list[tuple
     return [(*key, *found[key]) for key in sorted(found)]
 
 
+def _distinct(doc: np.ndarray, item: np.ndarray, region: np.ndarray) -> tuple:
+    """The different (doc, item, region), in order."""
+    order = np.lexsort([region, item, doc])
+    doc, item, region = doc[order], item[order], region[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (region[1:] != region[:-1])
+    return doc[new], item[new], region[new]
+
+
+def _shared_words(texts: np.ndarray, items: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """How many words of each item its passage holds, or a few more, never fewer: words are
+    told apart by some of their bits. No alignment has more matches."""
+    bits = (4 * texts.shape[1]).bit_length()
+    row = np.arange(len(texts))[:, None] << bits
+    mask = np.uint64((1 << bits) - 1)
+    held = np.zeros(len(texts) << bits, bool)
+    held[row + (texts & mask).astype(np.int64)] = True
+    there = held[row + (items & mask).astype(np.int64)]
+    return (there & (np.arange(items.shape[1]) < length[:, None])).sum(axis=1)
+
+
 def _rows(words, low, high, pad, backwards=False):
     """Slices of ``words`` as rows of one array, filled up with ``pad``."""
     width = int((high - low).max(initial=0))
@@ -168,45 +191,8 @@ def _rows(words, low, high, pad, backwards=False):
     return np.where(inside, words[np.where(inside, at, 0)], pad)
 
 
-def _rare_seeds(docs: DataFrame, text_col: str, bench: Benchmark) -> Benchmark:
-    """Keep the n-grams of each item that few documents hold.
-
-    An item that itself was copied into many documents has no n-gram under the limit; it
-    keeps those that are no more frequent than its median one.
-    """
-    unique = np.unique(bench.grams)
-
-    def count(batches):
-        held, rows = np.zeros(len(unique), np.int64), 0
-        for batch in batches:
-            for part in hashed_words(batch.column(0), _PARTING):
-                grams, at = _grams(part.hash, part.doc, SEED_WORDS)
-                hit = bench.hits(grams)
-                gram = np.searchsorted(unique, grams[hit])
-                pairs = np.unique(np.stack([part.doc[at[hit]], gram]), axis=1)
-                held += np.bincount(pairs[1], minlength=len(unique))
-            rows += len(batch)
-        some = np.flatnonzero(held)
-        yield pa.RecordBatch.from_pydict({
-            "gram": pa.array(np.append(some, -1)), "n": pa.array(np.append(held[some], rows))})
-
-    counted = (docs.select(text_col).mapInArrow(count, "gram bigint, n bigint")
-               .groupBy("gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    held = np.zeros(len(unique) + 1)
-    held[counted["gram"].to_numpy()] = counted["n"].to_numpy()
-    per_entry = held[np.searchsorted(unique, bench.grams)]
-    limit = np.full(len(bench.starts) - 1, max(2.0, RARE_SHARE * held[-1]))
-    size = np.bincount(bench.item, minlength=len(limit))
-    some = np.flatnonzero(size)
-    middle = (np.cumsum(size) - size + (size - 1) // 2)[some]
-    by_item = per_entry[np.lexsort([per_entry, bench.item])]
-    limit[some] = np.maximum(limit[some], by_item[middle])
-    return bench.keep(per_entry <= limit[bench.item])
-
-
-def passage_finders(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
-                    item_col: str = "item_id", item_text_col: str = "text",
-                    least: float = MATCHED) -> list:
+def passage_finders(benchmark: DataFrame, item_col: str = "item_id",
+                    item_text_col: str = "text", least: float = MATCHED) -> list:
     """Functions that make a column of matches from a text column, one for each block of
     the benchmark. A match is a struct (item, score, first_word, end_word)."""
     kind = benchmark.schema[item_col].dataType.simpleString()
@@ -222,8 +208,7 @@ def passage_finders(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
         if isinstance(texts, pa.ChunkedArray):
             texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
             ids = pa.concat_arrays(ids.chunks) if ids.num_chunks else pa.array([], ids.type)
-        seeds = _rare_seeds(docs, text_col, Benchmark.of(texts))
-        finders.append(_finder(seeds, ids, kind, least))
+        finders.append(_finder(Benchmark.of(texts), ids, kind, least))
     return finders
 
 
@@ -247,7 +232,7 @@ def _finder(seeds: Benchmark, ids: pa.Array, kind: str, least: float):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that hold a benchmark item."""
     kept = docs
-    for passages in passage_finders(docs, benchmark, text_col):
+    for passages in passage_finders(benchmark):
         kept = kept.where(F.size(passages(F.col(text_col))) == 0)
     return kept
 
@@ -257,7 +242,7 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     passage's first word and end, as word numbers in the document."""
     docs = read_table(spark, source_dir, "documents")
     found = None
-    for passages in passage_finders(docs, read_table(spark, source_dir, "benchmark")):
+    for passages in passage_finders(read_table(spark, source_dir, "benchmark")):
         part = docs.select("doc_id", F.explode(passages(F.col("text"))).alias("m")).select(
             "doc_id", F.col("m.item").alias("item_id"), "m.score", "m.first_word", "m.end_word")
         found = part if found is None else found.unionByName(part)
