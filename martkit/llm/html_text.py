@@ -3,12 +3,15 @@
 A page is read as a stream of parser events. Each block element's text forms a line, with
 the number of tags inside it. Prose has many characters a tag, menus and link lists few.
 The ratios are smoothed along the page with a Gaussian, and a threshold between the two
-clusters of ratios marks the content regions. A region is the element around the marked
-lines: all its lines count, so that a short paragraph between long ones stays.
+clusters of ratios marks the content; where the clusters are not clearly apart, all is content.
+Lines that are prose by their own ratio count too, however long others are. The text is
+all that the smallest element around the marked lines holds, so that short paragraphs stay;
+only parts of it that are mere lists of links are left out.
 
 Elements that never hold the article (menus, headers and footers of the page, sidebars,
 notices, adverts, forms, scripts, styles, reader comments) are skipped by their tag, role or
-class. If the page names its article or main part, only lines in it are considered.
+class. If the page names its article or main part, only lines in it are considered, and every
+article with a marked line is kept whole.
 
 Odd input: a NULL or empty page has empty text, as has a page without any text. Unclosed and
 stray tags are tolerated. Text is never cut.
@@ -58,6 +61,10 @@ CLOSED_BY = {
 # Elements that hold a part of the page; lists and tables belong to the part around them.
 REGION_TAGS = frozenset(["body", "div", "section", "details"])
 SMOOTHING = 1.0
+# Clusters of log ratios are clearly apart when their means differ by a factor of four.
+APART = float(np.log(4))
+# Characters a tag from which a line without many links is prose.
+PROSE = 30
 
 _WHITE_SPACE = re.compile(r"\s+")
 _NAME_PARTS = re.compile(r"[a-z]+")
@@ -71,6 +78,7 @@ class Line:
 
     parts: list[str] = field(default_factory=list)
     tags: int = 1
+    linked: int = 0
     region: int = 0
     article: bool = False
 
@@ -81,6 +89,8 @@ class _Open:
     number: int
     skipped: bool
     article: bool
+    region: int
+    link: bool
 
 
 class LineReader(HTMLParser):
@@ -89,7 +99,9 @@ class LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.stack = [_Open("", 0, False, False)]
+        self.stack = [_Open("", 0, False, False, 0, False)]
+        # The part of the page around each part; a part has a higher number than those around it.
+        self.around = {0: 0}
         self.count = 0
         self.fresh = True
 
@@ -105,7 +117,11 @@ class LineReader(HTMLParser):
         self.count += 1
         article = top.article or tag in ARTICLE_TAGS
         skipped = top.skipped or _is_skipped(tag, attrs, top.article)
-        self.stack.append(_Open(tag, self.count, skipped, article and not skipped))
+        region = self.count if tag in REGION_TAGS else top.region
+        if region == self.count:
+            self.around[region] = top.region
+        self.stack.append(_Open(tag, self.count, skipped, article and not skipped, region,
+                                top.link or tag == "a"))
         if tag in BLOCK_TAGS:
             self.fresh = True
         elif self.lines and not self.fresh:
@@ -126,6 +142,8 @@ class LineReader(HTMLParser):
             self.lines.append(Line(region=block, article=top.article))
             self.fresh = False
         self.lines[-1].parts.append(data)
+        if top.link:
+            self.lines[-1].linked += len(data.strip())
 
     def _innermost_block(self) -> str:
         for x in reversed(self.stack):
@@ -139,9 +157,8 @@ class LineReader(HTMLParser):
         articles = [x.number for x in self.stack if x.tag in ARTICLE_TAGS]
         if articles:
             return articles[-1]
-        blocks = [x for x in self.stack if x.tag in BLOCK_TAGS]
-        around = [x.number for x in blocks[:-1] if x.tag in REGION_TAGS]
-        return around[-1] if around else 0
+        block = next((x for x in reversed(self.stack) if x.tag in BLOCK_TAGS), self.stack[0])
+        return self.around[block.region] if block.tag in REGION_TAGS else block.region
 
     def _close(self, tag: str) -> None:
         while self.stack[-1].tag != tag:
@@ -183,6 +200,28 @@ def split_threshold(values: np.ndarray, steps: int = 20) -> float:
     return float(cut)
 
 
+def _content(lines: list[Line], sizes: np.ndarray, ratio: np.ndarray,
+             around: dict[int, int]) -> set[int]:
+    """The regions of a page without a named article that hold its text."""
+    linked = np.array([x.linked for x in lines]) > sizes / 2
+    cut = split_threshold(ratio)
+    dense = ratio >= cut
+    if dense.all() or ratio[dense].mean() - ratio[~dense].mean() < APART:
+        dense[:] = True
+    dense |= sizes / np.array([x.tags for x in lines]) >= PROSE
+    if not linked.all():
+        dense &= ~linked
+    region = np.array([x.region for x in lines])
+    first, last = int(region[dense].min(initial=region.max())), int(region[dense].max(initial=0))
+    while first != last:
+        first, last = min(first, last), around[max(first, last)]
+    inside = {first}
+    for part in sorted(around):
+        if around[part] in inside:
+            inside.add(part)
+    return inside & set(region[dense | ~linked].tolist())
+
+
 def main_text(html: str | None) -> str:
     """The article's text: one line for each block, white space inside it as one blank."""
     reader = LineReader()
@@ -196,8 +235,12 @@ def main_text(html: str | None) -> str:
     if not kept:
         return ""
     ratio = np.log1p(smooth(np.array([len(t) / x.tags for x, t in kept], float)))
-    dense = ratio >= split_threshold(ratio)
-    regions = {x.region for (x, _), d in zip(kept, dense) if d}
+    if kept[0][0].article:
+        dense = ratio >= split_threshold(ratio)
+        regions = {x.region for (x, _), d in zip(kept, dense) if d}
+    else:
+        regions = _content([x for x, _ in kept], np.array([len(t) for _, t in kept]), ratio,
+                           reader.around)
     return "\n".join(t for x, t in kept if x.region in regions)
 
 
