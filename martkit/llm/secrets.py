@@ -54,8 +54,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}", anchor="AKIA"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# A private key runs to its END line. If there is none before the next block, it runs over its
+# headers and lines of base64, which may be quoted, joined by blanks or parted by a written \n.
+_KEY_LINES = (r"(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+"
+              r"(?:(?:\s|\\[nr]|[\"'+,>#*])*+[A-Za-z0-9+/]{20,}+={0,2}+)*+"
+              r"(?:[\x20\t\"'+,>#*]*+(?:\\r|\r)?+(?:\\n|\n)[\x20\t\"'+,>#*]*+"
+              r"[A-Za-z0-9+/]++={0,2}+(?=[\x20\t\"',;]*+(?:\\[nr]|[\r\n]|$)))?+")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", anchor="PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+                        r"(?>[\s\S]*?-----(?=BEGIN\x20|END\x20))END [A-Z ]*PRIVATE KEY-----|"
+                        + _KEY_LINES + ")", anchor="PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}",
          anchor="eyJ"),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}", anchor="_"),
