@@ -14,7 +14,8 @@ cluster centres are fitted on a bounded sample of about ``TOPIC_ROWS`` different
 weights and chances cover every document.
 
 Targets list the values of a margin, so the number of cells is bounded by them; values
-without a target share one target, `other`.
+without a target share one target, `other`. By default it is the sum of what each of them would
+get alone, so a long tail of small sources keeps its place in the mix.
 
 Odd input: a NULL source or language counts as `other`. An empty text has no tokens and the
 chance of its cell. Rows that repeat an id share its fate. An empty table gives an empty
@@ -152,12 +153,21 @@ def keep_chances(totals: np.ndarray, weights: np.ndarray, share: float) -> tuple
 
 
 def present_targets(sums: DataFrame, columns: list[str], power: float = FLATTENING) -> Targets:
-    """Targets that flatten the present shares of each margin. ``sums`` holds tokens."""
+    """Targets that flatten the present shares of each margin. ``sums`` holds tokens.
+
+    Values that are not listed are summed into the target of `other`.
+    """
     targets = {}
     for c in columns:
         value = F.coalesce(c, F.lit(OTHER)).alias(c)
-        rows = (sums.groupBy(value).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), c).limit(LISTED_VALUES).collect())
-        shares = {r[0]: float(r["n"]) ** power for r in rows if r["n"]}
+        parts = (sums.groupBy(value).agg(F.sum("tokens").alias("n")).where("n > 0")
+                 .select(c, F.pow("n", F.lit(power)).alias("part")))
+        listed = (parts.where(F.col(c) != OTHER).orderBy(F.desc("part"), c)
+                  .limit(LISTED_VALUES).collect())
+        shares = {r[0]: r["part"] for r in listed}
+        rest = parts.where(~F.col(c).isin(list(shares))).agg(F.sum("part")).first()[0]
+        if rest:
+            shares[OTHER] = rest
         targets[c] = {k: v / sum(shares.values()) for k, v in shares.items()}
     return targets
 
@@ -172,7 +182,7 @@ def mix(docs: DataFrame, targets: Targets | None = None, share: float = KEPT_SHA
     """``docs`` with a struct column ``mix``: (topic, tokens, chance, weight, kept).
 
     ``targets`` has the wanted share of tokens by value for `source`, `lang` and `topic`;
-    by default the present shares, flattened.
+    by default the present shares, flattened. If `other` has none, it keeps its present share.
     """
     found = topic_and_size(fit_topics(docs, text_col, lang_col), text_col, lang_col)
     rows = docs.select("*", found.alias("_found"))
@@ -188,9 +198,13 @@ def mix(docs: DataFrame, targets: Targets | None = None, share: float = KEPT_SHA
     coded = []
     for m in margins:
         values = sorted({*targets[m], *cells[m]})
-        least = min(targets[m].values(), default=1.0)
-        coded.append((np.searchsorted(values, cells[m]) if len(cells) else np.zeros(0, int),
-                      np.array([targets[m].get(v, least) for v in values])))
+        code = np.searchsorted(values, cells[m]) if len(cells) else np.zeros(0, int)
+        goal = np.array([targets[m].get(v, 0.0) for v in values])
+        if OTHER in values and OTHER not in targets[m]:
+            other = np.array(values)[code] == OTHER
+            unlisted, listed = totals[other].sum(), totals[~other].sum()
+            goal[values.index(OTHER)] = goal.sum() * unlisted / listed if listed else 1.0
+        coded.append((code, goal))
     weights = rake(totals, coded) if totals.sum() else np.ones(len(totals))
     chance, scale = keep_chances(totals, weights, share) if totals.sum() else (weights, 1.0)
     cells["chance"] = chance
