@@ -68,7 +68,7 @@ MORE_RULES = (
          anchor="eyJ"),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}", anchor="_"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", anchor="xox"),
-    Rule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/:@]{1,100}@",
+    Rule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]++:[^\s/:@]++@",
          anchor="://"),
 )
 RULES = BASE_RULES + MORE_RULES
