@@ -4,12 +4,12 @@ Counting covers every training text: tasks count the words and pairs of neighbou
 of their texts, and the counts are summed by hash segment. Counts are then quantised to
 powers of two. A segment of the filter stores an n-gram of level q as q keys, (n-gram, 1) to
 (n-gram, q), so a count is read by probing for keys until one is missing. The segments are
-small and built in parallel; together they are broadcast to the workers. A pair's
+small and built in parallel, and broadcast to the workers. A pair's
 probability mixes its relative frequency with that of its second word.
 
-What is gathered grows with the corpus. The filter takes about two bytes for each distinct
-n-gram it holds. Pairs seen once are left out; if the filter would pass ``FILTER_BYTES``,
-the least count of a pair is doubled until it fits.
+Every n-gram is stored, in about two bytes, so the filter grows with the corpus. The segments
+of pairs are broadcast in blocks of about ``BLOCK_BYTES``, and the texts are scored in one pass
+for each block: a pass adds the chances of the pairs in its block.
 
 Beside the model, texts get an exact add-one score from the words' true counts. Frequent
 words' counts are sent to the workers, at most ``FREQUENT_WORDS`` of them; all other words
@@ -22,6 +22,7 @@ training texts all words are unknown.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +35,7 @@ from martkit.session import cut_lineage, read_table
 
 END = np.uint64(0x2545F4914F6CDD1D)
 FREQUENT_WORDS = 1_000_000
-FILTER_BYTES = 512 << 20
+BLOCK_BYTES = 256 << 20
 # Text bytes for each segment of the filter; a segment is built by one call.
 SEGMENT_TEXT_BYTES = 4 << 20
 BITS_PER_KEY = 10
@@ -130,7 +131,8 @@ def build_segment(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 @dataclass
 class CountFilter:
-    """The whole filter: segments one after the other, with their first bytes and sizes."""
+    """Segments one after the other, with their first bytes and sizes; those that are not
+    there have size 0."""
 
     data: np.ndarray
     first: np.ndarray
@@ -141,6 +143,7 @@ class CountFilter:
         out = np.zeros(len(keys), np.int64)
         open_, level = np.arange(len(keys)), 0
         segment = (keys % np.uint64(max(1, len(self.bits)))).astype(np.int64)
+        open_ = open_[self.bits[segment] > 0] if len(self.bits) else open_
         while len(open_) and len(self.bits):
             level += 1
             for probe in range(PROBES):
@@ -159,9 +162,13 @@ def _typical(levels: np.ndarray) -> np.ndarray:
 
 @dataclass
 class NgramModel:
-    """The filter, exact counts of the frequent words, and the table of all words' counts."""
+    """The words' filter, the stored segments of the pairs' filter and the blocks they are
+    sent in, exact counts of the frequent words, and the table of all words' counts."""
 
     filter: CountFilter
+    segments: DataFrame
+    blocks: list[tuple[int, int]]
+    n_segments: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
     tokens: int
@@ -179,19 +186,23 @@ def train_ngrams(docs: DataFrame, text_col: str = "text") -> NgramModel:
         keys, counts = _summed([np.asarray(_flat(column("keys"))).view(np.uint64)],
                                [np.asarray(_flat(column("counts"))).astype(np.int64)])
         histogram = np.bincount(_level(counts), minlength=64)
-        if key[1].as_py() == 2:  # the filter leaves out pairs seen once
-            keys, counts = keys[counts > 1], counts[counts > 1]
+        levels = _level(counts)
+        bits = build_segment(keys, levels)
+        if key[1].as_py() == 2:  # only the words' own counts are read later
+            keys, counts = keys[:0], counts[:0]
         return pa.Table.from_pydict({
             "segment": pa.array([key[0].as_py()], pa.int32()),
             "kind": pa.array([key[1].as_py()], pa.int32()),
             "keys": pa.array([keys.view(np.int64)], pa.list_(pa.int64())),
             "counts": pa.array([counts], pa.list_(pa.int64())),
-            "by_level": pa.array([histogram], pa.list_(pa.int64()))})
+            "by_level": pa.array([histogram], pa.list_(pa.int64())),
+            "size": pa.array([max(64, int(levels.sum()) * BITS_PER_KEY)], pa.int64()),
+            "bits": pa.array([bits.tobytes()], pa.binary())})
 
     counted = cut_lineage(
         count_ngrams(docs, text_col, segments).groupBy("segment", "kind").applyInArrow(
             total, "segment int, kind int, keys array<bigint>, counts array<bigint>, "
-                   "by_level array<bigint>"))
+                   "by_level array<bigint>, size bigint, bits binary"))
     by_level = {1: np.zeros(64, np.int64), 2: np.zeros(64, np.int64)}
     for r in (counted.select("kind", F.posexplode("by_level").alias("level", "n"))
               .groupBy("kind", "level").agg(F.sum("n")).collect()):
@@ -206,7 +217,9 @@ def train_ngrams(docs: DataFrame, text_col: str = "text") -> NgramModel:
     frequent = words.where(F.col("n") >= least_word).toArrow().to_pandas().sort_values("word")
     keys = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return NgramModel(_build_filter(counted, by_level), keys[order],
+    pairs = counted.where("kind = 2").select("segment", "size", "bits")
+    return NgramModel(_fetch(counted.where("kind = 1"), segments), pairs,
+                      _blocks(pairs, segments), segments, keys[order],
                       frequent["n"].to_numpy(np.int64)[order], int(tokens),
                       int(by_level[1].sum()), words)
 
@@ -217,51 +230,39 @@ def _flat(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.flatten()
 
 
-def _build_filter(counted: DataFrame, by_level: dict[int, np.ndarray]) -> CountFilter:
-    steps = np.arange(64)
-    least = 2
-    keys = lambda: (by_level[1] * steps).sum() + (by_level[2] * steps)[least:].sum()
-    while keys() * BITS_PER_KEY > FILTER_BYTES * 8 and least < 63:
-        least += 1
-
-    def build(key: tuple, table: pa.Table) -> pa.Table:
-        held, levels = [], []
-        for kind, k, n in zip(*(table.column(c).to_pylist() if c == "kind" else
-                                [np.asarray(x.values) for x in table.column(c)]
-                                for c in ("kind", "keys", "counts"))):
-            level = _level(n)
-            kept = (level >= least) | (kind == 1)
-            held.append(k[kept].view(np.uint64))
-            levels.append(level[kept])
-        bits = build_segment(np.concatenate(held), np.concatenate(levels))
-        size = max(64, int(np.concatenate(levels).sum()) * BITS_PER_KEY)
-        return pa.Table.from_pydict({"segment": pa.array([key[0].as_py()], pa.int32()),
-                                     "size": pa.array([size], pa.int64()),
-                                     "bits": pa.array([bits.tobytes()], pa.binary())})
-
-    parts = counted.groupBy("segment").applyInArrow(
-        build, "segment int, size bigint, bits binary").toArrow().sort_by("segment")
-    sizes = np.zeros(1 + max(parts["segment"].to_pylist(), default=-1), np.int64)
+def _blocks(pairs: DataFrame, segments: int) -> list[tuple[int, int]]:
+    """Runs (first, last exclusive) of segments that take about ``BLOCK_BYTES`` each."""
+    sizes = np.zeros(segments, np.int64)
+    for r in pairs.select("segment", "size").collect():
+        sizes[r[0]] = r[1] // 8
+    block = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), segments]
+    return list(zip(edges[:-1], edges[1:]))
+
+
+def _fetch(stored: DataFrame, segments: int) -> CountFilter:
+    """A filter of the stored segments, out of ``segments`` in all."""
+    parts = stored.select("segment", "size", "bits").toArrow().sort_by("segment")
+    sizes = np.zeros(segments, np.int64)
     sizes[parts["segment"].to_numpy()] = parts["size"].to_numpy()
     data = np.frombuffer(b"".join(x.as_py() for x in parts["bits"]), np.uint8)
     bytes_ = (sizes + 7) // 8
     return CountFilter(data, np.cumsum(bytes_) - bytes_, sizes)
 
 
-def score_texts(docs: DataFrame, model: NgramModel, id_cols: list[str],
-                text_col: str = "text") -> DataFrame:
-    """``id_cols`` of every row with n_tokens, n_known, base_score (exact add-one score) and
-    score (the model's), both as log10 probabilities of the whole text."""
-    spark = docs.sparkSession
-    n, v = model.tokens, model.distinct
-    shared = spark.sparkContext.broadcast(
-        (model.filter, model.frequent, model.frequent_counts))
-    whole = n + v + 1.0
+def _scorer(spark: SparkSession, model: NgramModel, block: tuple[int, int], first: bool):
+    """A function that scores a text column by the pairs of one block, and what it sends to the
+    workers. The first block's also counts the words and scores each text's first one."""
+    held = model.segments.where(F.col("segment").between(block[0], block[1] - 1))
+    shared = spark.sparkContext.broadcast((model.filter, _fetch(held, model.n_segments),
+                                           model.frequent, model.frequent_counts))
+    whole = model.tokens + model.distinct + 1.0
+    segments = np.uint64(model.n_segments)
 
     @F.arrow_udf("struct<tokens: bigint, known: bigint, base: double, score: double, "
                  "others: array<bigint>>")
     def score(texts: pa.Array) -> pa.Array:
-        counts, frequent, frequent_counts = shared.value
+        counts, pairs, frequent, frequent_counts = shared.value
         size = len(texts)
         tokens, known = np.zeros(size, np.int64), np.zeros(size, np.int64)
         base, total, others, ends = np.zeros(size), np.zeros(size), [], np.zeros(size + 1, np.int32)
@@ -279,7 +280,10 @@ def score_texts(docs: DataFrame, model: NgramModel, id_cols: list[str],
             single = (near + 1) / whole
             chance = single.copy()
             pair, back = np.unique(pair, return_inverse=True)
-            together = _typical(counts.levels(pair))[back]
+            together = _typical(pairs.levels(pair))[back]
+            segment = (pair % segments).astype(np.int64)
+            own = np.full(len(token), first)
+            own[second] = ((segment >= block[0]) & (segment < block[1]))[back]
             before = np.maximum(near[second - 1], together)
             chance[second] = np.where(
                 near[second - 1] > 0,
@@ -289,7 +293,8 @@ def score_texts(docs: DataFrame, model: NgramModel, id_cols: list[str],
             sums = lambda x: np.bincount(doc - words.first, x, minlength=low)
             tokens[part], known[part] = sums(None), sums(exact.astype(float))
             base[part] = sums(np.where(exact, np.log10((n_of + 1) / whole), 0))
-            total[part] = sums(np.log10(chance))
+            total[part] = sums(np.where(own, np.log10(chance), 0))
+            exact |= not first
             others.append(token[~exact])
             ends[words.first + 1:words.last + 1] = np.cumsum(sums((~exact).astype(float))) \
                 + ends[words.first]
@@ -299,8 +304,32 @@ def score_texts(docs: DataFrame, model: NgramModel, id_cols: list[str],
              pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
             ["tokens", "known", "base", "score", "others"])
 
-    rows = cut_lineage(docs.select(*id_cols, score(F.col(text_col)).alias("s")))
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    return score, shared
+
+
+def score_texts(docs: DataFrame, model: NgramModel, id_cols: list[str],
+                text_col: str = "text") -> DataFrame:
+    """``id_cols`` of every row with n_tokens, n_known, base_score (exact add-one score) and
+    score (the model's), both as log10 probabilities of the whole text."""
+    whole = model.tokens + model.distinct + 1.0
+    rows = docs.select(*id_cols, F.col(text_col).alias("_text"),
+                       F.monotonically_increasing_id().alias("row"))
+    passes = []
+    for i, block in enumerate(model.blocks):
+        score, shared = _scorer(docs.sparkSession, model, block, i == 0)
+        if i == 0:
+            # Later passes read the texts from here, with the same row numbers.
+            text = ["_text"] if len(model.blocks) > 1 else []
+            rows = cut_lineage(rows.select(*id_cols, "row", *text, score("_text").alias("s")))
+        else:
+            passes.append(cut_lineage(rows.select("row", score("_text")["score"].alias("more"))))
+        shared.unpersist()
+    rows = rows.drop("_text")
+    if passes:
+        more = functools.reduce(DataFrame.unionByName, passes)
+        rows = rows.join(more.groupBy("row").agg(F.sum("more").alias("more")), "row")
+    else:
+        rows = rows.withColumn("more", F.lit(0.0))
     rest = (rows.select("row", F.explode("s.others").alias("word"))
             .groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
             .join(model.words, "word", "left")
@@ -312,7 +341,7 @@ def score_texts(docs: DataFrame, model: NgramModel, id_cols: list[str],
         *id_cols, F.col("s.tokens").alias("n_tokens"),
         (F.col("s.known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         (F.col("s.base") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        F.col("s.score").alias("score"))
+        (F.col("s.score") + F.col("more")).alias("score"))
 
 
 def _held_out(id_col: str) -> Column:
