@@ -9,9 +9,10 @@ truncates quantities. The split holds out exactly round(0.2 n) rows chosen by th
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.missing import MISSING_TOKENS, any_missing
@@ -19,6 +20,8 @@ from martkit.functions.scalars import (parse_date, standardize_values, to_whole_
                                        truncate_text)
 from martkit.operators.ordering import (exact_sample_flag, find_sample_cut, sample_flag,
                                         with_sample_hash)
+from martkit.session import path_exists
+from martkit.sources.csv_io import write_csv
 
 log = logging.getLogger(__name__)
 
@@ -100,31 +103,34 @@ class SplitResult:
 
 def write_split(spark: SparkSession, raw: DataFrame, aliases: DataFrame, out_dir: str,
                 fraction: float = HOLDOUT_FRACTION, seed: int = SPLIT_SEED,
-                write_csv: bool = True, key: str = "Row_ID") -> SplitResult:
-    """Run the cleaning and split job and store its outputs under ``out_dir``.
+                key: str = "Row_ID") -> SplitResult:
+    """Run the cleaning and split job and store its rows in a new folder of ``out_dir``.
 
-    The raw extract is read and cleaned once: ``parts`` holds the typed rows as Parquet
-    with their sample hash. The holdout is the first round(0.2 n) rows in hash order;
-    finding the cut reads only the stored hashes. ``main`` and ``holdout`` hold the two
-    parts as delimited text with a header. Earlier output in these folders is replaced.
+    The raw extract is read once: its rows are counted on the way, and ``parts`` holds the typed
+    complete rows as Parquet with their sample hash. The holdout is the first round(0.2 n) rows in
+    hash order; finding the cut reads only the stored hashes. Earlier results stay as they are.
     """
-    from martkit.sources.csv_io import write_csv as write_delimited
-
-    parts_path = f"{out_dir}/parts"
-    hashed = with_sample_hash(clean_rows(raw, aliases), key, seed)
-    hashed.write.mode("overwrite").parquet(parts_path)
+    run_dir = f"{out_dir}/run-{uuid.uuid4().hex}"
+    parts_path = f"{run_dir}/parts"
+    seen = Observation()
+    counted = raw.observe(seen, F.count(F.lit(1)).alias("n"))
+    with_sample_hash(clean_rows(counted, aliases), key, seed).write.parquet(parts_path)
     n_clean, n_holdout, cut = find_sample_cut(spark.read.parquet(parts_path), key, fraction)
-    res = SplitResult(parts_path, f"{out_dir}/main", f"{out_dir}/holdout", raw.count(),
+    res = SplitResult(parts_path, f"{run_dir}/main", f"{run_dir}/holdout", seen.get["n"],
                       n_clean, n_clean - n_holdout, n_holdout, len(raw.columns), cut)
     log.info("rows: %d raw, %d clean, %d main, %d holdout", res.raw_rows, res.clean_rows,
              res.main_rows, res.holdout_rows)
-    if write_csv:
-        parts = read_parts(spark, res, raw.columns)
-        write_delimited(parts.where(~F.col("in_holdout")).drop("in_holdout"), res.main_csv)
-        write_delimited(parts.where(F.col("in_holdout")).drop("in_holdout"), res.holdout_csv)
     return res
 
 
+def write_text_parts(spark: SparkSession, res: SplitResult, columns: list[str]) -> None:
+    """Write the main part and the holdout as delimited text with a header, if not yet there."""
+    parts = read_parts(spark, res, columns)
+    for path, rows in ((res.main_csv, ~F.col("in_holdout")), (res.holdout_csv, F.col("in_holdout"))):
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            write_csv(parts.where(rows).drop("in_holdout"), path)
+
+
 def read_parts(spark: SparkSession, res: SplitResult, columns: list[str],
                key: str = "Row_ID") -> DataFrame:
     """The stored cleaned rows, columns in ``columns`` order plus ``in_holdout``."""

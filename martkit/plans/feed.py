@@ -6,6 +6,8 @@ counts such a change once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def merge_feed(spark: SparkSession, base: DataFrame, changes: DataFrame, target_
 def feed_merge_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current state of every order line after the whole feed is applied."""
     base = sales.raw_lines(spark, source_dir)
-    out_dir = dataset_dir(spark, source_dir, "merged_extract")
+    out_dir = f"{dataset_dir(spark, source_dir, 'merged_extract')}/run-{uuid.uuid4().hex}"
     merged = merge_feed(spark, base, feed(spark, source_dir), f"{out_dir}/table",
                         line_columns(spark, source_dir))
     # Record which changes were applied.

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from martkit.operators.reconcile import differing_by_content
 from martkit.plans.clean import (CLEANED_ROWS_SQL, SplitResult, clean_by_rules, read_main,
-                                 read_parts, write_split)
+                                 read_parts, write_split, write_text_parts)
 from martkit.plans.load import (load_model, rebuild_from_store, reconcile_with_store,
                                 verify_load as verify_stored)
 from martkit.plans.model import ModelSpec, model_from_frame
@@ -82,7 +82,7 @@ def model_spec(spark: SparkSession, source_dir: str) -> ModelSpec:
 
 
 def prepare_split(spark: SparkSession, source_dir: str) -> SplitResult:
-    """Clean and split the extract, writing main, holdout and typed parts (reused)."""
+    """Clean and split the extract and store its typed rows (reused)."""
     key = _fingerprint(spark, source_dir, (RAW, ALIASES))
     if key[0] is not None and key in _split_cache:
         return _split_cache[key]
@@ -140,8 +140,13 @@ def prepare_append(spark: SparkSession, source_dir: str, job: str) -> str:
 # ---- cleaning and split -------------------------------------------------------------
 
 def clean_and_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned rows of the extract with the exact, repeatable 20% holdout flag."""
-    return cleaned(spark, source_dir)
+    """Cleaned rows of the extract with the exact, repeatable 20% holdout flag.
+
+    The main part and the holdout are written as delimited text, too.
+    """
+    rows = cleaned(spark, source_dir)
+    write_text_parts(spark, prepare_split(spark, source_dir), rows.drop("in_holdout").columns)
+    return rows
 
 
 def clean_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,6 +232,7 @@ def verify_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean and split, load the main part, verify the load: one full refresh run."""
     clear_cache()
+    clean_and_split(spark, source_dir)
     return verify_load(spark, source_dir)
 
 

@@ -1,23 +1,27 @@
 """Delimited text: writing exports, reading them back typed, and file-order numbering.
 
 Quotes inside quoted fields are doubled (``escape='"'``) in both directions, and outer
-spaces are kept on write, so text survives a round trip unchanged. Fields that span lines
-need ``multi_line=True``, which reads each file in one task; without it Spark splits
-large files across tasks.
+spaces are kept on write, so text survives a round trip unchanged. A quoted field may hold line
+breaks, so each file is read by one task from its start: exports in many files are read in
+parallel. ``multi_line=False`` lets Spark split files whose fields never hold a line break.
 """
 
 from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
+                               StructType)
 
 from martkit.functions.missing import MISSING_TOKENS
+from martkit.operators.joins import join_dimension
 
 _READ_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
-                 "mode": "FAILFAST", "inferSchema": "false"}
+                 "mode": "FAILFAST", "inferSchema": "false",
+                 # Check every line's number of fields, whichever columns are used.
+                 "columnPruning": "false"}
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
@@ -41,28 +45,51 @@ def _read_text_columns(spark: SparkSession, path: str, sep: str, multi_line: boo
     return spark.read.options(**opts).csv(path)
 
 
-# Column types that text may stand for, tried in this order.
-_VALUE_PATTERNS = {"long": r"^[+-]?\d{1,18}$",
-                   "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
-                   "boolean": r"^(true|false|True|False|TRUE|FALSE)$"}
+_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(),
+          "string": StringType()}
+_BOOLEANS = ("true", "True", "TRUE", "false", "False", "FALSE")
+_WHOLE = r"^\s*[+-]?\d+\s*$"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*([eE][+-]?\d+)?|\.\d+([eE][+-]?\d+)?|(?i:inf(inity)?))\s*$"
 
 
-def infer_schema(text: DataFrame) -> StructType:
-    """The narrowest of long, double, boolean and string that fits all values of each text
-    column, from one pass over all rows. A column without values stays text, as do dates."""
-    fits = [F.count_if(F.col(f"`{c}`").rlike(p)) for c in text.columns
-            for p in _VALUE_PATTERNS.values()]
-    found = text.agg(*[F.count(f"`{c}`") for c in text.columns], *fits).first()
-    schema, step = StructType(), len(_VALUE_PATTERNS)
+def infer_types(text: DataFrame, tokens=MISSING_TOKENS, booleans: bool = False) -> DataFrame:
+    """(position, column_name, data_type, n_missing) for each text column, from all its values.
+
+    A column of whole numbers is `bigint`, or `string` if one of them needs more than 64 bits, so
+    that long ids stay whole. Other numbers make it `double`, and anything else `string`; with
+    ``booleans``, true and false make it `boolean`. Missing values say nothing; a column without
+    others is `double`. The counts add up over tasks, so the
+    order and division of the lines don't matter.
+    """
+    aggs = []
     for i, c in enumerate(text.columns):
-        counts = found[len(text.columns) + i * step:len(text.columns) + (i + 1) * step]
-        kinds = [k for k, n in zip(_VALUE_PATTERNS, counts) if n == found[i] > 0]
-        schema.add(c, kinds[0] if kinds else "string")
-    return schema
+        value = F.col(f"`{c}`")
+        given = value.isNotNull() & ~value.isin(*tokens)
+        whole = given & value.rlike(_WHOLE)
+        aggs += [F.count_if(given).alias(f"given{i}"), F.count_if(whole).alias(f"whole{i}"),
+                 F.count_if(given & value.rlike(_NUMBER)).alias(f"number{i}"),
+                 F.count_if(whole & F.trim(value).try_cast("bigint").isNull()).alias(f"long{i}"),
+                 F.count_if(value.isin(*_BOOLEANS) & F.lit(booleans)).alias(f"boolean{i}")]
+    counts = text.agg(F.count(F.lit(1)).alias("n"), *aggs)
+    columns = F.array(*[F.struct(
+        F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+        F.when((F.col(f"given{i}") == 0) | (F.col(f"number{i}") == F.col(f"given{i}"))
+               & (F.col(f"whole{i}") < F.col(f"given{i}")), "double")
+        .when((F.col(f"whole{i}") == F.col(f"given{i}")) & (F.col(f"long{i}") == 0), "bigint")
+        .when(F.col(f"boolean{i}") == F.col(f"given{i}"), "boolean")
+        .otherwise("string").alias("data_type"),
+        (F.col("n") - F.col(f"given{i}")).alias("n_missing")) for i, c in enumerate(text.columns)])
+    return counts.select(F.explode(columns).alias("c")).select("c.*")
+
+
+def infer_schema(text: DataFrame, tokens=MISSING_TOKENS) -> StructType:
+    """The types of ``infer_types`` as a schema."""
+    found = sorted(infer_types(text, tokens, booleans=True).collect())
+    return StructType([StructField(r["column_name"], _TYPES[r["data_type"]]) for r in found])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             sep: str = ",", tokens=MISSING_TOKENS, multi_line: bool = False) -> DataFrame:
+             sep: str = ",", tokens=MISSING_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read delimited text with a header; missing-value tokens become NULL.
 
     With a ``schema`` the columns are matched to the header by name, in any file order,
@@ -74,13 +101,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     nulled = {c: F.when(F.col(f"`{c}`").isin(*tokens), F.lit(None)).otherwise(F.col(f"`{c}`"))
               for c in text.columns}
     if schema is None:
-        schema = infer_schema(text.select(*[nulled[c].alias(c) for c in text.columns]))
+        schema = infer_schema(text, tokens)
     missing = [f.name for f in schema.fields if f.name not in nulled]
     if missing:
         raise ValueError(f"columns absent from the file header: {missing}")
     return text.select(*[
         (nulled[f.name] if isinstance(f.dataType, StringType)
-         else nulled[f.name].cast(f.dataType)).alias(f.name)
+         else F.trim(nulled[f.name]).cast(f.dataType)).alias(f.name)
         for f in schema.fields])
 
 
@@ -91,11 +118,11 @@ def read_csv_first_n(spark: SparkSession, path: str, n: int, schema: StructType,
     Files are read in the order of their names, each from its start and only until ``n``
     lines are found. The lines pass through the client, so ``n`` should be a few thousand.
     """
-    text = _read_text_columns(spark, path, sep, multi_line=False)
+    text = _read_text_columns(spark, path, sep, multi_line=True)
     lines: list[tuple] = []
     for file in sorted(text.inputFiles()):
         if len(lines) < n:
-            part = _read_text_columns(spark, unquote(file), sep, multi_line=False)
+            part = _read_text_columns(spark, unquote(file), sep, multi_line=True)
             lines += [tuple(r[c] for c in text.columns) for r in part.take(n - len(lines))]
     first = spark.createDataFrame(lines, text.schema)
     out = []
@@ -105,25 +132,28 @@ def read_csv_first_n(spark: SparkSession, path: str, n: int, schema: StructType,
     return first.select(*out)
 
 
-def scan_with_position(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Rows of delimited text files as strings plus their position in the files.
+def with_file_order(spark: SparkSession, path: str, sep: str = ",",
+                    multi_line: bool = True) -> DataFrame:
+    """Rows of delimited text files as strings, plus ``row_key`` 1..n in file order.
 
-    Position is (``_file`` name, ``_block`` start offset of the split a task reads,
-    ``_pos`` increasing within the split), taken at the scan before any shuffle. Splits of
-    one file order by their start offset, so the order does not depend on the splitting.
+    Files are taken in the order of their names. The lines are already in order within the piece
+    of a file that a task reads, so they are not sorted: the pieces are counted, and each line's
+    place in its piece is added to the number of lines before the piece.
     """
-    text = _read_text_columns(spark, path, sep, multi_line=False)
-    return text.select(
-        *[F.col(f"`{c}`") for c in text.columns],
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"))
-
-
-def with_file_order(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Rows of delimited text files as strings, plus ``row_key`` 1..n in file order."""
-    from martkit.operators.ordering import dense_ids
-
-    numbered = dense_ids(scan_with_position(spark, path, sep), ["_file", "_block", "_pos"],
-                         id_col="row_key")
-    return numbered.drop("_file", "_block", "_pos")
+    text = _read_text_columns(spark, path, sep, multi_line)
+    piece = ["_file", "_start"]
+    lines = text.select(*[F.col(f"`{c}`") for c in text.columns],
+                        F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_start"),
+                        F.monotonically_increasing_id().alias("_place"))
+    counts = lines.groupBy(*piece).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.min("_place").alias("_first"))
+    before = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(*[F.col(c).alias(f"_{c}") for c in piece], "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # One row for each piece, a small part of the number of lines.
+    placed = join_dimension(lines, counts, [(c, f"_{c}") for c in piece],
+                            {"_first": "_first", "_before": "_before"}, "inner")
+    return placed.select(*[F.col(f"`{c}`") for c in text.columns],
+                         (F.col("_before") + F.col("_place") - F.col("_first") + 1)
+                         .alias("row_key"))

@@ -101,6 +101,7 @@ def test_csv_tokens_become_null_and_columns_match_by_name(spark):
 
 
 def test_csv_line_with_extra_field_fails(spark):
+    """Also if only some columns are read."""
     folder = tempfile.mkdtemp(prefix="martkit-csv-")
     with open(os.path.join(folder, "part.csv"), "w") as fh:
         fh.write("id,a\n1,x\n2,y,z\n")

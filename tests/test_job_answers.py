@@ -116,8 +116,13 @@ def test_refresh_from_delimited_text(spark, source):
 def test_types_are_inferred_from_all_values(spark, scratch_dir):
     path = os.path.join(scratch_dir, "typed.csv")
     with open(path, "w") as out:
-        out.write("i,x,b,t,none\n1,2,true,2020-01-02,NA\n-7,1e3,False,5,\nNA,.5,,x,NULL\n")
+        out.write("i,x,b,t,none,id,big\n1,2,true,2020-01-02,NA,1234567890123456789,1\n"
+                  "-7,1e3,False,5,,+007,99999999999999999999\n"
+                  "NA,.5,,\"x\ny\",NULL, 12 ,-2\n")
     df = read_csv(spark, path)
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
-        "bigint", "double", "boolean", "string", "string"]
-    assert _rows(df.where(F.col("i") == -7), "*") == [(-7, 1000.0, False, "5", None)]
+        "bigint", "double", "boolean", "string", "double", "bigint", "string"]
+    assert sorted(map(tuple, df.collect()), key=str) == [
+        (-7, 1000.0, False, "5", None, 7, "99999999999999999999"),
+        (1, 2.0, True, "2020-01-02", None, 1234567890123456789, "1"),
+        (None, 0.5, None, "x\ny", None, 12, "-2")]
