@@ -21,6 +21,7 @@ from martkit.plans.model import ModelSpec
 from martkit.plans.normalize import build_model
 from martkit.sources.catalog import (catalog_reflect, read_stored, schema_recreate,
                                      stored_row_counts, table_path)
+from martkit.sources.snapshots import publish
 
 log = logging.getLogger(__name__)
 
@@ -38,22 +39,37 @@ class VerificationFailed(RuntimeError):
     """A stored load does not match the model's names or the source's shape."""
 
 
-def load_model(spark: SparkSession, main: DataFrame, model: ModelSpec, namespace: str,
-               root: str) -> dict[str, int]:
-    """Normalise ``main`` and store it as a full refresh; returns rows per stored table.
+def write_load(spark: SparkSession, main: DataFrame, model: ModelSpec, root: str) -> str:
+    """Normalise ``main`` and write its tables to a new folder of ``root``; returns the folder.
 
-    Each load has its own folder in ``root``; older ones stay until their owner deletes them.
+    All declared constraints are checked on the written rows. Nothing that readers see changes.
     """
     version = f"{root.rstrip('/')}/load-{uuid.uuid4().hex}"
     built = build_model(main, model)
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(lambda t: built[t].write.parquet(table_path(version, t)), built))
     tables = {t: spark.read.parquet(table_path(version, t)) for t in built}
-    findings = validate_tables(tables, model)
-    bad = [f for f in findings if f[3] > 0]
+    bad = [f for f in validate_tables(tables, model) if f[3] > 0]
     if bad:
         raise ConstraintViolation(bad)
+    return version
+
+
+def table_folders(model: ModelSpec, version: str) -> dict[str, dict[int, str]]:
+    """Where the tables of a written load are, in the form that snapshots list."""
+    return {t: {0: table_path(version, t)} for t in model.tables}
+
+
+def load_model(spark: SparkSession, main: DataFrame, model: ModelSpec, namespace: str,
+               root: str, note: str = "") -> dict[str, int]:
+    """Normalise ``main`` and store it as a full refresh; returns rows per stored table.
+
+    Each load has its own folder in ``root``; older ones stay until their owner deletes them. It
+    is published as a snapshot of ``root``, with ``note``, and the catalog's tables point to it.
+    """
+    version = write_load(spark, main, model, root)
     schema_recreate(spark, model, namespace, version, empty=False)
+    publish(spark, root, table_folders(model, version), note)
     counts = {r["table_name"]: int(r["n_rows"]) for r in
               stored_row_counts(spark, namespace, model.load_order()).collect()}
     for t in model.load_order():

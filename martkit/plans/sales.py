@@ -9,8 +9,6 @@ application those steps run once per unchanged source folder and are reused.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,7 +22,9 @@ from martkit.plans.load import (load_model, rebuild_from_store, reconcile_with_s
 from martkit.plans.model import ModelSpec, model_from_frame
 from martkit.plans.normalize import build_lookup_dimensions, build_model, is_lookup
 from martkit.session import dataset_dir, path_exists, path_stamp, qualified, read_table
+from martkit.sources.catalog import schema_recreate
 from martkit.sources.csv_io import read_csv
+from martkit.sources.snapshots import latest_snapshot, publish
 
 NAMESPACE = "sales_model"
 RAW = "order_lines"
@@ -106,6 +106,11 @@ def main_part(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_main(spark, res, raw_lines(spark, source_dir).columns)
 
 
+def model_root(spark: SparkSession, source_dir: str) -> str:
+    """The folder that holds all loads of a source, and says which one is published."""
+    return dataset_dir(spark, source_dir, "model")
+
+
 def prepare_load(spark: SparkSession, source_dir: str) -> dict[str, int]:
     """Load the main part into the stored model as a full refresh (reused)."""
     key = _fingerprint(spark, source_dir, (RAW, ALIASES, MODEL))
@@ -114,7 +119,7 @@ def prepare_load(spark: SparkSession, source_dir: str) -> dict[str, int]:
     _load_cache.clear()
     _append_cache.clear()
     counts = load_model(spark, main_part(spark, source_dir), model_spec(spark, source_dir),
-                        NAMESPACE, dataset_dir(spark, source_dir, "model"))
+                        NAMESPACE, model_root(spark, source_dir), note=repr(key[1:]))
     if key[0] is not None:
         _load_cache[key] = counts
     return counts
@@ -123,17 +128,28 @@ def prepare_load(spark: SparkSession, source_dir: str) -> dict[str, int]:
 def prepare_append(spark: SparkSession, source_dir: str, job: str) -> str:
     """The folder in which ``job`` records what it appends to the stored load.
 
-    The first call loads the main part and gives a new folder. Later calls give the same
-    one, so that the job goes on from what is stored, until a full refresh or another job
-    replaces the load.
+    The first call loads the main part and gives a new folder. Later calls give the same one, also
+    in another application, so that the job goes on from what is stored, until a full refresh or
+    another job replaces the load.
     """
     key = (job, *_fingerprint(spark, source_dir, (RAW, ALIASES, MODEL)))
     if key in _append_cache:
         return _append_cache[key]
-    prepare_load(spark, source_dir)
+    root, model = model_root(spark, source_dir), model_spec(spark, source_dir)
+    note = repr((job, *key[2:]))
+    stored = latest_snapshot(spark, root)
+    if stored and stored.note == note:
+        version = stored.folders[model.fact_tables()[0]][0].rsplit("/", 1)[0]
+        schema_recreate(spark, model, NAMESPACE, version, empty=False)
+        _append_cache.clear()
+    else:
+        prepare_load(spark, source_dir)
+        stored = latest_snapshot(spark, root)
+        publish(spark, root, stored.folders, note)
+        version = stored.folders[model.fact_tables()[0]][0].rsplit("/", 1)[0]
     # From here on the stored model may hold more than the load, whether or not the job ends.
     _load_cache.clear()
-    _append_cache[key] = f"{dataset_dir(spark, source_dir, 'appended')}/{job}-{uuid.uuid4().hex}"
+    _append_cache[key] = f"{version}-{job}"
     return _append_cache[key]
 
 
