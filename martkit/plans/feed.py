@@ -7,8 +7,9 @@ counts such a change once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.scalars import parse_date
@@ -152,6 +153,41 @@ def cleaned_inserts(spark: SparkSession, source_dir: str, changes: DataFrame) ->
     return clean_rows(lines, aliases, keep=["Change_Seq"])
 
 
+def extend_dimensions(model: ModelSpec, stored: dict[str, DataFrame], rows: DataFrame,
+                      store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Add the natural keys of ``rows`` that the dimensions lack, parents first.
+
+    ``store(table, members)`` writes new members and returns the whole dimension.
+    """
+    dims: dict[str, DataFrame] = {}
+    for t in model.dimension_tables():
+        spec = model.tables[t]
+        key_src = [c.source_column for c in spec.key_columns]
+        parents = {}
+        for fk in spec.foreign_keys:
+            (src, dim_key), = _ref_key(model, fk)
+            parents[fk.name] = (dims[fk.ref_table], src, dim_key)
+        new = add_absent_members(stored[t], rows.dropna(subset=key_src), key_src,
+                                 [c.name for c in spec.key_columns], "Change_Seq", parents)
+        dims[t] = store(t, cut_lineage(new.select(*stored[t].columns)))
+    return dims
+
+
+def with_foreign_keys(rows: DataFrame, model: ModelSpec, dims: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` plus the fact table's foreign keys, resolved in ``dims``."""
+    for fk in model.tables[model.fact_tables()[0]].foreign_keys:
+        rows = join_dimension(rows, dims[fk.ref_table], _ref_key(model, fk),
+                              {fk.name: model.tables[fk.ref_table].primary_key.name})
+    return rows
+
+
+def fact_values(model: ModelSpec, id_col: str) -> list[Column]:
+    """The fact table's columns from wide rows with foreign keys and ``id_col``."""
+    return [(F.col(id_col) if c.primary_key else F.col(c.name) if c.ref_table
+             else F.col(c.source_column)).cast(c.spark_type).alias(c.name)
+            for c in model.tables[model.fact_tables()[0]].columns]
+
+
 def append_increment(spark: SparkSession, model: ModelSpec, namespace: str,
                      new_lines: DataFrame, log_path: str) -> None:
     """Append new lines to a stored model: absent dimension members, then facts.
@@ -170,37 +206,19 @@ def append_increment(spark: SparkSession, model: ModelSpec, namespace: str,
         fresh = new_lines.join(logged.select(F.col("change_seq").alias("Change_Seq")),
                                "Change_Seq", "left_anti")
     fresh = cut_lineage(fresh)
-    dims: dict[str, DataFrame] = {}
-    for t in model.load_order():
-        spec = model.tables[t]
-        if spec.is_fact:
-            continue
-        stored = read_stored(spark, namespace, t)
-        key_src = [c.source_column for c in spec.key_columns]
-        parents = {}
-        for fk in spec.foreign_keys:
-            (src, dim_key), = _ref_key(model, fk)
-            parents[fk.name] = (dims[fk.ref_table], src, dim_key)
-        rows = fresh
-        for s in key_src:
-            rows = rows.where(F.col(s).isNotNull())
-        new = add_absent_members(stored, rows, key_src, [c.name for c in spec.key_columns],
-                                 "Change_Seq", parents)
-        new = cut_lineage(new.select(*stored.columns))
-        write_table(new, namespace, t)
-        dims[t] = read_stored(spark, namespace, t)
-    staged = fresh
-    for fk in fspec.foreign_keys:
-        staged = join_dimension(staged, dims[fk.ref_table], _ref_key(model, fk),
-                                {fk.name: model.tables[fk.ref_table].primary_key.name})
+
+    def store(table: str, members: DataFrame) -> DataFrame:
+        write_table(members, namespace, table)
+        return read_stored(spark, namespace, table)
+
+    stored = {t: read_stored(spark, namespace, t) for t in model.dimension_tables()}
+    dims = extend_dimensions(model, stored, fresh, store)
+    staged = with_foreign_keys(fresh, model, dims)
     stored_max = read_stored(spark, namespace, fact).agg(F.max("id")).collect()[0][0] or 0
     logged_max = (logged.agg(F.max("id")).collect()[0][0] if logged is not None else None) or 0
     numbered = dense_ids(staged, ["Change_Seq"], id_col="_id",
                          start=max(stored_max, logged_max) + 1)
-    planned = numbered.select(*[
-        (F.col("_id") if c.primary_key else F.col(c.name) if c.ref_table
-         else F.col(c.source_column)).cast(c.spark_type).alias(c.name) for c in fspec.columns],
-        F.col("Change_Seq").alias("change_seq"))
+    planned = numbered.select(*fact_values(model, "_id"), F.col("Change_Seq").alias("change_seq"))
     planned.write.mode("append").parquet(log_path)
     log = spark.read.parquet(log_path)
     pending = log.where(F.col("id") > F.lit(stored_max)).select(*[c.name for c in fspec.columns])

@@ -13,6 +13,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.operators.ordering import ids_by_key
 from martkit.operators.reconcile import count_differences, differing_cells, rebuild_wide
@@ -39,15 +40,31 @@ class VerificationFailed(RuntimeError):
     """A stored load does not match the model's names or the source's shape."""
 
 
-def write_load(spark: SparkSession, main: DataFrame, model: ModelSpec, root: str) -> str:
+def id_part(ids_per_part: int, id_col: str = "id"):
+    """The number of the part that holds an id: parts are ranges of ids."""
+    return F.floor((F.col(id_col) - 1) / ids_per_part).cast("bigint")
+
+
+def write_load(spark: SparkSession, main: DataFrame, model: ModelSpec, root: str,
+               ids_per_part: int | None = None) -> str:
     """Normalise ``main`` and write its tables to a new folder of ``root``; returns the folder.
 
     All declared constraints are checked on the written rows. Nothing that readers see changes.
+    With ``ids_per_part`` facts are divided into folders ``_part=0``, ``_part=1`` ... by their id.
     """
     version = f"{root.rstrip('/')}/load-{uuid.uuid4().hex}"
     built = build_model(main, model)
+
+    def store(t: str) -> None:
+        if ids_per_part and model.tables[t].is_fact:
+            key = model.tables[t].primary_key.name
+            (built[t].withColumn("_part", id_part(ids_per_part, key))
+             .write.partitionBy("_part").parquet(table_path(version, t)))
+        else:
+            built[t].write.parquet(table_path(version, t))
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(lambda t: built[t].write.parquet(table_path(version, t)), built))
+        list(pool.map(store, built))
     tables = {t: spark.read.parquet(table_path(version, t)) for t in built}
     bad = [f for f in validate_tables(tables, model) if f[3] > 0]
     if bad:

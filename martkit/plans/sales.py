@@ -62,6 +62,11 @@ def _fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -
     return (spark.sparkContext.applicationId, qualified(spark, source_dir), tuple(stamp))
 
 
+def source_stamp(spark: SparkSession, source_dir: str) -> str:
+    """Text that changes when a table from which the model is loaded is replaced."""
+    return repr(_fingerprint(spark, source_dir, (RAW, ALIASES, MODEL))[1:])
+
+
 def _stored_at(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where a table is: Parquet or, if there is none, delimited text."""
     path = f"{source_dir.rstrip('/')}/{name}"
@@ -309,7 +314,8 @@ def top_products_by_profit(spark: SparkSession, source_dir: str, k: int = 10) ->
 
 # ---- reference SQL (DuckDB dialect) --------------------------------------------------
 
-_MODEL_CTES = CLEANED_ROWS_SQL + """,
+# The cleaned and split extract and the model's tables, as named queries to build on.
+MODEL_TABLES_SQL = CLEANED_ROWS_SQL + """,
 lookup_values AS (
   SELECT 'category' AS table_name, Category AS value, Row_ID FROM main_rows
   UNION ALL SELECT 'subcategory', Sub_Category, Row_ID FROM main_rows
@@ -372,25 +378,25 @@ wide_rebuilt AS (
   JOIN lookup_dims sc ON sc.table_name = 'subcategory' AND sc.id = p.subCategory_id)"""
 
 # Lookup dimensions numbered by first appearance in the main part.
-LOOKUP_DIMS_SQL = f"WITH {_MODEL_CTES}\nSELECT table_name, id, value FROM lookup_dims"
+LOOKUP_DIMS_SQL = f"WITH {MODEL_TABLES_SQL}\nSELECT table_name, id, value FROM lookup_dims"
 # Customers with the market and segment ids of their first line.
-CUSTOMER_DIM_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM customer_dim"
+CUSTOMER_DIM_SQL = f"WITH {MODEL_TABLES_SQL}\nSELECT * FROM customer_dim"
 # Distinct location tuples numbered by first appearance.
-LOCATION_DIM_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM location_dim"
+LOCATION_DIM_SQL = f"WITH {MODEL_TABLES_SQL}\nSELECT * FROM location_dim"
 # Products (cut names) with the category and sub-category ids of their first line.
-PRODUCT_DIM_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM product_dim"
+PRODUCT_DIM_SQL = f"WITH {MODEL_TABLES_SQL}\nSELECT * FROM product_dim"
 # One fact per main-part line with its four foreign keys.
-ORDER_FACTS_SQL = f"WITH {_MODEL_CTES}\nSELECT * EXCLUDE (Row_ID) FROM order_facts"
+ORDER_FACTS_SQL = f"WITH {MODEL_TABLES_SQL}\nSELECT * EXCLUDE (Row_ID) FROM order_facts"
 # The wide table rebuilt through the seven inner joins.
-WIDE_REBUILT_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM wide_rebuilt"
+WIDE_REBUILT_SQL = f"WITH {MODEL_TABLES_SQL}\nSELECT * FROM wide_rebuilt"
 # Sales, profit, quantity and lines per market and order month of the rebuilt table.
-SALES_BY_MARKET_MONTH_SQL = f"""WITH {_MODEL_CTES}
+SALES_BY_MARKET_MONTH_SQL = f"""WITH {MODEL_TABLES_SQL}
 SELECT Market, CAST(date_trunc('month', Order_Date) AS DATE) AS month, sum(Sales) AS sales,
        sum(Profit) AS profit, CAST(sum(Quantity) AS BIGINT) AS quantity,
        CAST(count(*) AS BIGINT) AS n_lines
 FROM wide_rebuilt GROUP BY 1, 2"""
 # The ten most profitable products per category of the rebuilt table.
-TOP_PRODUCTS_BY_PROFIT_SQL = f"""WITH {_MODEL_CTES},
+TOP_PRODUCTS_BY_PROFIT_SQL = f"""WITH {MODEL_TABLES_SQL},
 per_product AS (SELECT Category, Product_Name, sum(Profit) AS profit,
                        CAST(count(*) AS BIGINT) AS n_lines
                 FROM wide_rebuilt GROUP BY 1, 2),
@@ -404,7 +410,7 @@ UNION ALL SELECT 'clean', CAST(count(*) AS BIGINT), 22 FROM split_rows
 UNION ALL SELECT 'main', CAST(count_if(NOT in_holdout) AS BIGINT), 22 FROM split_rows
 UNION ALL SELECT 'holdout', CAST(count_if(in_holdout) AS BIGINT), 22 FROM split_rows"""
 # Load counts per stored table.
-LOAD_COUNTS_SQL = f"""WITH {_MODEL_CTES}
+LOAD_COUNTS_SQL = f"""WITH {MODEL_TABLES_SQL}
 SELECT 'category' AS table_name, CAST(count(*) AS BIGINT) AS n_rows
   FROM lookup_dims WHERE table_name = 'category'
 UNION ALL SELECT 'subcategory', count(*) FROM lookup_dims WHERE table_name = 'subcategory'

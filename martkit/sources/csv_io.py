@@ -40,7 +40,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
      .csv(path))
 
 
-def _read_text_columns(spark: SparkSession, path: str, sep: str, multi_line: bool) -> DataFrame:
+def read_text(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
+    """The fields of delimited text as they are, with the header's names."""
     opts = dict(_READ_OPTIONS, sep=sep, multiLine=str(multi_line).lower())
     return spark.read.options(**opts).csv(path)
 
@@ -97,7 +98,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     the types are inferred from all values. A line with more fields than the header fails
     the read.
     """
-    text = _read_text_columns(spark, path, sep, multi_line)
+    text = read_text(spark, path, sep, multi_line)
     nulled = {c: F.when(F.col(f"`{c}`").isin(*tokens), F.lit(None)).otherwise(F.col(f"`{c}`"))
               for c in text.columns}
     if schema is None:
@@ -118,11 +119,11 @@ def read_csv_first_n(spark: SparkSession, path: str, n: int, schema: StructType,
     Files are read in the order of their names, each from its start and only until ``n``
     lines are found. The lines pass through the client, so ``n`` should be a few thousand.
     """
-    text = _read_text_columns(spark, path, sep, multi_line=True)
+    text = read_text(spark, path, sep, multi_line=True)
     lines: list[tuple] = []
     for file in sorted(text.inputFiles()):
         if len(lines) < n:
-            part = _read_text_columns(spark, unquote(file), sep, multi_line=True)
+            part = read_text(spark, unquote(file), sep, multi_line=True)
             lines += [tuple(r[c] for c in text.columns) for r in part.take(n - len(lines))]
     first = spark.createDataFrame(lines, text.schema)
     out = []
@@ -140,7 +141,7 @@ def with_file_order(spark: SparkSession, path: str, sep: str = ",",
     of a file that a task reads, so they are not sorted: the pieces are counted, and each line's
     place in its piece is added to the number of lines before the piece.
     """
-    text = _read_text_columns(spark, path, sep, multi_line)
+    text = read_text(spark, path, sep, multi_line)
     piece = ["_file", "_start"]
     lines = text.select(*[F.col(f"`{c}`") for c in text.columns],
                         F.col("_metadata.file_path").alias("_file"),

@@ -2,9 +2,9 @@
 
 A snapshot lists, for each table, the folders that hold its rows. Publishing one adds a single
 small file to the snapshot table; readers take the latest, so they see all tables of one snapshot
-or all of another, never a mix. Folders are never changed after they are listed. A new snapshot
-may list folders of earlier ones, so that a change writes only the parts it touches, and an
-earlier snapshot stays readable and can be published again.
+or all of another, never a mix. A new snapshot may list folders of earlier ones, so that a change
+writes only the parts it touches, and an earlier snapshot stays readable and can be published
+again. Jobs that publish write new folders and leave listed ones as they are.
 
 The list has one row for each folder, a number that depends on how large parts are, not on rows.
 """
