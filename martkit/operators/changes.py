@@ -23,7 +23,9 @@ DELETED = "_deleted"
 BUCKET = "_bucket"
 # How many buckets the table has, stored with it as the outer partition.
 BUCKETS = "_buckets"
-DEFAULT_BUCKETS = 64
+# Rows in a bucket when the table is first written, and the least number of buckets.
+ROWS_PER_BUCKET = 1_000_000
+LEAST_BUCKETS = 8
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -44,8 +46,12 @@ def latest_changes(changes: DataFrame, key: str, seq: str, kind: str,
                       *[F.col(f"_n.{c}").alias(c) for c in value_cols])
 
 
-def initial_target(base: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """A base table in target form: no change applied yet, nothing deleted."""
+def initial_target(base: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+    """A base table in target form: no change applied yet, nothing deleted.
+
+    The number of buckets follows the size of ``base`` unless it is given.
+    """
+    buckets = buckets or max(LEAST_BUCKETS, -(-base.count() // ROWS_PER_BUCKET))
     return base.select(*base.columns, F.lit(None).cast("bigint").alias(SEQ),
                        F.lit(False).alias(DELETED), F.lit(buckets).alias(BUCKETS),
                        bucket_of(key, buckets).alias(BUCKET))
@@ -71,7 +77,7 @@ def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame,
     stored row when the stored row has no sequence number or an older one.
     """
     stored = read_target(spark, target_path).select(BUCKETS).first()
-    buckets = stored[0] if stored else DEFAULT_BUCKETS
+    buckets = stored[0] if stored else LEAST_BUCKETS
     newest = latest_changes(changes, key, seq, kind, value_cols).withColumn(
         BUCKET, bucket_of(key, buckets))
     newest = cut_lineage(newest)
@@ -108,6 +114,25 @@ def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame,
     return newest.count()
 
 
+def changed_rows(spark: SparkSession, target_path: str, changes: DataFrame, key: str, seq: str,
+                 kind: str, value_cols: list[str], delete_kind: str = "delete"
+                 ) -> tuple[DataFrame, DataFrame]:
+    """The live rows that merging ``changes`` into the stored target will remove, and those that
+    it will add; a changed row is in both."""
+    newest = cut_lineage(latest_changes(changes, key, seq, kind, value_cols))
+    stored = read_target(spark, target_path)
+    first = stored.select(BUCKETS).first()
+    if first:
+        touched = newest.select(bucket_of(key, first[0]).alias("b")).distinct().collect()
+        stored = stored.where(F.col(BUCKET).isin([r[0] for r in touched]))
+    known = stored.select(key, F.col(SEQ).alias("_applied"))
+    newer = cut_lineage(newest.join(known, key, "left").where(
+        F.col("_applied").isNull() | (F.col("_applied") < F.col(seq))))
+    columns = [key, *value_cols]
+    removed = live_rows(stored).join(newer.select(key), key, "left_semi").select(*columns)
+    return removed, newer.where(F.col(kind) != delete_kind).select(*columns)
+
+
 def live_rows(target: DataFrame) -> DataFrame:
     """Current rows of a target: tombstones and bookkeeping columns removed."""
     return target.where(~F.col(DELETED)).drop(SEQ, DELETED, BUCKETS, BUCKET)

@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martkit.operators.changes import latest_changes
 from martkit.operators.ordering import dense_ids, ids_by_key
@@ -28,7 +27,7 @@ from martkit.sources.snapshots import Snapshot, latest_snapshot, publish, read_s
 # Ids, and row numbers, in one part.
 IDS_PER_PART = 10_000_000
 ROW_IDS = "row_ids"
-_ROW_IDS_SCHEMA = StructType.fromDDL("Row_ID bigint, id bigint, change_seq bigint")
+_ROW_IDS_SCHEMA = "Row_ID bigint, id bigint, change_seq bigint"
 
 
 def _write_parts(rows: DataFrame, path: str, parts: list[int]) -> dict[int, str]:

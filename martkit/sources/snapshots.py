@@ -58,7 +58,7 @@ def publish(spark: SparkSession, root: str, folders: dict[str, dict[int, str]],
     return Snapshot(number, note, folders)
 
 
-def read_snapshot_table(spark: SparkSession, snapshot: Snapshot, table: str, schema: StructType,
+def read_snapshot_table(spark: SparkSession, snapshot: Snapshot, table: str, schema: StructType | str,
                         parts: list[int] | None = None) -> DataFrame:
     """A table of a snapshot, or only some of its parts."""
     folders = snapshot.folders.get(table, {})

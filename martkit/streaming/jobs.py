@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martkit.plans import sales
 from martkit.session import dataset_dir, is_folder, path_exists, path_stamp, read_table
 from martkit.streaming import feed_stream as fs
+from martkit.streaming import live_totals
 
 
 def feed_source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
@@ -85,6 +86,23 @@ def feed_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return live_rows(read_target(spark, target)).select(*base.columns)
 
 
+def live_sales_totals(spark: SparkSession, source_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sales totals per market and order month, kept current by a stream of changes."""
+    run = _run_dir(spark, source_dir, "totals", (sales.RAW,))
+    columns = _value_cols(spark, source_dir)
+    if not path_exists(spark, f"{run}/checkpoint"):  # the stream makes it after the start is whole
+        live_totals.start_totals(sales.raw_lines(spark, source_dir), run)
+
+    def apply(changes: DataFrame, delivery: int) -> None:
+        live_totals.apply_delivery(spark, run, changes, delivery, columns)
+
+    fs.run_until_caught_up(feed_source(spark, source_dir, max_files_per_trigger).writeStream
+                           .foreachBatch(apply).option("checkpointLocation", f"{run}/checkpoint")
+                           .trigger(availableNow=True).start())
+    return live_totals.read_totals(spark, run)
+
+
 def feed_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the main part, then append new lines from the feed stream batch by batch."""
     from martkit.plans.feed import append_increment, cleaned_inserts, loaded_facts
