@@ -3,9 +3,10 @@
 A text becomes a vector of hashed three-byte n-grams of its letters, weighted by TF-IDF and
 normalised. Each language has several centroids, clustered from labelled texts, since one
 language comes in many styles. A text gets the language of the centroid with the largest
-cosine similarity; it is rejected when it is much farther from it than any labelled text of
-about its length. Texts of up to about 128 letters tell too
-little and are never rejected for their distance.
+cosine similarity; it is rejected when it is much farther from it than labelled texts of about its
+length usually are. Some of these may be junk themselves: the usual distance is measured on texts
+that the centroids were not fitted on, and small clusters make no centroid. Texts of up to about
+128 letters tell too little and are never rejected for their distance.
 
 The model is fitted on a bounded sample: about ``rows_per_language`` different labelled texts
 of each language, chosen by a hash of the text; copies count once. Every text is scored, in
@@ -36,8 +37,12 @@ ROWS_PER_LANGUAGE = 1000
 # Texts that have their counts in memory at a time, FEATURES numbers each.
 TEXTS_AT_ONCE = 256
 CENTROIDS = 4
-# Rejected below this share of the smallest similarity seen for texts of such a length.
+# Rejected below this share of the similarity that texts of such a length usually have: that of
+# the text with a quarter of all others below it.
 TOLERANCE = 0.5
+USUAL = 0.25
+# Clusters with less than this share of a language's texts make no centroid.
+LEAST_CLUSTER = 0.1
 LENGTH_CLASSES = 24
 # Texts of fewer than about 2 ** this n-grams tell too little to be rejected.
 SHORT_CLASS = 7
@@ -120,15 +125,16 @@ def _cluster(vectors: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
         sums = np.stack([vectors[own == i].sum(axis=0) if (own == i).any() else centroids[i]
                          for i in range(len(centroids))])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centroids
+    sizes = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    return centroids[sizes >= min(LEAST_CLUSTER * len(vectors), sizes.max())]
 
 
 def _limits(vectors: np.ndarray, counts: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The smallest accepted similarity for each length class."""
+    """The smallest accepted similarity for each length class, from texts of the language."""
     near, size = (vectors @ centroids.T).max(axis=1), _length_class(counts)
     seen = np.unique(size)
-    lowest = [near[size == s].min() for s in seen]
-    limits = TOLERANCE * np.interp(np.arange(LENGTH_CLASSES), seen, lowest)
+    usual = [np.quantile(near[size == s], USUAL) for s in seen]
+    limits = TOLERANCE * np.interp(np.arange(LENGTH_CLASSES), seen, usual)
     limits[:SHORT_CLASS] = 0
     return limits
 
@@ -161,11 +167,15 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     idf = np.log((1 + sum(r["n"] for r in parts)) / (1 + found)).astype(np.float32) + 0.1
 
     def centroids_of(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("text")
         counts = np.concatenate([c for _, _, c in ngram_counts(pa.array(rows["text"]))])
         vectors = _weighted(counts, idf)
-        means = _cluster(vectors, centroids)
+        # Every fourth text only measures distances, where there are enough.
+        fitted = np.arange(len(rows)) % 4 > 0 if len(rows) >= 8 else np.ones(len(rows), bool)
+        held = ~fitted if len(rows) >= 8 else fitted
+        means = _cluster(vectors[fitted], centroids)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(means),
-                             "limits": [_limits(vectors, counts, means)] * len(means)})
+                             "limits": [_limits(vectors[held], counts[held], means)] * len(means)})
 
     found = sorted(sample.groupBy("lang").applyInPandas(
         centroids_of, "lang string, centroid array<float>, limits array<double>").collect())

@@ -155,9 +155,15 @@ class CountFilter:
         return out
 
 
-def _typical(levels: np.ndarray) -> np.ndarray:
-    """The count that a level stands for: the geometric middle of its range."""
-    return np.where(levels == 0, 0.0, np.where(levels == 1, 1.0, 2.0 ** (levels - 0.5)))
+def _least(levels: np.ndarray) -> np.ndarray:
+    """The smallest count of a level. Probabilities are made of these, divided by sums that are no
+    smaller than the true ones, so those of all words that may follow never exceed 1."""
+    return np.where(levels == 0, 0.0, 2.0 ** (levels - 1.0))
+
+
+def _most(levels: np.ndarray) -> np.ndarray:
+    """The largest count of a level."""
+    return 2.0 ** levels - 1
 
 
 @dataclass
@@ -274,17 +280,19 @@ def _scorer(spark: SparkSession, model: NgramModel, block: tuple[int, int], firs
             n_of = np.where(exact, frequent_counts[at] if len(frequent) else 0, 0).astype(float)
             rare = np.flatnonzero(~exact)
             near = n_of.copy()
-            near[rare] = _typical(counts.levels(distinct[rare]))
-            exact, n_of, near = exact[which], n_of[which], near[which]
+            most = n_of.copy()
+            levels = counts.levels(distinct[rare])
+            near[rare], most[rare] = _least(levels), _most(levels)
+            exact, n_of, near, most = exact[which], n_of[which], near[which], most[which]
             pair, second = pairs_of(doc, token)
             single = (near + 1) / whole
             chance = single.copy()
             pair, back = np.unique(pair, return_inverse=True)
-            together = _typical(pairs.levels(pair))[back]
+            together = _least(pairs.levels(pair))[back]
             segment = (pair % segments).astype(np.int64)
             own = np.full(len(token), first)
             own[second] = ((segment >= block[0]) & (segment < block[1]))[back]
-            before = np.maximum(near[second - 1], together)
+            before = np.maximum(most[second - 1], together)
             chance[second] = np.where(
                 near[second - 1] > 0,
                 PAIR_SHARE * together / np.maximum(before, 1) + (1 - PAIR_SHARE) * single[second],

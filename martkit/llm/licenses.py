@@ -4,7 +4,8 @@ Each license has templates: phrases that state it. Hashes of all runs of k words
 text are joined with the templates' runs. Every hit votes for a diagonal, the text position
 minus the template position, so the words of one copy of a template gather on one diagonal.
 Inserted or dropped words shift a copy to a neighbouring diagonal; neighbours are merged.
-A merged span is verified by the share of the template's runs that it holds.
+A merged span is verified by the share of the template's runs that it holds, and it must hold the
+words that name the license, so that the phrase of one license doesn't pass for another's.
 
 All steps are DataFrame expressions. Templates are few and fixed, so their side of the join
 is broadcast. Words are runs of letters and digits; case doesn't matter.
@@ -33,11 +34,15 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """A phrase that states a license; ``whole`` phrases count only word for word."""
+    """A phrase that states a license; ``whole`` phrases count only word for word.
+
+    Others may differ in some words, but not in those of ``names``.
+    """
 
     label: str
     phrase: str
     whole: bool = False
+    names: str = ""
 
 
 BASE_TEMPLATES = (
@@ -46,17 +51,19 @@ BASE_TEMPLATES = (
     Template("reserved", "all rights reserved", whole=True),
 )
 MORE_TEMPLATES = (
-    Template("apache-2.0", "licensed under the apache license version 2 0"),
-    Template("mit", "released under the mit license"),
-    Template("mit", "licensed under the mit license"),
+    Template("apache-2.0", "licensed under the apache license version 2 0", names="apache"),
+    Template("mit", "released under the mit license", names="mit"),
+    Template("mit", "licensed under the mit license", names="mit"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a "
-                    "copy of this software and associated documentation files"),
+                    "copy of this software and associated documentation files", names="permission granted"),
     Template("bsd", "redistribution and use in source and binary forms with or without "
-                    "modification are permitted provided that the following conditions are met"),
-    Template("mpl", "subject to the terms of the mozilla public license"),
-    Template("lgpl", "gnu lesser general public license"),
-    Template("cc-by", "licensed under a creative commons attribution"),
-    Template("public-domain", "released into the public domain"),
+                    "modification are permitted provided that the following conditions are met",
+             names="redistribution permitted"),
+    Template("mpl", "subject to the terms of the mozilla public license", names="mozilla"),
+    Template("lgpl", "gnu lesser general public license", names="lesser"),
+    Template("cc-by", "licensed under a creative commons attribution",
+             names="creative commons attribution"),
+    Template("public-domain", "released into the public domain", names="public domain"),
 )
 TEMPLATES = BASE_TEMPLATES + MORE_TEMPLATES
 
@@ -79,10 +86,13 @@ def _runs(words: Column) -> Column:
 
 
 def _template_runs(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
-    rows = [(i, t.label, t.whole, t.phrase) for i, t in enumerate(templates)]
-    table = spark.createDataFrame(rows, "template int, label string, whole boolean, phrase string")
+    rows = [(i, t.label, t.whole, t.phrase,
+             [at for at, word in enumerate(t.phrase.split()) if word in t.names.split()])
+            for i, t in enumerate(templates)]
+    table = spark.createDataFrame(
+        rows, "template int, label string, whole boolean, phrase string, named array<int>")
     words = F.split("phrase", " ")
-    return table.select("template", "label", "whole", F.size(words).alias("length"),
+    return table.select("template", "label", "whole", "named", F.size(words).alias("length"),
                         F.posexplode(_runs(words)).alias("place", "run"))
 
 
@@ -98,7 +108,7 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     diagonal = (F.col("at") - F.col("place")).alias("diagonal")
     # Stored, since whole and merged copies both read the votes: texts are split once.
     votes = cut_lineage(runs.join(known, "run")
-                        .groupBy(*copy, "label", "whole", "length", diagonal)
+                        .groupBy(*copy, "label", "whole", "named", "length", diagonal)
                         .agg(F.collect_set("place").alias("places")))
     # Whole phrases need every run on one diagonal.
     complete = F.size("places") == F.col("length") - RUN_WORDS + 1
@@ -111,12 +121,15 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         F.lit(True))
     merged = (votes.where(~F.col("whole")).withColumn("starts", starts.cast("int"))
               .withColumn("copy", F.sum("starts").over(along))
-              .groupBy(*copy, "label", "length", "copy")
-              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"),
+              .groupBy(*copy, "label", "named", "length", "copy")
+              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("held"),
                    F.min(F.col("diagonal") + F.array_min("places")).alias("first_word"),
                    F.max(F.col("diagonal") + F.array_max("places") + RUN_WORDS).alias("end_word"))
-              .withColumn("score", F.col("held") / (F.col("length") - RUN_WORDS + 1)))
-    near = merged.where(F.col("score") >= VERIFIED).select(
+              .withColumn("score", F.size("held") / (F.col("length") - RUN_WORDS + 1)))
+    # A named word is there if one of the runs that it is part of is.
+    has_name = F.forall("named", lambda at: F.exists(
+        "held", lambda place: place.between(at - RUN_WORDS + 1, at)))
+    near = merged.where((F.col("score") >= VERIFIED) & has_name).select(
         *copy, "label", "first_word", "end_word", "score")
     return whole.unionByName(near).withColumnRenamed("id", id_col)
 

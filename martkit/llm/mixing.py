@@ -9,13 +9,13 @@ A cell that should weigh more than it holds is kept whole; the documents' ``weig
 how often each would have to be repeated to meet the targets exactly. Weight times tokens,
 summed over the kept documents, has the target shares in expectation.
 
-Topics are clusters of documents by their words, relative to others of their language. The
-cluster centres are fitted on a bounded sample of about ``TOPIC_ROWS`` different texts; sums,
-weights and chances cover every document.
+Topics are clusters of documents by their words, relative to the mean of their language, which
+is taken over all different texts. The cluster centres are fitted on a bounded sample of about
+``TOPIC_ROWS`` different texts; means, sums, weights and chances cover every document.
 
-Targets list the values of a margin, so the number of cells is bounded by them; values
-without a target share one target, `other`. By default it is the sum of what each of them would
-get alone, so a long tail of small sources keeps its place in the mix.
+By default each source, language and topic has a target of its own, however many there are. Up to
+``LOCAL_CELLS`` cells are raked in memory and more of them as a Spark table, with the same result.
+Where targets are given, values without one share the target `other`.
 
 Odd input: a NULL source or language counts as `other`. An empty text has no tokens and the
 chance of its cell. Rows that repeat an id share its fate. An empty table gives an empty
@@ -24,20 +24,26 @@ result.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.words import hashed_words
-from martkit.session import read_table
+from martkit.llm.words import hashed_words, unused_name
+from martkit.operators.joins import join_dimension
+from martkit.session import checkpoint_dir, cut_lineage, read_table
 
 OTHER = "other"
 TOPICS = 6
 TOPIC_ROWS = 4000
 _PROFILE = 64
-# A margin's largest values get a target of their own, the rest share one.
-LISTED_VALUES = 1000
+# More cells than this are raked as a table.
+LOCAL_CELLS = 500_000
+MARGINS = ["source", "lang", "topic"]
+# Profiles are summed as whole numbers of this unit, so that sums don't depend on their order.
+_UNIT = 1 << 20
 # Targets are the present shares to this power: 1 keeps the mix, 0 makes all equal.
 FLATTENING = 0.7
 # The share of all tokens to keep.
@@ -58,11 +64,46 @@ def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return size, profile
 
 
+def language_means(texts: DataFrame) -> dict[str, np.ndarray]:
+    """The mean profile of each language over all different texts of ``texts`` (lang, text)."""
+    def profile(batches):
+        for batch in batches:
+            whole = np.rint(_profiles(batch.column(2))[1] * _UNIT).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(list(whole), pa.list_(pa.int32()))],
+                names=["lang", "key", "profile"])
+
+    def add_up(batches):
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            profiles = np.asarray(batch.column(1).flatten()).reshape(-1, _PROFILE).astype(np.int64)
+            codes = batch.column(0).dictionary_encode()
+            which = np.asarray(codes.indices)
+            for i, lang in enumerate(codes.dictionary.to_pylist()):
+                own = profiles[which == i]
+                sums[lang] = sums.get(lang, 0) + np.append(own.sum(axis=0), len(own))
+        for lang, total in sums.items():
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(total),
+                                              "place": list(range(len(total))), "total": total})
+
+    # Copies share a key and count once.
+    found = (texts.select("lang", F.xxhash64("text").alias("key"), "text")
+             .mapInArrow(profile, "lang string, key bigint, profile array<int>")
+             .groupBy("lang", "key").agg(F.any_value("profile").alias("profile"))
+             .select("lang", "profile").mapInArrow(add_up, "lang string, place bigint, total bigint")
+             .groupBy("lang", "place").agg(F.sum("total").alias("total")).collect())
+    totals: dict[str, np.ndarray] = {}
+    for r in found:
+        totals.setdefault(r["lang"], np.zeros(_PROFILE + 1))[r["place"]] = r["total"]
+    return {lang: (t[:-1] / t[-1] / _UNIT).astype(np.float32) for lang, t in totals.items()}
+
+
 def fit_topics(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                topics: int = TOPICS, rows: int = TOPIC_ROWS) -> tuple[dict, np.ndarray]:
-    """(mean profile by language, topic centres), from about ``rows`` different texts."""
+    """(mean profile by language, topic centres); the centres are from about ``rows`` texts."""
     texts = docs.where(F.col(text_col).isNotNull()).select(
         F.coalesce(F.col(lang_col), F.lit(OTHER)).alias("lang"), F.col(text_col).alias("text"))
+    means = language_means(texts)
     share = rows / max(1, texts.agg(F.approx_count_distinct("text")).first()[0])
     place = F.pmod(F.xxhash64("text", F.lit("topic")), F.lit(1 << 30)) / (1 << 30)
     # Copies are in or out together; once each keeps the sample small.
@@ -75,13 +116,10 @@ def fit_topics(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
     sample = texts.mapInArrow(profile, "lang string, profile array<float>").toArrow().to_pandas()
     if not len(sample):
-        return {}, np.zeros((1, _PROFILE), np.float32)
-    sample = sample.sort_values("lang", kind="stable")
+        return means, np.zeros((1, _PROFILE), np.float32)
     vectors, langs = np.stack(sample["profile"].to_list()), sample["lang"].to_numpy()
     order = np.lexsort([*vectors.T, langs])
-    vectors, langs = vectors[order], langs[order]
-    means = {lang: vectors[langs == lang].mean(axis=0) for lang in np.unique(langs)}
-    vectors = vectors - np.stack([means[lang] for lang in langs])
+    vectors = vectors[order] - np.stack([means[lang] for lang in langs[order]])
     centres = vectors[np.linspace(0, len(vectors) - 1, min(topics, len(vectors))).astype(int)]
     for _ in range(15):
         own = _nearest(vectors, centres)
@@ -152,83 +190,139 @@ def keep_chances(totals: np.ndarray, weights: np.ndarray, share: float) -> tuple
     return np.minimum(1, weights * high), high
 
 
-def present_targets(sums: DataFrame, columns: list[str], power: float = FLATTENING) -> Targets:
-    """Targets that flatten the present shares of each margin. ``sums`` holds tokens.
+def _capped_sums(cells: DataFrame, scales: list[float]) -> list[float]:
+    chance = [F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("weight") * s)) for s in scales]
+    return [x or 0.0 for x in cells.agg(*chance).first()]
 
-    Values that are not listed are summed into the target of `other`.
-    """
-    targets = {}
-    for c in columns:
-        value = F.coalesce(c, F.lit(OTHER)).alias(c)
-        parts = (sums.groupBy(value).agg(F.sum("tokens").alias("n")).where("n > 0")
-                 .select(c, F.pow("n", F.lit(power)).alias("part")))
-        listed = (parts.where(F.col(c) != OTHER).orderBy(F.desc("part"), c)
-                  .limit(LISTED_VALUES).collect())
-        shares = {r[0]: r["part"] for r in listed}
-        rest = parts.where(~F.col(c).isin(list(shares))).agg(F.sum("part")).first()[0]
-        if rest:
-            shares[OTHER] = rest
-        targets[c] = {k: v / sum(shares.values()) for k, v in shares.items()}
-    return targets
 
+def rake_table(cells: DataFrame, share: float, steps: int = 50,
+               tolerance: float = 1e-4) -> DataFrame:
+    """``cells`` with `chance` and `weight`, as ``rake`` and ``keep_chances`` give them, by grouped
+    sums over a table with the columns of MARGINS, tokens and a `goal_` column for each margin."""
+    folder = f"{checkpoint_dir(cells.sparkSession).rstrip('/')}/raking-{uuid.uuid4().hex}"
 
-def _listed(column: str, targets: dict[str, float]) -> Column:
-    return F.when(F.col(column).isin(list(targets)), F.col(column)).otherwise(F.lit(OTHER))
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        # Read back from files, a table has its true size, and plans stay small in the loop.
+        table.write.parquet(f"{folder}/{name}")
+        return table.sparkSession.read.parquet(f"{folder}/{name}")
+
+    cells = stored(cells.withColumn("weight", F.lit(1.0)), "start")
+    whole = cells.agg(F.sum("tokens")).first()[0] or 1
+    for step in range(steps):
+        most = 0.0
+        for m in MARGINS:
+            now = F.sum(F.col("tokens") * F.col("weight")) / whole
+            factor = F.when(now > 0, F.first(f"goal_{m}") / now).otherwise(1.0)
+            factors = stored(cells.groupBy(F.col(m).alias("_value"))
+                             .agg(factor.alias("_factor")), f"{m}-factors-{step}")
+            most = max(most, factors.agg(F.max(F.abs(F.col("_factor") - 1))).first()[0] or 0.0)
+            joined = join_dimension(cells, factors, [(m, "_value")], {"_factor": "_factor"},
+                                    "inner")
+            cells = stored(joined.withColumn("weight", F.col("weight") * F.col("_factor"))
+                           .drop("_factor"), f"{m}-{step}")
+        if most < tolerance:
+            break
+    want = share * whole
+    low, high = 0.0, 1.0
+    while _capped_sums(cells, [high])[0] < want * (1 - 1e-12) and high < 1e12:
+        high *= 2
+    for _ in range(8):  # each look narrows the range to a 50th
+        scales = [low + (high - low) * i / 50 for i in range(51)]
+        reached = [i for i, kept in enumerate(_capped_sums(cells, scales)) if kept >= want] or [50]
+        low, high = scales[max(0, reached[0] - 1)], scales[reached[0]]
+    chance = F.least(F.lit(1.0), F.col("weight") * high)
+    return cells.select(*MARGINS, chance.alias("chance"),
+                        F.when(chance > 0, F.col("weight") * high / chance).otherwise(0.0)
+                        .alias("weight"))
+
+
+def _rake_local(cells: DataFrame, share: float) -> DataFrame:
+    table = cells.orderBy(*MARGINS).toArrow().to_pandas()
+    totals, margins = table["tokens"].to_numpy(float), []
+    for m in MARGINS:
+        _, first, code = np.unique(table[m].to_numpy(), return_index=True, return_inverse=True)
+        margins.append((code, table[f"goal_{m}"].to_numpy(float)[first]))
+    weights, chance, scale = np.ones(len(totals)), np.ones(len(totals)), 1.0
+    if totals.sum():
+        weights = rake(totals, margins)
+        chance, scale = keep_chances(totals, weights, share)
+    found = table[MARGINS].assign(chance=chance, weight=weights * scale / np.maximum(chance, 1e-300))
+    return cells.sparkSession.createDataFrame(
+        pa.Table.from_pandas(found, pa.schema([(m, pa.string()) for m in MARGINS]
+                                              + [("chance", pa.float64()), ("weight", pa.float64())]),
+                             preserve_index=False))
+
+
+def _goals(cells: DataFrame, margin: str, targets: dict[str, float] | None) -> DataFrame:
+    """(value, goal): the wanted share of tokens of each value of a margin.
+
+    Without ``targets`` they are the present shares, flattened. A value `other` without a target
+    keeps its present share.
+    """
+    now = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("tokens").alias("n"))
+    if targets is None:
+        part = F.when(F.col("n") > 0, F.pow("n", F.lit(FLATTENING))).otherwise(0.0)
+    else:
+        given = F.create_map(*[F.lit(x) for item in targets.items() for x in item])
+        listed = F.col("value").isin(list(targets))
+        sums = now.agg(F.sum(F.when(listed, F.col("n"))), F.sum(F.when(~listed, F.col("n")))).first()
+        rest = sum(targets.values()) * (sums[1] or 0) / sums[0] if sums[0] else 1.0
+        part = F.coalesce(F.try_element_at(given, "value"), F.lit(float(rest)))
+    parts = cut_lineage(now.select("value", F.when(F.col("n") > 0, part).otherwise(0.0).alias("part")))
+    whole = parts.agg(F.sum("part")).first()[0] or 1.0
+    return parts.select("value", (F.col("part") / whole).alias("goal"))
+
+
+def cell_weights(cells: DataFrame, targets: Targets | None = None, share: float = KEPT_SHARE,
+                 local_cells: int = LOCAL_CELLS) -> DataFrame:
+    """(source, lang, topic, chance, weight) for ``cells`` (source, lang, topic, tokens)."""
+    for m in MARGINS:
+        goals = _goals(cells, m, (targets or {}).get(m))
+        cells = join_dimension(cells, goals, [(m, "value")], {f"goal_{m}": "goal"}, "inner")
+    cells = cut_lineage(cells)
+    if cells.count() <= local_cells:
+        return _rake_local(cells, share)
+    return rake_table(cells, share)
 
 
 def mix(docs: DataFrame, targets: Targets | None = None, share: float = KEPT_SHARE,
         id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        source_col: str = "source", seed: int = 1) -> DataFrame:
-    """``docs`` with a struct column ``mix``: (topic, tokens, chance, weight, kept).
+        source_col: str = "source", seed: int = 1, out_col: str = "mix",
+        local_cells: int = LOCAL_CELLS) -> DataFrame:
+    """``docs`` with a struct column ``out_col``: (topic, tokens, chance, weight, kept).
 
     ``targets`` has the wanted share of tokens by value for `source`, `lang` and `topic`;
     by default the present shares, flattened. If `other` has none, it keeps its present share.
     """
+    def named(margin: str, value: Column) -> Column:
+        given = (targets or {}).get(margin)
+        value = F.coalesce(value, F.lit(OTHER))
+        return value if given is None else F.when(value.isin(list(given)), value).otherwise(OTHER)
+
     found = topic_and_size(fit_topics(docs, text_col, lang_col), text_col, lang_col)
-    rows = docs.select("*", found.alias("_found"))
-    margins = ["source", "lang", "topic"]
-    sums = (rows.select(F.col(source_col).alias("source"), F.col(lang_col).alias("lang"), "_found.*")
-            .groupBy(*margins).agg(F.sum("tokens").alias("tokens"))).cache()
-    targets = targets or present_targets(sums, margins)
-    named = [_listed(m, targets[m]).alias(m) for m in margins]
-    cells = sums.select(*named, "tokens").groupBy(*margins).agg(F.sum("tokens").alias("tokens"))
-    cells = cells.orderBy(*margins).toArrow().to_pandas()
-    sums.unpersist()
-    totals = cells["tokens"].to_numpy(float)
-    coded = []
-    for m in margins:
-        values = sorted({*targets[m], *cells[m]})
-        code = np.searchsorted(values, cells[m]) if len(cells) else np.zeros(0, int)
-        goal = np.array([targets[m].get(v, 0.0) for v in values])
-        if OTHER in values and OTHER not in targets[m]:
-            other = np.array(values)[code] == OTHER
-            unlisted, listed = totals[other].sum(), totals[~other].sum()
-            goal[values.index(OTHER)] = goal.sum() * unlisted / listed if listed else 1.0
-        coded.append((code, goal))
-    weights = rake(totals, coded) if totals.sum() else np.ones(len(totals))
-    chance, scale = keep_chances(totals, weights, share) if totals.sum() else (weights, 1.0)
-    cells["chance"] = chance
-    cells["weight"] = weights * scale / np.maximum(chance, 1e-300)
-    table = docs.sparkSession.createDataFrame(
-        [tuple(r) for r in cells[[*margins, "chance", "weight"]].itertuples(index=False)],
-        "_source string, _lang string, _topic string, _chance double, _weight double")
-    place = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    keyed = rows.select("*", _listed(source_col, targets["source"]).alias("_s"),
-                        _listed(lang_col, targets["lang"]).alias("_l"),
-                        F.when(F.col("_found.topic").isin(list(targets["topic"])),
-                               F.col("_found.topic")).otherwise(F.lit(OTHER)).alias("_t"))
-    joined = keyed.join(F.broadcast(table), (F.col("_s") == F.col("_source"))
-                        & (F.col("_l") == F.col("_lang")) & (F.col("_t") == F.col("_topic")), "left")
-    return joined.select(*docs.columns, F.struct(
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
+                       F.col(id_col).alias("_id"), found.alias("_found"),
+                       named("source", F.col(source_col)).alias("_source"),
+                       named("lang", F.col(lang_col)).alias("_lang"))
+    rows = rows.withColumn("_topic", named("topic", F.col("_found.topic")))
+    cells = cut_lineage(rows.groupBy(*[F.col(f"_{m}").alias(m) for m in MARGINS])
+                        .agg(F.sum("_found.tokens").alias("tokens")))
+    weights = cut_lineage(cell_weights(cells, targets, share, local_cells))
+    place = F.pmod(F.xxhash64(F.col("_id"), F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    joined = join_dimension(rows, weights, [(f"_{m}", m) for m in MARGINS],
+                            {"_chance": "chance", "_weight": "weight"}, keys_from=rows.select(
+                                *[f"_{m}" for m in MARGINS]))
+    return joined.select("_row.*", F.struct(
         F.col("_found.topic").alias("topic"), F.col("_found.tokens").alias("tokens"),
         F.col("_chance").alias("chance"), F.col("_weight").alias("weight"),
-        (place < F.col("_chance")).alias("kept")).alias("mix"))
+        (place < F.col("_chance")).alias("kept")).alias(out_col))
 
 
 def mixed_sample(docs: DataFrame, targets: Targets | None = None,
                  share: float = KEPT_SHARE) -> DataFrame:
-    """The documents that the mix keeps."""
-    return mix(docs, targets, share).where("mix.kept").select(*docs.columns)
+    """The documents that the mix keeps, with their own columns, whatever their names."""
+    found = unused_name(docs, "mix")
+    return mix(docs, targets, share, out_col=found).where(f"`{found}`.kept").drop(found)
 
 
 def mixing_plan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.words import unused_name
 from martkit.session import checkpoint_dir, path_exists, read_table
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -160,21 +161,21 @@ def ledger_spans(spark: SparkSession, ledger_dir: str,
 
 
 def find_secrets(docs: DataFrame, ledger_dir: str, text_col: str = "text",
-                 rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with a column `spans`: the secrets in each row's text, maybe none.
+                 rules: tuple[Rule, ...] = RULES, out_col: str = "spans") -> DataFrame:
+    """``docs`` with a column ``out_col``: the secrets in each row's text, maybe none.
 
     Brings the ledger up to date first.
     """
     spark = docs.sparkSession
     if docs.isEmpty():
-        return docs.withColumn("spans", F.array().cast(SPANS))
+        return docs.withColumn(out_col, F.array().cast(SPANS))
     scan_new(docs, ledger_dir, text_col, rules)
     found = ledger_spans(spark, ledger_dir, rules).select(F.col("blob").alias("_blob"),
                                                           F.col("spans").alias("_spans"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.withColumn("_blob", _digest(text)).join(found, "_blob", "left")
-    return rows.select(*[F.col(c) for c in docs.columns if c != "spans"],
-                       F.coalesce("_spans", F.array().cast(SPANS)).alias("spans"))
+    return rows.select(*[F.col(c) for c in docs.columns if c != out_col],
+                       F.coalesce("_spans", F.array().cast(SPANS)).alias(out_col))
 
 
 def new_ledger_dir(spark: SparkSession) -> str:
@@ -200,8 +201,9 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 def redact_secrets(docs: DataFrame, ledger_dir: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the secrets in ``text_col`` replaced by a mark."""
-    found = find_secrets(docs, ledger_dir, text_col)
-    hidden = redact(F.col(text_col), F.col("spans"))
+    spans = unused_name(docs, "spans")
+    found = find_secrets(docs, ledger_dir, text_col, out_col=spans)
+    hidden = redact(F.col(text_col), F.col(spans))
     return found.select(*[hidden.alias(c) if c == text_col else F.col(c) for c in docs.columns])
 
 

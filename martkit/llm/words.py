@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # Bytes handled at a time (working arrays take about 50 times as much); a single longer text forms a block of its own.
 BLOCK_BYTES = 1 << 20
@@ -31,6 +32,14 @@ class Words:
     last: int
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as make it unlike any column's name."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def separator_table(separators: bytes) -> np.ndarray:
     """A 256-entry table that is True for bytes that part words."""
     table = np.zeros(256, bool)
