@@ -1,9 +1,10 @@
 """Finding benchmark items inside training documents, also in edited or paraphrased form.
 
-Every three-word n-gram of an item seeds the search, however many documents hold it: edits
-may leave only common ones whole. Where a document holds one, the passage around it is aligned
-with the item by the Smith-Waterman algorithm on words, so replaced, added and dropped
-words only lower the score. The score is the alignment's share of the best possible one.
+N-grams of three words seed the search, next to each other or with a gap of one word, so that items
+with every third word replaced still have some. A rare one, which few items share, is enough to
+join a passage to an item. Common ones count where two of them lie on the same or neighbouring
+diagonals, since edits may leave no others whole. The passage is then aligned with the item by the
+Smith-Waterman algorithm on words, so replaced, added and dropped words only lower the score. The score is the alignment's share of the best possible one.
 Passages that hold too few of the item's words to reach the wanted score are passed over first,
 which costs no match and makes common n-grams cheap.
 
@@ -27,7 +28,10 @@ from pyspark.sql import functions as F
 from martkit.llm.words import hashed_words, mix
 from martkit.session import read_table
 
-SEED_WORDS = 3
+# Places of a seed's words: three in a row, and with a gap after the second.
+SEEDS = ((0, 1, 2), (0, 1, 3))
+# An n-gram that more entries of the benchmark share is common.
+RARE = 4
 MATCHED = 0.5
 # Words of benchmark items sent to the workers at a time (8 bytes each, 16 per n-gram).
 BLOCK_WORDS = 2_000_000
@@ -39,16 +43,19 @@ _PARTING = np.ones(256, bool)
 _PARTING[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
-def _grams(words: np.ndarray, doc: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of runs of ``size`` words within one text, and the runs' first words."""
-    n = len(words) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    value = words[:n].copy()
-    for i in range(1, size):
-        value = value * np.uint64(0x100000001B3) + words[i:n + i]
-    at = np.flatnonzero(doc[:n] == doc[size - 1:])
-    return mix(value[at]), at
+def _grams(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all seeds within one text, and their first words."""
+    values, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for kind, shape in enumerate(SEEDS, 1):
+        n = len(words) - shape[-1]
+        if n > 0:
+            value = np.full(n, kind, np.uint64)
+            for i in shape:
+                value = value * np.uint64(0x100000001B3) + words[i:n + i]
+            at = np.flatnonzero(doc[:n] == doc[shape[-1]:])
+            values.append(mix(value[at]))
+            places.append(at)
+    return np.concatenate(values), np.concatenate(places)
 
 
 @dataclass
@@ -72,7 +79,7 @@ class Benchmark:
         words = np.concatenate([p.hash for p in parts] or [np.zeros(0, np.uint64)])
         doc = np.concatenate([p.doc for p in parts] or [np.zeros(0, np.int64)])
         starts = np.searchsorted(doc, np.arange(len(texts) + 1))
-        grams, at = _grams(words, doc, SEED_WORDS)
+        grams, at = _grams(words, doc)
         return Benchmark(words, starts, *_sorted(grams, doc[at], at - starts[doc[at]]))
 
     def hits(self, grams: np.ndarray) -> np.ndarray:
@@ -120,7 +127,7 @@ def find_passages(texts: pa.Array, bench: Benchmark, least: float) -> list[tuple
     length = np.diff(bench.starts)
     found: dict[tuple[int, int], tuple] = {}
     for part in hashed_words(texts, _PARTING):
-        grams, at = _grams(part.hash, part.doc, SEED_WORDS)
+        grams, at = _grams(part.hash, part.doc)
         hit = bench.hits(grams)
         first = np.searchsorted(bench.grams, grams[hit], "left")
         times = np.searchsorted(bench.grams, grams[hit], "right") - first
@@ -128,7 +135,7 @@ def find_passages(texts: pa.Array, bench: Benchmark, least: float) -> list[tuple
         word = np.repeat(at[hit], times)
         item, shift = bench.item[entry], word - bench.place[entry]
         doc = part.doc[word]
-        regions = _distinct(doc, item, shift // _SLACK)
+        regions = _joined(doc, item, shift // _SLACK, np.repeat(times <= RARE, times))
         begins = np.searchsorted(part.doc, np.arange(part.first, part.last + 1))
         for i in range(0, len(regions[0]), _ALIGNED_AT_ONCE):
             doc, item, region = (x[i:i + _ALIGNED_AT_ONCE] for x in regions)
@@ -161,13 +168,22 @@ def find_passages(texts: pa.Array, bench: Benchmark, least: float) -> list[tuple
     return [(*key, *found[key]) for key in sorted(found)]
 
 
-def _distinct(doc: np.ndarray, item: np.ndarray, region: np.ndarray) -> tuple:
-    """The different (doc, item, region), in order."""
+def _joined(doc: np.ndarray, item: np.ndarray, region: np.ndarray, rare: np.ndarray) -> tuple:
+    """The different (doc, item, region), in order, that hold a rare seed, or two seeds together
+    with the regions beside them."""
     order = np.lexsort([region, item, doc])
-    doc, item, region = doc[order], item[order], region[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (region[1:] != region[:-1])
-    return doc[new], item[new], region[new]
+    doc, item, region, rare = doc[order], item[order], region[order], rare[order]
+    same = (doc[1:] == doc[:-1]) & (item[1:] == item[:-1])
+    near = np.zeros(len(doc), bool)
+    near[1:] = same & (region[1:] - region[:-1] <= 1)
+    near[:-1] |= near[1:].copy()
+    start = np.ones(len(doc), bool)
+    start[1:] = ~same | (region[1:] != region[:-1])
+    first = np.flatnonzero(start)
+    if not len(first):
+        return doc, item, region
+    kept = first[np.logical_or.reduceat(rare | near, first)]
+    return doc[kept], item[kept], region[kept]
 
 
 def _shared_words(texts: np.ndarray, items: np.ndarray, length: np.ndarray) -> np.ndarray:

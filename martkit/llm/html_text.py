@@ -20,6 +20,7 @@ stray tags are tolerated. Text is never cut.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -50,6 +51,12 @@ SKIPPED_NAMES = frozenset(
     "subscription signup login nav navbar navigation menu breadcrumb breadcrumbs sidebar sidebars "
     "footer header masthead comment comments disqus respond replies reply related recommended "
     "share sharing social toolbar pagination pager widget skip".split())
+# Words that may stand beside these in a name, as in `ad-slot`. Any other, as in `social-history`,
+# tells that the name means a part of the text.
+STRUCTURE_NAMES = frozenset(
+    "area bar block bottom box button buttons container content form grid group holder inner item "
+    "items left link links list main message outer page panel post posts right row section site "
+    "slot space text thread title top unit user users wrap wrapper".split())
 _COMMENT_NAMES = frozenset(["comment", "comments", "reply"])
 ARTICLE_TAGS = frozenset(["article", "main"])
 # An open tag of the first kind ends where one of the second begins.
@@ -85,12 +92,16 @@ class Line:
 
 @dataclass
 class _Open:
+    """An open element: ``block`` is the innermost block's tag, ``region`` the part of the page it
+    is in, and ``place`` the article or else the part that its lines belong to."""
+
     tag: str
-    number: int
     skipped: bool
     article: bool
     region: int
     link: bool
+    block: str
+    place: int
 
 
 class LineReader(HTMLParser):
@@ -99,15 +110,16 @@ class LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.stack = [_Open("", 0, False, False, 0, False)]
+        self.stack = [_Open("", False, False, 0, False, "", 0)]
+        self.open_tags: Counter[str] = Counter()
         # The part of the page around each part; a part has a higher number than those around it.
         self.around = {0: 0}
         self.count = 0
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        while tag in CLOSED_BY.get(self._innermost_block(), ()):
-            self._close(self._innermost_block())
+        while tag in CLOSED_BY.get(self.stack[-1].block, ()):
+            self._close(self.stack[-1].block)
         top = self.stack[-1]
         if tag in VOID_TAGS:
             if tag == "br" or tag in BLOCK_TAGS:
@@ -120,15 +132,21 @@ class LineReader(HTMLParser):
         region = self.count if tag in REGION_TAGS else top.region
         if region == self.count:
             self.around[region] = top.region
-        self.stack.append(_Open(tag, self.count, skipped, article and not skipped, region,
-                                top.link or tag == "a"))
+        place = top.place
+        if tag in ARTICLE_TAGS:
+            place = self.count
+        elif tag in BLOCK_TAGS and not top.article:
+            place = top.region if tag in REGION_TAGS else region
+        self.stack.append(_Open(tag, skipped, article, region, top.link or tag == "a",
+                                tag if tag in BLOCK_TAGS else top.block, place))
+        self.open_tags[tag] += 1
         if tag in BLOCK_TAGS:
             self.fresh = True
         elif self.lines and not self.fresh:
             self.lines[-1].tags += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if any(x.tag == tag for x in self.stack):
+        if self.open_tags[tag]:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -138,32 +156,19 @@ class LineReader(HTMLParser):
         if self.fresh:
             if not data.strip():
                 return
-            block = self._region()
-            self.lines.append(Line(region=block, article=top.article))
+            self.lines.append(Line(region=top.place, article=top.article))
             self.fresh = False
         self.lines[-1].parts.append(data)
         if top.link:
             self.lines[-1].linked += len(data.strip())
 
-    def _innermost_block(self) -> str:
-        for x in reversed(self.stack):
-            if x.tag in BLOCK_TAGS:
-                return x.tag
-        return ""
-
-    def _region(self) -> int:
-        """The number of the article around the current line, else of the part of the page
-        around the line's own block."""
-        articles = [x.number for x in self.stack if x.tag in ARTICLE_TAGS]
-        if articles:
-            return articles[-1]
-        block = next((x for x in reversed(self.stack) if x.tag in BLOCK_TAGS), self.stack[0])
-        return self.around[block.region] if block.tag in REGION_TAGS else block.region
-
     def _close(self, tag: str) -> None:
-        while self.stack[-1].tag != tag:
-            self.fresh |= self.stack.pop().tag in BLOCK_TAGS
-        self.fresh |= self.stack.pop().tag in BLOCK_TAGS
+        while True:
+            closed = self.stack.pop()
+            self.open_tags[closed.tag] -= 1
+            self.fresh |= closed.tag in BLOCK_TAGS
+            if closed.tag == tag:
+                return
 
 
 def _is_skipped(tag: str, attrs: list, in_article: bool) -> bool:
@@ -177,7 +182,8 @@ def _is_skipped(tag: str, attrs: list, in_article: bool) -> bool:
     marks = _COMMENT_NAMES if tag == "article" and not in_article else SKIPPED_NAMES
     names = f"{given.get('class', '')} {given.get('id', '')}".split()
     parts = (_NAME_PARTS.findall(n) for n in names)
-    return any(p[:1] and p[0] not in _BESIDE and not marks.isdisjoint(p) for p in parts)
+    return any(p[:1] and p[0] not in _BESIDE and not marks.isdisjoint(p)
+               and STRUCTURE_NAMES.union(SKIPPED_NAMES).issuperset(p) for p in parts)
 
 
 def smooth(values: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
@@ -236,8 +242,10 @@ def main_text(html: str | None) -> str:
         return ""
     ratio = np.log1p(smooth(np.array([len(t) / x.tags for x, t in kept], float)))
     if kept[0][0].article:
+        # Articles that are not dense are teasers if they hold lines of links, else short texts.
         dense = ratio >= split_threshold(ratio)
-        regions = {x.region for (x, _), d in zip(kept, dense) if d}
+        teasers = {x.region for x, t in kept if x.linked > len(t) / 2}
+        regions = {x.region for (x, _), d in zip(kept, dense) if d or x.region not in teasers}
     else:
         regions = _content([x for x, _ in kept], np.array([len(t) for _, t in kept]), ratio,
                            reader.around)

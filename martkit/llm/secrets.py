@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from martkit.llm.words import unused_name
 from martkit.session import checkpoint_dir, path_exists, read_table
 
-SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+SPAN = "struct<kind: string, start: bigint, end: bigint>"
+SPANS = f"array<{SPAN}>"
 
 
 @dataclass(frozen=True)
@@ -75,26 +77,64 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 
 
+# Items of a long array that are walked through at a time.
+_STRIDE = 100
+
+
+def _walk(items: Column, kind: str, step: Callable[[Column, Column, Column], tuple[Column, Column]],
+          prepare: Callable[[Column, Column], Column] = lambda at, part: F.lit(None)) -> Column:
+    """Go through an array with a running position; returns a struct (at, out).
+
+    ``step(at, item, prepared)`` gives the next position and an array of ``kind`` to add to
+    ``out``. Adding to an array copies it, so results are collected for short stretches and put
+    together once. ``prepare(at, part)`` is computed once for each stretch.
+    """
+    empty = F.array().cast(f"array<{kind}>")
+
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        # As an array's only element it is computed once, however often it is used.
+        return F.transform(F.array(value), use)[0]
+
+    def through(part: Column, at: Column, prepared: Column) -> Column:
+        def add(state: Column, item: Column) -> Column:
+            after, found = step(state["at"], item, prepared)
+            return F.struct(after.alias("at"), F.concat(state["out"], found).alias("out"))
+        return F.aggregate(part, F.struct(at.alias("at"), empty.alias("out")), add)
+
+    def stretch(all_items: Column) -> Callable[[Column, Column], Column]:
+        def go(state: Column, start: Column) -> Column:
+            found = once(F.slice(all_items, start, _STRIDE), lambda part: once(
+                prepare(state["at"], part), lambda p: through(part, state["at"], p)))
+            return once(found, lambda f: F.struct(
+                f["at"].alias("at"), F.concat(state["out"], F.array(f["out"])).alias("out")))
+        return go
+
+    def whole(all_items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(_STRIDE))
+        first = F.struct(F.lit(0).cast("bigint").alias("at"),
+                         F.array().cast(f"array<array<{kind}>>").alias("out"))
+        return F.aggregate(starts, first, stretch(all_items), lambda s: F.struct(
+            s["at"].alias("at"), F.flatten(s["out"]).alias("out")))
+
+    return once(items, whole)
+
+
 def _find(rule: Rule, text: Column) -> Column:
     """All spans of one rule: what lies between the matches gives their positions."""
     empty = F.array().cast(SPANS)
-    pattern = F.lit(rule.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     gaps = F.split(text, rule.pattern, -1)
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column, _: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         value = pair["match"] if not rule.group else F.regexp_extract(
             pair["match"], rule.pattern, rule.group)
         span = F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"))
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(
-            F.length(value) >= rule.least, F.concat(state["spans"], F.array(span)))
-            .otherwise(state["spans"]).alias("spans"))
+        return F.coalesce(end, start), F.when(F.length(value) >= rule.least,
+                                              F.array(span)).otherwise(empty)
 
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans"))
-    found = F.aggregate(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), first, add,
-                        lambda state: state["spans"])
+    found = _walk(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), SPAN, step)["out"]
     has_match = text.rlike(rule.pattern)
     if rule.anchor:
         has_match = text.contains(rule.anchor) & has_match
@@ -185,18 +225,19 @@ def new_ledger_dir(spark: SparkSession) -> str:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span replaced by ``mark``; overlapping spans become one."""
-    def add(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-            .alias("out"))
-
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, first, add, lambda s: F.concat(
-            s["out"], F.substring(text, s["at"] + 1, F.length(text)))))
+    def near(at: Column, part: Column) -> Column:
+        # Taking a piece of a text reads all of it: this is the text around one stretch of spans.
+        end = F.array_max(F.transform(part, lambda s: s["end"]))
+        return F.struct(at.alias("from"), F.substring(text, at + 1, end - at).alias("text"))
+
+    def step(at: Column, span: Column, near: Column) -> tuple[Column, Column]:
+        gap = F.substring(near["text"], at - near["from"] + 1, span["start"] - at)
+        return F.greatest(at, span["end"]), F.when(
+            span["start"] >= at, F.array(gap, F.lit(mark))).otherwise(F.array().cast("array<string>"))
+
+    hidden = F.transform(F.array(_walk(spans, "string", step, near)), lambda s: F.concat(
+        F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))[0]
+    return F.when(F.size(spans) == 0, text).otherwise(hidden)
 
 
 def redact_secrets(docs: DataFrame, ledger_dir: str, text_col: str = "text") -> DataFrame:
