@@ -5,6 +5,11 @@ keeps. Its result is stored as Parquet, and the next stage reads it from there,
 that fails can start again from what the one before it left.
 
     run(spark, "/data/corpus").write.parquet("/data/training")
+
+Odd input: a NULL or empty text has no language, so it goes in the first stage. Rows without an id
+are no copies of others, and rows that repeat an id count as copies of one document. A NULL
+language or source is a value of its own in the mix. Further columns stay as they are, whatever
+their names. An empty table gives an empty result.
 """
 
 from __future__ import annotations
