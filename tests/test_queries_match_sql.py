@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from martkit.plans import clean, extract, feed, reports, sales, sync
+from martkit.plans import clean, compare, extract, feed, reports, sales, sync
 from martkit.streaming import jobs as stream_jobs
 from martkit.streaming import live_totals
 
@@ -58,6 +58,8 @@ CASES = {
     "feed_late_lines": (feed.feed_late_lines, feed.FEED_LATE_LINES_SQL),
     "feed_merge_extract": (feed.feed_merge_extract, feed.MERGED_EXTRACT_SQL),
     "feed_stream_upsert": (stream_jobs.feed_stream_upsert, feed.MERGED_EXTRACT_SQL),
+    "derive_changes": (compare.derive_changes, compare.DERIVED_CHANGES_SQL),
+    "fill_missing": (compare.fill_missing, compare.FILLED_VALUES_SQL),
     "sync_model": (sync.sync_model, sync.SYNCED_FACTS_SQL),
     "live_sales_totals": (stream_jobs.live_sales_totals, live_totals.LIVE_TOTALS_SQL),
     "feed_dedupe_changes": (stream_jobs.feed_dedupe_changes, feed.DISTINCT_CHANGES_SQL),
