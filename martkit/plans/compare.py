@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.missing import any_missing, is_missing
+from martkit.operators.range_digests import (RANGE_WIDTH, differing_ranges, range_digests,
+                                             rows_in_ranges)
 from martkit.plans import sales
 from martkit.plans.clean import RAW_NUMBER_COLUMNS, RAW_TEXT_COLUMNS, sql_tokens
 from martkit.plans.feed import MERGED_EXTRACT_SQL, feed_merge_extract
@@ -52,6 +54,27 @@ def derive_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("Row_ID", "Change_Type", "changed_columns")
 
 
+def changes_by_range(earlier: DataFrame, later: DataFrame, key: str = "Row_ID",
+                     width: int = RANGE_WIDTH) -> DataFrame:
+    """What ``changes_between`` returns, but rows are joined only in key ranges that differ."""
+    columns = [c for c in earlier.columns if c != key]
+    digests = [range_digests(df, key, columns, width) for df in (earlier, later)]
+    ranges = cut_lineage(differing_ranges(*digests))
+    return changes_between(*[rows_in_ranges(df, key, ranges, width) for df in (earlier, later)],
+                           key)
+
+
+def reconcile_ranges(spark: SparkSession, source_dir: str, width: int = RANGE_WIDTH) -> DataFrame:
+    """Where the extract and its state after the feed differ: lines inserted, updated and deleted
+    in each range of ``width`` row numbers, without the ranges that are the same."""
+    found = changes_by_range(sales.raw_lines(spark, source_dir),
+                             feed_merge_extract(spark, source_dir), width=width)
+    first = (F.floor(F.col("Row_ID") / width) * width).cast("bigint")
+    return found.groupBy(first.alias("first_row_id")).agg(*[
+        F.count_if(F.col("Change_Type") == kind).alias(f"n_{kind}s")
+        for kind in ("insert", "update", "delete")])
+
+
 def most_frequent(rows: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     """(key, column_name, value): each column's most frequent value among the lines of a key that
     hold one; none where several are equally frequent."""
@@ -119,6 +142,15 @@ WHERE o.Row_ID IS NULL OR n.Row_ID IS NULL
    OR {' OR '.join(f'o.{c} IS DISTINCT FROM n.{c}' for c in _VALUES)}"""
 
 
+# The number of these rows in each range of 10,000 row numbers.
+CHANGED_RANGES_SQL = f"""
+SELECT Row_ID // 10000 * 10000 AS first_row_id,
+       count(*) FILTER (Change_Type = 'insert') AS n_inserts,
+       count(*) FILTER (Change_Type = 'update') AS n_updates,
+       count(*) FILTER (Change_Type = 'delete') AS n_deletes
+FROM ({DERIVED_CHANGES_SQL}) GROUP BY ALL"""
+
+
 def _filled_sql(key: str, column: str) -> str:
     gone = f"({{0}} IS NULL OR {{0}} IN {sql_tokens()})"
     return f"""

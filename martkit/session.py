@@ -104,7 +104,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _located(spark: SparkSession, path: str) -> tuple:
+def located(spark: SparkSession, path: str) -> tuple:
     """(file system, path), both as Hadoop objects, for a plain path or a URI."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
@@ -112,25 +112,25 @@ def _located(spark: SparkSession, path: str) -> tuple:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that holds it."""
-    fs, found = _located(spark, path)
+    fs, found = located(spark, path)
     return bool(fs.exists(found))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the file system that holds it."""
-    fs, found = _located(spark, path)
+    fs, found = located(spark, path)
     return bool(fs.exists(found)) and bool(fs.getFileStatus(found).isDirectory())
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system: the same text for `/data` and `file:///data`."""
-    fs, found = _located(spark, path)
+    fs, found = located(spark, path)
     return fs.makeQualified(found).toString()
 
 
 def path_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """(size, time of the last change) of a file or folder; None if there is none."""
-    fs, found = _located(spark, path)
+    fs, found = located(spark, path)
     if not fs.exists(found):
         return None
     return fs.getContentSummary(found).getLength(), fs.getFileStatus(found).getModificationTime()

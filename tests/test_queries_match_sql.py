@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from martkit.plans import (baskets, clean, compare, extract, feed, reports, sales, star,
-                           sync)
+from martkit.plans import (baskets, clean, compare, erasure, extract, feed, reports, sales,
+                           star, sync)
 from martkit.streaming import jobs as stream_jobs
 from martkit.streaming import live_totals
 
@@ -60,6 +60,8 @@ CASES = {
     "feed_merge_extract": (feed.feed_merge_extract, feed.MERGED_EXTRACT_SQL),
     "feed_stream_upsert": (stream_jobs.feed_stream_upsert, feed.MERGED_EXTRACT_SQL),
     "derive_changes": (compare.derive_changes, compare.DERIVED_CHANGES_SQL),
+    "reconcile_ranges": (compare.reconcile_ranges, compare.CHANGED_RANGES_SQL),
+    "erase_customer": (erasure.erase_customer, erasure.ERASED_ROWS_SQL),
     "products_bought_together": (baskets.products_bought_together, baskets.PRODUCT_PAIRS_SQL),
     "load_star": (star.load_star, star.STAR_LINES_SQL),
     "fill_missing": (compare.fill_missing, compare.FILLED_VALUES_SQL),
