@@ -6,10 +6,11 @@ holds a whole one. Vectors that are near in space are often near on one of the c
 query takes the rows in a window around its place on every curve, merges the windows and
 ranks the rows by their true distance.
 
-Windows alone find most neighbours only where vectors form groups. So the distance of the
-k-th row found is a bound for an exact check: the queries, in blocks of fixed size, pass
-over all rows, and only rows within a query's bound are compared further and ranked. With
-``complete=False`` the check is left out and the result is approximate.
+Windows find nearly all neighbours where vectors form groups, and fewer the more vectors there
+are without any. So the distance of the k-th row found is a bound for an exact check: the
+queries, in blocks of fixed size, pass over all rows, and rows within a query's bound that the
+windows missed are added. With ``complete=False`` the check is left out and the result is
+approximate.
 
 Vectors that are NULL, zero, or hold NULL or non-finite components take no part. All vectors
 must have one length. Equal distances go to the smaller id. Fewer rows than k give all of
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from martkit.operators.ordering import dense_ids
 from martkit.session import cut_lineage, read_table
 
-CURVES = 4
+CURVES = 24
 DIMENSIONS = 8
 BITS = 7
 WINDOW = 64
@@ -105,15 +106,15 @@ def _first_k(found: DataFrame, k: int) -> DataFrame:
 
 def window_neighbours(rows: DataFrame, k: int, curves: int = CURVES,
                       window: int = WINDOW) -> DataFrame:
-    """(query_id, rank, id, score): the nearest rows in the curve windows of each query.
+    """(query_id, row, id, score, rank): the nearest rows in the curve windows of each query.
 
     ``rows`` has (row, id, vector array<double>, is_query).
     """
     shape = rows.agg(F.max(F.size("vector")), F.sqrt(F.avg(F.aggregate(
         "vector", F.lit(0.0), lambda t, v: t + v * v) / F.size("vector")))).first()
     if shape[0] is None:
-        return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id",
-                           F.lit(0.0).alias("score")).limit(0)
+        return rows.select(F.col("id").alias("query_id"), "row", "id", F.lit(0.0).alias("score"),
+                           F.lit(1).alias("rank")).limit(0)
     keys = rows.select("row", "is_query", F.posexplode(
         curve_keys(F.col("vector"), shape[0], shape[1], curves)).alias("curve", "key"))
     placed = dense_ids(keys, ["key", "row"], id_col="place", start=0, group_col="curve")
@@ -128,13 +129,13 @@ def window_neighbours(rows: DataFrame, k: int, curves: int = CURVES,
     queries = rows.select(F.col("row").alias("query"), F.col("id").alias("query_id"),
                           F.col("vector").alias("wanted"))
     ranked = (pairs.join(queries, "query").join(rows.select("row", "id", "vector"), "row")
-              .select("query_id", "id", _distance(F.col("wanted"), F.col("vector")).alias("score")))
+              .select("query_id", "row", "id", _distance(F.col("wanted"), F.col("vector")).alias("score")))
     return _first_k(ranked, k)
 
 
 def _within_bounds(rows: DataFrame, ids: np.ndarray, own: np.ndarray, queries: np.ndarray,
                    bounds: np.ndarray, k: int) -> DataFrame:
-    """(query_id, id, score) of the rows within the bound of a query, at most k for each
+    """(query_id, row, id, score) of the rows within the bound of a query, at most k for each
     query and batch of rows."""
     norms = (queries ** 2).sum(axis=1)
 
@@ -147,16 +148,18 @@ def _within_bounds(rows: DataFrame, ids: np.ndarray, own: np.ndarray, queries: n
             square = norms[:, None] + (x ** 2).sum(axis=1) - 2 * queries @ x.T
             limit = (bounds ** 2 + 1e-9 * (1 + norms))[:, None]
             q, r = np.nonzero((square <= limit) & (own[:, None] != row))
-            exact = np.sqrt(((x[r] - queries[q]) ** 2).sum(axis=1))
+            # Added up from left to right, as ``_distance`` does, so that both give the same number.
+            exact = np.sqrt(np.add.accumulate((x[r] - queries[q]) ** 2, axis=1)[:, -1])
             order = np.lexsort([id_[r], exact, q])
             q, r, exact = q[order], r[order], exact[order]
             rank = np.arange(len(q)) - np.searchsorted(q, q)
             first = rank < k
             yield pa.RecordBatch.from_pydict({
-                "query_id": ids[q[first]], "id": id_[r[first]], "score": exact[first]})
+                "query_id": ids[q[first]], "row": row[r[first]], "id": id_[r[first]],
+                "score": exact[first]})
 
     return rows.select("row", "id", "vector").mapInArrow(
-        compare, "query_id bigint, id bigint, score double")
+        compare, "query_id bigint, row bigint, id bigint, score double")
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10,
@@ -169,26 +172,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10,
         F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query")))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    found = window_neighbours(rows, k, curves, window)
+    found = cut_lineage(window_neighbours(rows, k, curves, window))
     if not complete:
         return found.select("query_id", "rank", "id", "score")
     bound = (found.where(F.col("rank") == k).groupBy("query_id").agg(F.max("score").alias("bound")))
     asked = cut_lineage(rows.where("is_query").join(
         bound, F.col("id") == F.col("query_id"), "left").select("row", "id", "vector", "bound"))
     blocks = -(-asked.count() // QUERY_BLOCK)
-    result = None
+    result = found.drop("rank")
     for i in range(blocks):
         block = asked.where(F.pmod(F.xxhash64("row"), F.lit(blocks)) == i).toArrow().to_pandas()
-        if not len(block):
-            continue
-        part = _within_bounds(
-            rows, block["id"].to_numpy(np.int64), block["row"].to_numpy(np.int64),
-            np.stack(block["vector"].to_list()).astype(float),
-            block["bound"].fillna(np.inf).to_numpy(float), k)
-        result = part if result is None else result.unionByName(part)
-    if result is None:
-        return found.select("query_id", "rank", "id", "score")
-    return _first_k(result, k).select("query_id", "rank", "id", "score")
+        if len(block):
+            result = result.unionByName(_within_bounds(
+                rows, block["id"].to_numpy(np.int64), block["row"].to_numpy(np.int64),
+                np.stack(block["vector"].to_list()).astype(float),
+                block["bound"].fillna(np.inf).to_numpy(float), k))
+    return _first_k(result.distinct(), k).select("query_id", "rank", "id", "score")
 
 
 def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -33,6 +35,17 @@ def test_neighbours_match_brute_force(spark):
     assert sorted((r["query_id"], r["rank"], r["id"]) for r in got) == want
     near = nearest_neighbours(table, query, complete=False).collect()
     found = {(r["query_id"], r["id"]) for r in near} & {(q, i) for q, _, i in want}
-    assert len(found) >= 0.85 * len(want)
+    assert len(found) >= 0.95 * len(want)
     assert nearest_neighbours(table.limit(0), query).count() == 0
     assert nearest_neighbours(table.where("vec_id < 3"), query).count() == 2
+
+
+def test_curves_alone_find_the_neighbours_of_stored_vectors(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    query = F.col("vec_id") % 100 == 0
+    pairs = lambda df: {(r["query_id"], r["id"]): r["score"] for r in df.collect()}
+    exact = pairs(nearest_neighbours(table, query))
+    near = pairs(nearest_neighbours(table, query, complete=False))
+    shared = set(near) & set(exact)
+    assert len(shared) >= 0.9 * len(exact)
+    assert all(near[p] == exact[p] for p in shared)
