@@ -188,6 +188,14 @@ def fact_values(model: ModelSpec, id_col: str) -> list[Column]:
             for c in model.tables[model.fact_tables()[0]].columns]
 
 
+# Change numbers in one folder of the log of loaded changes.
+LOG_RANGE = 1_000_000
+
+
+def _log_range(change: str) -> Column:
+    return F.floor(F.col(change) / LOG_RANGE).cast("bigint")
+
+
 def append_increment(spark: SparkSession, model: ModelSpec, namespace: str,
                      new_lines: DataFrame, log_path: str) -> None:
     """Append new lines to a stored model: absent dimension members, then facts.
@@ -196,14 +204,17 @@ def append_increment(spark: SparkSession, model: ModelSpec, namespace: str,
     every planned fact (its id, change_seq and all fact columns) before the fact table is
     written, and the fact table then receives the logged facts it lacks. Changes already in
     the log are skipped, so a rerun, or a retry after a failure at any point, appends
-    nothing twice.
+    nothing twice. The log is divided by ranges of change numbers, and the new lines are
+    compared only with those of their own ranges.
     """
     fact = model.fact_tables()[0]
     fspec = model.tables[fact]
     logged = _read_log(spark, log_path)
     fresh = new_lines
     if logged is not None:
-        fresh = new_lines.join(logged.select(F.col("change_seq").alias("Change_Seq")),
+        ranges = [r[0] for r in new_lines.select(_log_range("Change_Seq")).distinct().collect()]
+        near = logged.where(F.col("_seq_range").isin(ranges))
+        fresh = new_lines.join(near.select(F.col("change_seq").alias("Change_Seq")),
                                "Change_Seq", "left_anti")
     fresh = cut_lineage(fresh)
 
@@ -219,7 +230,8 @@ def append_increment(spark: SparkSession, model: ModelSpec, namespace: str,
     numbered = dense_ids(staged, ["Change_Seq"], id_col="_id",
                          start=max(stored_max, logged_max) + 1)
     planned = numbered.select(*fact_values(model, "_id"), F.col("Change_Seq").alias("change_seq"))
-    planned.write.mode("append").parquet(log_path)
+    (planned.withColumn("_seq_range", _log_range("change_seq"))
+     .write.mode("append").partitionBy("_seq_range").parquet(log_path))
     log = spark.read.parquet(log_path)
     pending = log.where(F.col("id") > F.lit(stored_max)).select(*[c.name for c in fspec.columns])
     write_table(cut_lineage(pending), namespace, fact)

@@ -136,6 +136,17 @@ def test_incremental_load_appends_once(spark):
     assert {r[0]: r[1] for r in sales.load_snowflake(spark, src).collect()}["orders"] == main_rows
 
 
+def test_new_lines_meet_only_logged_changes_of_their_ranges(spark, monkeypatch):
+    monkeypatch.setattr(feed, "LOG_RANGE", 2)
+    src = make_source(spark, sf_dir("sf0.001"), BASE, FEED)
+    sales.clear_cache()
+    first = sorted(map(tuple, feed.incremental_load(spark, src).collect()))
+    assert [r[1] for r in first] == [13, 14]
+    log = f"{sales.prepare_append(spark, src, 'incremental')}/loaded_changes"
+    assert {f for f in os.listdir(log) if "=" in f} == {"_seq_range=6", "_seq_range=7"}
+    assert sorted(map(tuple, feed.incremental_load(spark, src).collect())) == first
+
+
 def test_stream_jobs_go_on_where_they_stopped(spark):
     src = make_source(spark, sf_dir("sf0.001"), BASE, FEED[:4])
     columns = ["change_seq", "id", "customer_id", "location_id", "product_id", "category_id"]
