@@ -22,16 +22,20 @@ _READ_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
                  "mode": "FAILFAST", "inferSchema": "false",
                  # Check every line's number of fields, whichever columns are used.
                  "columnPruning": "false"}
+# Lines in one file of an export. One task reads a whole file, so files must not grow with the table.
+ROWS_PER_FILE = 250_000
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
     """Write ``df`` as delimited text with a header, replacing earlier output at ``path``.
 
-    ``single_file`` writes one part file in the frame's current order (for exports that
-    must keep file order); otherwise each task writes its own part.
+    Each task writes its rows in files of at most ``ROWS_PER_FILE`` lines. The names of the files
+    follow the frame's order, so a sorted frame gives an export in file order, whatever its size.
+    ``single_file`` writes all rows in one task to one file, for small exports.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
+     .option("maxRecordsPerFile", "0" if single_file else str(ROWS_PER_FILE))
      .option("header", "true").option("sep", sep).option("quote", '"')
      .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").option("nullValue", "")

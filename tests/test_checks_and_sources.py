@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from martkit.operators.reconcile import compare_names
 from martkit.operators.validate import validate_tables
 from martkit.plans.model import model_from_frame
+from martkit.sources import csv_io
 from martkit.sources.csv_io import read_csv, read_csv_first_n, with_file_order, write_csv
 
 from .conftest import sf_dir
@@ -126,6 +127,21 @@ def test_file_order_and_first_n(spark):
     assert sorted(r["Row_ID"] for r in first) == list(range(1, 2001))
 
 
+def test_sorted_export_keeps_its_order_over_many_files(spark, monkeypatch):
+    """One task reads a whole file, so a large export has many."""
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 100)
+    df = spark.range(1, 1001).select(F.col("id").alias("Row_ID"))
+    path = tempfile.mkdtemp(prefix="martkit-csv-") + "/out"
+    write_csv(df.orderBy("Row_ID"), path)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) >= 10
+    numbered = with_file_order(spark, path).collect()
+    assert sorted((r["row_key"], int(r["Row_ID"])) for r in numbered) == [
+        (i, i) for i in range(1, 1001)]
+    first = read_csv_first_n(spark, path, 250, df.schema).collect()
+    assert sorted(r["Row_ID"] for r in first) == list(range(1, 251))
+
+
 def test_jdbc_declares_string_bounds(model):
     from martkit.sources.jdbc import column_types
 
