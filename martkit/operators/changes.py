@@ -8,7 +8,8 @@ an older change arriving later cannot bring a deleted row back.
 
 The target is stored as Parquet partitioned by a hash bucket of the key. A merge reads
 and rewrites only the buckets its changes touch (dynamic partition overwrite), so a
-small batch of changes does not rewrite the whole table.
+small batch of changes does not rewrite the whole table. Within these buckets only rows that
+may have a changed key are joined with the changes; the others are copied where they are.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.session import cut_lineage
+from martkit.operators.key_filter import split_by_keys
+from martkit.session import store_rows
 
 SEQ = "_change_seq"
 DELETED = "_deleted"
@@ -80,13 +82,14 @@ def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame,
     buckets = stored[0] if stored else LEAST_BUCKETS
     newest = latest_changes(changes, key, seq, kind, value_cols).withColumn(
         BUCKET, bucket_of(key, buckets))
-    newest = cut_lineage(newest)
+    newest = store_rows(newest)
     touched = [r[BUCKET] for r in newest.select(BUCKET).distinct().collect()]
     if not touched:
         return 0
     current = read_target(spark, target_path).where(F.col(BUCKET).isin(touched))
     cols = current.columns
-    cur = current.alias("cur")
+    near, untouched = split_by_keys(current, newest, key)
+    cur = near.alias("cur")
     new = newest.alias("new")
     joined = cur.join(new, F.col(f"cur.{key}") == F.col(f"new.{key}"), "full_outer")
     take_new = F.col(f"new.{seq}").isNotNull() & (
@@ -109,8 +112,8 @@ def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame,
                            F.lit(None).cast(current.schema[c].dataType)).otherwise(
                 F.col(f"new.{c}"))
         out.append(F.when(take_new, newer).otherwise(F.col(f"cur.{c}")).alias(c))
-    merged = cut_lineage(joined.select(*out))
-    write_target(merged, target_path, dynamic=True)
+    # The rows read are replaced only when all new files are complete.
+    write_target(joined.select(*out).unionByName(untouched), target_path, dynamic=True)
     return newest.count()
 
 
@@ -119,14 +122,15 @@ def changed_rows(spark: SparkSession, target_path: str, changes: DataFrame, key:
                  ) -> tuple[DataFrame, DataFrame]:
     """The live rows that merging ``changes`` into the stored target will remove, and those that
     it will add; a changed row is in both."""
-    newest = cut_lineage(latest_changes(changes, key, seq, kind, value_cols))
+    newest = store_rows(latest_changes(changes, key, seq, kind, value_cols))
     stored = read_target(spark, target_path)
     first = stored.select(BUCKETS).first()
     if first:
         touched = newest.select(bucket_of(key, first[0]).alias("b")).distinct().collect()
         stored = stored.where(F.col(BUCKET).isin([r[0] for r in touched]))
+    stored = split_by_keys(stored, newest, key)[0]
     known = stored.select(key, F.col(SEQ).alias("_applied"))
-    newer = cut_lineage(newest.join(known, key, "left").where(
+    newer = store_rows(newest.join(known, key, "left").where(
         F.col("_applied").isNull() | (F.col("_applied") < F.col(seq))))
     columns = [key, *value_cols]
     removed = live_rows(stored).join(newer.select(key), key, "left_semi").select(*columns)

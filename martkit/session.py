@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,6 +105,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_rows(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and return a frame reading it.
+
+    For many wide rows, which take several times less space than with ``cut_lineage``. Their order
+    and partitions are not kept.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def located(spark: SparkSession, path: str) -> tuple:
     """(file system, path), both as Hadoop objects, for a plain path or a URI."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,8 +7,10 @@ import os
 import tempfile
 
 
+from martkit.operators import changes
 from martkit.operators.changes import (initial_target, live_rows, merge_into_target,
                                        read_target, write_target)
+from martkit.operators.key_filter import split_by_keys
 from martkit.plans import feed, sales
 from martkit.streaming import feed_stream as fs
 from martkit.streaming import jobs
@@ -183,3 +185,25 @@ def test_split_reports_its_row_counts(spark, caplog):
     with caplog.at_level("INFO", logger="martkit"):
         sales.clean_and_split(spark, src)
     assert "rows: 5 raw, 4 clean, 3 main, 1 holdout" in caplog.text
+
+
+def test_merge_joins_only_rows_that_may_have_changed(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="martkit-merge-") + "/table"
+    base = spark.range(20_000).selectExpr("id AS k", "CAST(id AS string) AS v")
+    write_target(initial_target(base, "k"), path, dynamic=False)
+    joined = []
+
+    def split(rows, keys, key):
+        parts = split_by_keys(rows, keys, key)
+        joined.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(changes, "split_by_keys", split)
+    news = spark.range(50).selectExpr("id * 1000 AS k", "id AS seq", "IF(id = 3, 'delete', 'update') "
+                                      "AS kind", "'new' AS v")
+    assert merge_into_target(spark, path, news, "k", "seq", "kind", ["v"]) == 50
+    got = {r["k"]: r["v"] for r in live_rows(read_target(spark, path)).collect()}
+    want = {i: str(i) for i in range(20_000)} | {i * 1000: "new" for i in range(50)}
+    del want[3000]
+    assert got == want
+    assert joined and max(joined) < 2_000
