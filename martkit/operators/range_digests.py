@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.joins import small_side
+
 # Keys in one range.
 RANGE_WIDTH = 10_000
 # Up to so many ranges are named in the filter of a scan, which then skips other row groups; more
@@ -28,13 +30,17 @@ def _range(key: str, width: int) -> Column:
     return F.floor(F.col(key) / width).cast("bigint")
 
 
+def row_hashes(key: str, columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row's key and values. Equal rows have equal hashes."""
+    values = [F.col(f"`{c}`") for c in columns]
+    nulls = F.concat(F.lit(""), *[F.when(v.isNull(), "1").otherwise("0") for v in values])
+    return [F.xxhash64(F.lit(seed), F.col(key).cast("bigint"), nulls, *values) for seed in (1, 2)]
+
+
 def range_digests(df: DataFrame, key: str, columns: list[str],
                   width: int = RANGE_WIDTH) -> DataFrame:
     """(key_range, n_rows, digest) of each range of ``width`` keys that has rows."""
-    values = [F.col(f"`{c}`") for c in columns]
-    nulls = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
-    sums = [F.sum(F.xxhash64(F.lit(seed), F.col(key).cast("bigint"), nulls, *values)
-                  .cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    sums = [F.sum(h.cast("decimal(38,0)")).cast("string") for h in row_hashes(key, columns)]
     return (df.where(F.col(key).isNotNull()).groupBy(_range(key, width).alias("key_range"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.concat_ws(":", *sums).alias("digest")))
 
@@ -52,8 +58,8 @@ def rows_in_ranges(df: DataFrame, key: str, ranges: DataFrame,
     """The rows of ``df`` whose key lies in one of ``ranges``."""
     few = [r[0] for r in ranges.limit(LISTED_RANGES + 1).collect()]
     if len(few) > LISTED_RANGES:
-        return (df.withColumn("_range", _range(key, width))
-                .join(ranges.select(F.col("key_range").alias("_range")), "_range", "left_semi")
+        listed = small_side(ranges.select(F.col("key_range").alias("_range")))
+        return (df.withColumn("_range", _range(key, width)).join(listed, "_range", "left_semi")
                 .drop("_range"))
     k = F.col(key)
     return df.where(reduce(lambda a, b: a | b, [

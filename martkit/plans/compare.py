@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.missing import any_missing, is_missing
+from martkit.operators.key_filter import split_by_keys
 from martkit.operators.range_digests import (RANGE_WIDTH, differing_ranges, range_digests,
-                                             rows_in_ranges)
+                                             row_hashes, rows_in_ranges)
 from martkit.plans import sales
 from martkit.plans.clean import RAW_NUMBER_COLUMNS, RAW_TEXT_COLUMNS, sql_tokens
 from martkit.plans.feed import MERGED_EXTRACT_SQL, feed_merge_extract
-from martkit.session import cut_lineage, dataset_dir
+from martkit.session import cut_lineage, dataset_dir, store_rows
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +24,23 @@ ORDER_COLUMNS = ("Order_Date", "Ship_Date", "Ship_Mode", "Customer_Name", "Segme
 PRODUCT_COLUMNS = ("Category", "Sub_Category")
 
 
+def differing_keys(earlier: DataFrame, later: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """The keys of rows that one side lacks or that have other values there."""
+    old, new = (df.select(key, F.struct(*row_hashes(key, values)).alias(side))
+                for df, side in ((earlier, "_old"), (later, "_new")))
+    return (old.join(new, key, "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+            .select(key))
+
+
 def changes_between(earlier: DataFrame, later: DataFrame, key: str = "Row_ID") -> DataFrame:
     """(key, Change_Type, changed_columns, the later values) of every row that is not the same.
 
-    Values are the same if both are NULL, both NaN, or equal. A deleted row has no values.
+    Values are the same if both are NULL, both NaN, or equal. A deleted row has no values. First
+    only keys and hashes of the rows are joined, and then the rows of keys that differ.
     """
     values = [c for c in earlier.columns if c != key]
+    keys = store_rows(differing_keys(earlier, later, key, values))
+    earlier, later = (split_by_keys(df, keys, key)[0] for df in (earlier, later))
     old = earlier.select(F.col(key), F.struct(*values).alias("_old"))
     new = later.select(F.col(key), F.struct(*values).alias("_new"))
     changed = F.filter(F.array(*[

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import range_digests
+from martkit.operators.key_filter import split_by_keys
 from martkit.operators.reconcile import differing_cells, rebuild_wide
 from martkit.plans import compare, erasure, sales
 from martkit.plans.clean import read_main, read_parts, write_split, write_text_parts
@@ -106,3 +107,33 @@ def test_only_ranges_that_differ_are_joined(spark, monkeypatch, listed):
     assert sorted(tuple(r)[:2] for r in found.collect()) == [
         (-2, "update"), (31, "delete"), (200, "insert")]
     assert compare.changes_by_range(old.limit(0), old.limit(0)).count() == 0
+
+
+def test_only_rows_that_may_have_a_key_are_set_apart(spark):
+    rows = spark.range(10_000).selectExpr("IF(id = 0, NULL, id) AS id", "id AS v")
+    keys = spark.createDataFrame([(5,), (77,), (None,), (123_456,)], "id int")
+    near, rest = split_by_keys(rows, keys, "id")
+    found = {r["v"] for r in near.collect()}
+    assert {0, 5, 77} <= found and len(found) < 1_000
+    assert sorted([r["v"] for r in rest.collect()] + list(found)) == list(range(10_000))
+    assert split_by_keys(rows, keys.limit(0), "id")[0].count() == 0
+
+
+def test_changes_join_only_rows_of_keys_that_differ(spark, monkeypatch):
+    """Repeated and missing keys are compared like others."""
+    old = spark.range(5_000).selectExpr("id AS Row_ID", "CAST(id AS double) AS v").union(
+        spark.sql("SELECT 7L, 7.5D UNION ALL SELECT NULL, 1D"))
+    new = old.selectExpr("Row_ID", "IF(Row_ID = 9, double('NaN'), v) AS v").where(
+        "Row_ID IS NULL OR Row_ID <> 11")
+    joined = []
+
+    def split(rows, keys, key):
+        parts = split_by_keys(rows, keys, key)
+        joined.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(compare, "split_by_keys", split)
+    found = [(r["Row_ID"], r["Change_Type"]) for r in compare.changes_between(old, new).collect()]
+    assert sorted(found, key=str) == [(11, "delete"), (7, "update"), (7, "update"), (9, "update"),
+                                      (None, "delete"), (None, "insert")]
+    assert len(joined) == 2 and max(joined) < 1_000
