@@ -13,7 +13,7 @@ from martkit.operators.reconcile import differing_cells, rebuild_wide
 from martkit.plans import compare, erasure, sales
 from martkit.plans.clean import read_main, read_parts, write_split, write_text_parts
 from martkit.plans.load import ranked_main, table_folders, write_load
-from martkit.session import read_table
+from martkit.session import cut_lineage, read_table
 from martkit.sources.run_folder import RunFolder
 from martkit.sources.snapshots import latest_snapshot, publish, read_snapshot_table
 
@@ -137,3 +137,12 @@ def test_changes_join_only_rows_of_keys_that_differ(spark, monkeypatch):
     assert sorted(found, key=str) == [(11, "delete"), (7, "update"), (7, "update"), (9, "update"),
                                       (None, "delete"), (None, "insert")]
     assert len(joined) == 2 and max(joined) < 1_000
+
+
+def test_many_ranges_are_found_without_moving_rows(spark):
+    ranges = cut_lineage(spark.range(0, 600, 2).select(F.col("id").alias("key_range")))
+    rows = spark.range(6_000).withColumnRenamed("id", "k")
+    found = range_digests.rows_in_ranges(rows, "k", ranges, width=10)
+    assert sorted(r[0] for r in found.collect()) == [k for k in range(6_000) if k // 10 % 2 == 0]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
