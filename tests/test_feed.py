@@ -207,3 +207,24 @@ def test_merge_joins_only_rows_that_may_have_changed(spark, monkeypatch):
     del want[3000]
     assert got == want
     assert joined and max(joined) < 2_000
+
+
+def test_totals_look_up_only_rows_that_may_have_changed(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="martkit-changed-") + "/table"
+    write_target(initial_target(spark.range(20_000).selectExpr("id AS k", "'old' AS v"), "k"), path,
+                 dynamic=False)
+    joined = []
+
+    def split(rows, keys, key):
+        parts = split_by_keys(rows, keys, key)
+        joined.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(changes, "split_by_keys", split)
+    news = spark.createDataFrame([(5, 1, "update", "new"), (6, 2, "delete", None),
+                                  (30_000, 3, "insert", "new")], "k bigint, seq bigint, kind string, "
+                                 "v string")
+    removed, added = changes.changed_rows(spark, path, news, "k", "seq", "kind", ["v"])
+    assert sorted(tuple(r) for r in removed.collect()) == [(5, "old"), (6, "old")]
+    assert sorted(tuple(r) for r in added.collect()) == [(5, "new"), (30_000, "new")]
+    assert joined and max(joined) < 2_000
