@@ -3,6 +3,8 @@ identity groups equal a brute-force union of linked names."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from martkit.plans import extract, identity, sales, ship_days
 from martkit.session import read_table
 
@@ -73,3 +75,16 @@ def test_ship_days_model_beats_constant_guess(spark):
     model_mae = sum(r[1] for r in rows) / len(rows)
     baseline_mae = sum(abs(r[0] - mean) for r in rows) / len(rows)
     assert model_mae < 0.9 * baseline_mae
+
+
+def test_training_rows_are_spread_over_parts_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(ship_days, "ROWS_PER_TASK", 100)
+    rows = spark.range(1_000).selectExpr(
+        "id AS Row_ID", "CAST(id % 5 AS double) AS ship_days",
+        *[f"CAST(id % 3 AS string) AS {c}" for c in ship_days.FEATURES]).coalesce(1)
+    spread = ship_days.spread_rows(rows, 1_000)
+    sizes = [r[0] for r in spread.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 1_000 and len(sizes) == 10 and max(sizes) < 200
+    assert spread.exceptAll(rows.select(*spread.columns)).count() == 0
+    model = ship_days.fit_ship_days(spread)
+    assert model.transform(rows).where("prediction IS NOT NULL").count() == 1_000
