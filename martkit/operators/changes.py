@@ -87,6 +87,27 @@ def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame,
     if not touched:
         return 0
     current = read_target(spark, target_path).where(F.col(BUCKET).isin(touched))
+    # The rows read are replaced only when all new files are complete.
+    write_target(_merged(current, newest, key, seq, kind, buckets, delete_kind), target_path,
+                 dynamic=True)
+    return newest.count()
+
+
+def merged_once(base: DataFrame, changes: DataFrame, key: str, seq: str, kind: str,
+                value_cols: list[str], delete_kind: str = "delete") -> DataFrame:
+    """The live rows of ``base`` after ``changes``, for a merge whose target nobody updates later.
+
+    The same as a merge into a target that holds ``base``, without writing that target first.
+    """
+    newest = store_rows(latest_changes(changes, key, seq, kind, value_cols)
+                        .withColumn(BUCKET, F.lit(0)))
+    merged = _merged(initial_target(base, key, 1), newest, key, seq, kind, 1, delete_kind)
+    return live_rows(merged)
+
+
+def _merged(current: DataFrame, newest: DataFrame, key: str, seq: str, kind: str, buckets: int,
+            delete_kind: str) -> DataFrame:
+    """Target rows after the newest change of each key, which has the key's bucket."""
     cols = current.columns
     near, untouched = split_by_keys(current, newest, key)
     cur = near.alias("cur")
@@ -112,9 +133,7 @@ def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame,
                            F.lit(None).cast(current.schema[c].dataType)).otherwise(
                 F.col(f"new.{c}"))
         out.append(F.when(take_new, newer).otherwise(F.col(f"cur.{c}")).alias(c))
-    # The rows read are replaced only when all new files are complete.
-    write_target(joined.select(*out).unionByName(untouched), target_path, dynamic=True)
-    return newest.count()
+    return joined.select(*out).unionByName(untouched)
 
 
 def changed_rows(spark: SparkSession, target_path: str, changes: DataFrame, key: str, seq: str,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.scalars import parse_date
 from martkit.operators.changes import (initial_target, live_rows, merge_into_target,
-                                       read_target, write_target)
+                                       merged_once, read_target, write_target)
 from martkit.operators.joins import join_dimension
 from martkit.operators.ordering import dense_ids, first_seen
 from martkit.plans import sales
@@ -61,12 +61,12 @@ def feed_merge_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current state of every order line after the whole feed is applied."""
     base = sales.raw_lines(spark, source_dir)
     out_dir = f"{dataset_dir(spark, source_dir, 'merged_extract')}/run-{uuid.uuid4().hex}"
-    merged = merge_feed(spark, base, feed(spark, source_dir), f"{out_dir}/table",
-                        line_columns(spark, source_dir))
+    merged_once(base, feed(spark, source_dir), "Row_ID", "Change_Seq", "Change_Type",
+                line_columns(spark, source_dir)).write.parquet(f"{out_dir}/table")
     # Record which changes were applied.
     (distinct_changes(feed(spark, source_dir)).select("Change_Seq", "Row_ID", "Change_Type")
      .write.mode("overwrite").parquet(f"{out_dir}/applied_changes"))
-    return merged
+    return spark.read.schema(base.schema).parquet(f"{out_dir}/table")
 
 
 def feed_late_lines(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
