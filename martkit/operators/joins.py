@@ -45,6 +45,12 @@ def _hot_keys(df: DataFrame, keys: list[str], share: float, fraction: float) ->
     return [tuple(r[k] for k in keys) for r in rows]
 
 
+def _is_unique(df: DataFrame, key: str) -> bool:
+    """Whether every row has a value of ``key`` that no other row has."""
+    rows, values = df.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
+    return rows == values
+
+
 def _key_in(cols: list[Column], values: list[tuple]) -> Column:
     if not values:
         return F.lit(False)
@@ -63,7 +69,8 @@ def join_dimension(df: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]],
                    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
                    hot_share: float = HOT_KEY_SHARE,
                    salt_buckets: int = SALT_BUCKETS,
-                   keys_from: DataFrame | None = None) -> DataFrame:
+                   keys_from: DataFrame | None = None,
+                   row_key: str | None = None, spread_by: str | None = None) -> DataFrame:
     """Join dimension columns onto ``df`` by an exact, part-by-part key.
 
     ``pairs`` maps row columns to dimension key columns; a NULL part never matches.
@@ -73,6 +80,12 @@ def join_dimension(df: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]],
     joins by shuffle, with keys holding more than ``hot_share`` of ``df`` salted. They are
     looked for in ``keys_from`` if it has the key columns, so that a ``df`` that is itself a
     chain of joins is not computed for it.
+
+    ``row_key`` may name a column that tells the rows of ``df`` and ``keys_from`` apart. For a large
+    dimension, only it and the keys are then sent to the dimension's rows, and what is found there
+    is joined back by it, so that wide rows move once for any number of large dimensions.
+    ``spread_by`` names a column of many values that spreads the rows of a hot key; without it their
+    whole content does, and every column must be moved.
     """
     kcols = [f"_lk{i}" for i in range(len(pairs))]
     d = dim.select(*[F.col(dc).alias(k) for k, (_, dc) in zip(kcols, pairs)],
@@ -87,16 +100,21 @@ def join_dimension(df: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]],
         return df.join(F.broadcast(d), cond_for(df, d), how).drop(*kcols)
 
     known = keys_from is not None and set(fact_keys) <= set(keys_from.columns)
+    if row_key and known and _is_unique(keys_from, row_key):
+        thin = keys_from.select(F.col(row_key).alias("_row"), *fact_keys)
+        found = join_dimension(thin, dim, pairs, take, how, max_broadcast_rows, hot_share,
+                               salt_buckets, keys_from, spread_by="_row").select("_row", *take)
+        return df.join(found, F.col(row_key) == F.col("_row"), how).drop("_row")
     hot = _hot_keys(keys_from if known else df, fact_keys, hot_share, HOT_KEY_SAMPLE)
     if not hot:
         return df.join(d, cond_for(df, d), how).drop(*kcols)
 
-    # A hot key's rows spread over `salt_buckets` values by a hash of the whole row; its
+    # A hot key's rows spread over `salt_buckets` values by a hash; its
     # single dimension row is copied once per salt value. Rows with a NULL key match nothing
     # and spread likewise.
     is_hot_row = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in fact_keys],
                         _key_in([F.col(c) for c in fact_keys], hot))
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in ([spread_by] if spread_by else df.columns)])
     probe = df.withColumn("_salt", F.when(is_hot_row, F.pmod(row_hash, F.lit(salt_buckets)))
                           .otherwise(F.lit(0)).cast("int"))
     is_hot_dim = _key_in([F.col(c) for c in kcols], hot)

@@ -3,8 +3,7 @@
 None of these puts all rows in one task. Dense ids sort by range (Spark samples the key
 to balance the ranges), materialise the sorted rows once, count rows per sorted
 partition, and add each partition's offset to the row's position inside it. Rows with a
-unique whole-number key need no common sort: fixed ranges of the key are counted and then
-numbered one by one. Exact samples bucket rows by a prefix of their hash, count buckets, and
+unique whole-number key need no sort: bitmaps of the keys tell each row its place. Exact samples bucket rows by a prefix of their hash, count buckets, and
 find the cut-off key in the one bucket that holds it.
 """
 
@@ -67,22 +66,51 @@ def dense_ids(df: DataFrame, order_by: list[Column | str], id_col: str = "id",
 
 # Width of a key range that one task numbers; unique keys put no more rows than this in it.
 KEY_RANGE = 250_000
+# Keys in one bitmap (4 KB), and the most bitmaps that every task gets (64 MB).
+BITMAP_KEYS = 32_768
+MOST_BITMAPS = 16_384
 
 
 def ids_by_key(df: DataFrame, key: str, id_col: str = "id", keys_from: DataFrame | None = None,
-               width: int = KEY_RANGE) -> DataFrame:
+               width: int = KEY_RANGE, most_bitmaps: int = MOST_BITMAPS) -> DataFrame:
     """Add ``id_col`` = 1, 2, ... in the order of ``key``, a unique whole number.
 
-    Rows are counted by fixed ranges of the key, and a range's rows are numbered after all
-    smaller ranges. ``keys_from`` may name a frame with the same keys that is cheaper to
-    count, such as the stored rows from which ``df`` was joined together. Meant for row
-    numbers, which lie close together: there is one range for each ``width`` of them.
+    Bitmaps say which keys there are, and a row's id is the number of keys up to its own, so rows
+    are numbered where they are. ``keys_from`` may name a frame with the same keys that is cheaper
+    to read, such as the stored rows from which ``df`` was joined together. Meant for row numbers,
+    which lie close together. Keys that need more than ``most_bitmaps`` or that are not unique are
+    numbered by ranges of ``width`` keys instead, which moves the rows.
     """
+    number = F.col(key).cast("bigint")
+    block, place = F.shiftright(number, 15), number.bitwiseAND(F.lit(BITMAP_KEYS - 1))
+    source = df if keys_from is None else keys_from
+    keys = source.where(number.isNotNull()).select(block.alias("_block"), place.alias("_place"))
+    bitmaps = cut_lineage(keys.repartition("_block").groupBy("_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.bitmap_construct_agg("_place").alias("_bits")))
+    blocks, rows, distinct = bitmaps.agg(F.count(F.lit(1)), F.sum("_n"),
+                                         F.sum(F.bitmap_count("_bits"))).first()
+    if blocks > most_bitmaps or rows != distinct:
+        return _ids_by_range(df, key, id_col, source, width)
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counted = bitmaps.select(F.col("_block").alias("_in_block"), "_bits",
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # The whole bytes before the key's own, and the bits of that byte up to the key.
+    position = F.expr(
+        "_before + bitmap_count(substring(_bits, 1, CAST(_place DIV 8 AS INT)))"
+        " + bit_count(CAST(conv(hex(substring(_bits, CAST(_place DIV 8 AS INT) + 1, 1)), 16, 10) AS INT)"
+        " & (shiftleft(2, CAST(_place % 8 AS INT)) - 1))")
+    return (df.withColumn("_place", place).join(F.broadcast(counted), block == F.col("_in_block"))
+            .select(*df.columns, position.cast("bigint").alias(id_col)))
+
+
+def _ids_by_range(df: DataFrame, key: str, id_col: str, keys_from: DataFrame,
+                  width: int) -> DataFrame:
+    """Ids as ``ids_by_key`` gives them: rows are counted by fixed ranges of the key, and a range's
+    rows are numbered after all smaller ranges."""
     def bucket(c: str) -> Column:
         return F.floor(F.col(c) / width)
 
-    counts = ((df if keys_from is None else keys_from).groupBy(bucket(key).alias("_range"))
-              .agg(F.count(F.lit(1)).alias("_n")))
+    counts = keys_from.groupBy(bucket(key).alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0))
                             .alias("_before"))

@@ -99,6 +99,7 @@ class SplitResult:
     holdout_rows: int
     n_cols: int
     cut: object
+    seed: int = SPLIT_SEED
 
 
 def write_split(spark: SparkSession, raw: DataFrame, aliases: DataFrame, out_dir: str,
@@ -107,34 +108,39 @@ def write_split(spark: SparkSession, raw: DataFrame, aliases: DataFrame, out_dir
     """Run the cleaning and split job and store its rows in a new folder of ``out_dir``.
 
     The raw extract is read once: its rows are counted on the way, and ``parts`` holds the typed
-    complete rows as Parquet with their sample hash. The holdout is the first round(0.2 n) rows in
-    hash order; finding the cut reads only the stored hashes. Earlier results stay as they are.
+    complete rows as Parquet. The holdout is the first round(0.2 n) rows in the order of their hash,
+    which is computed from the stored keys when it is needed: stored, it would take as much space as
+    all other columns. Earlier results stay as they are.
     """
     run_dir = f"{out_dir}/run-{uuid.uuid4().hex}"
     parts_path = f"{run_dir}/parts"
     seen = Observation()
     counted = raw.observe(seen, F.count(F.lit(1)).alias("n"))
-    with_sample_hash(clean_rows(counted, aliases), key, seed).write.parquet(parts_path)
-    n_clean, n_holdout, cut = find_sample_cut(spark.read.parquet(parts_path), key, fraction)
+    clean_rows(counted, aliases).write.parquet(parts_path)
+    hashed = with_sample_hash(spark.read.parquet(parts_path).select(key), key, seed)
+    n_clean, n_holdout, cut = find_sample_cut(hashed, key, fraction)
     res = SplitResult(parts_path, f"{run_dir}/main", f"{run_dir}/holdout", seen.get["n"],
-                      n_clean, n_clean - n_holdout, n_holdout, len(raw.columns), cut)
+                      n_clean, n_clean - n_holdout, n_holdout, len(raw.columns), cut, seed)
     log.info("rows: %d raw, %d clean, %d main, %d holdout", res.raw_rows, res.clean_rows,
              res.main_rows, res.holdout_rows)
     return res
 
 
 def write_text_parts(spark: SparkSession, res: SplitResult, columns: list[str]) -> None:
-    """Write the main part and the holdout as delimited text with a header, if not yet there."""
+    """Write the main part and the holdout as delimited text with a header, if not yet there.
+
+    The files are compressed (gzip), which Spark and pandas undo when they read them.
+    """
     parts = read_parts(spark, res, columns)
     for path, rows in ((res.main_csv, ~F.col("in_holdout")), (res.holdout_csv, F.col("in_holdout"))):
         if not path_exists(spark, f"{path}/_SUCCESS"):
-            write_csv(parts.where(rows).drop("in_holdout"), path)
+            write_csv(parts.where(rows).drop("in_holdout"), path, compression="gzip")
 
 
 def read_parts(spark: SparkSession, res: SplitResult, columns: list[str],
                key: str = "Row_ID") -> DataFrame:
     """The stored cleaned rows, columns in ``columns`` order plus ``in_holdout``."""
-    stored = spark.read.parquet(res.parts_path)
+    stored = with_sample_hash(spark.read.parquet(res.parts_path), key, res.seed)
     return stored.select(*columns, sample_flag(res.cut, key).alias("in_holdout"))
 
 

@@ -80,10 +80,11 @@ def build_facts(wide: DataFrame, model: ModelSpec, table: str,
     needed += [src for fk in spec.foreign_keys for src, _ in _ref_key(model, fk)]
     needed += list(keep)
     staged = wide.select(*dict.fromkeys(needed))
-    for fk in spec.foreign_keys:
+    # Small dimensions first: their ids take the place of text before large ones move the rows.
+    for fk in sorted(spec.foreign_keys, key=lambda fk: dims[fk.ref_table].count()):
         staged = join_dimension(staged, dims[fk.ref_table], _ref_key(model, fk),
                                 {fk.name: model.tables[fk.ref_table].primary_key.name},
-                                keys_from=wide)
+                                keys_from=wide, row_key=order_col)
     kept = [order_col] + [c.source_column for c in spec.attributes]
     kept += [fk.name for fk in spec.foreign_keys] + list(keep)
     numbered = ids_by_key(staged.select(*dict.fromkeys(kept)), order_col, "_id", keys_from=wide)

@@ -26,7 +26,8 @@ _READ_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
 ROWS_PER_FILE = 250_000
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False,
+              compression: str = "none") -> None:
     """Write ``df`` as delimited text with a header, replacing earlier output at ``path``.
 
     Each task writes its rows in files of at most ``ROWS_PER_FILE`` lines. The names of the files
@@ -37,7 +38,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
     (out.write.mode("overwrite")
      .option("maxRecordsPerFile", "0" if single_file else str(ROWS_PER_FILE))
      .option("header", "true").option("sep", sep).option("quote", '"')
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+     .option("compression", compression).option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").option("nullValue", "")
      .option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
