@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from martkit.operators.joins import join_dimension
+from martkit.operators.key_filter import split_by_keys
 from martkit.plans.model import ModelSpec
+from martkit.session import store_rows
 
 RTOL = 1e-4
 ATOL = 1e-4
@@ -53,7 +55,7 @@ def rebuild_wide(tables: dict[str, DataFrame], model: ModelSpec, fact: str) -> D
             take[prefix + "_present"] = parent.primary_key.name
             staged = join_dimension(staged, tables[fk.ref_table],
                                     [(fk_col, parent.primary_key.name)], take, how="inner",
-                                    keys_from=facts)
+                                    keys_from=facts, spread_by=f"f__{spec.primary_key.name}")
             for c in wanted:
                 cols[c.source_column] = prefix + c.name
             next_frontier += [(p, prefix + p.name) for p in deeper]
@@ -74,6 +76,55 @@ def numbers_match(a: Column, b: Column, rtol: float = RTOL, atol: float = ATOL)
     return F.when(a.isNull() | b.isNull(), a.isNull() & b.isNull()).otherwise(close)
 
 
+def _hashed_values(df: DataFrame, infinite: float, columns: list[str]) -> dict[str, Column]:
+    """Columns as they are compared: text as it is and numbers as doubles. An infinite number matches
+    no other, so each side has its own mark for it, ``infinite``."""
+    return {c: F.when(F.abs(F.col(c).cast("double")) == float("inf"), infinite)
+            .otherwise(F.col(c).cast("double"))
+            if isinstance(df.schema[c].dataType, NumericType) else F.col(c) for c in columns}
+
+
+def _digests(df: DataFrame, key: str, values: dict[str, Column]) -> dict[str, tuple]:
+    """Two sums for each value, over hashes of the key with it, and for '' those of the key alone.
+
+    Equal sums mean equal values for every key. They add up over tasks, so no row is moved. Each
+    sums up a signed half of the hash, which stays far from overflow for any number of rows.
+    """
+    hashes = {"": F.xxhash64(F.col(key).cast("bigint"))}
+    for name, v in values.items():
+        hashes[name] = F.xxhash64(F.col(key).cast("bigint"), v.isNull().cast("int"), v)
+    sums = [F.sum(part) for h in hashes.values()
+            for part in (F.shiftright(h, 32), F.shiftright(F.shiftleft(h, 32), 32))]
+    found = df.agg(F.count(key), *sums).first()
+    return {name: (found[0], found[2 * i + 1], found[2 * i + 2]) for i, name in enumerate(hashes)}
+
+
+def columns_to_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                    columns: list[str], right_part: DataFrame | None = None
+                    ) -> tuple[bool, list[str], int, int]:
+    """(whether both sides have the same keys, columns that may differ, rows left, rows right).
+
+    Columns whose digests are equal have the same values on both sides and need no join of rows.
+    ``right_part`` may hold some columns of ``right``
+    for the same keys, or for more of them. If the keys are the same, these columns are read there,
+    and the joins from which ``right`` is made don't carry them.
+    """
+    l = _digests(left, left_key, _hashed_values(left, 1.0, columns))
+    there = [c for c in columns if right_part is not None and c in right_part.columns]
+    r = _digests(right, right_key, _hashed_values(right, 2.0, [c for c in columns if c not in there]))
+    if there:
+        part = _digests(right_part, right_key, _hashed_values(right_part, 2.0, there))
+        if part[""] != r[""]:
+            part = _digests(right, right_key, _hashed_values(right, 2.0, there))
+        r |= part
+
+    def alike(c: str) -> bool:
+        kinds = [df.schema[c].dataType for df in (left, right)]
+        return kinds[0] == kinds[1] or all(isinstance(k, NumericType) for k in kinds)
+
+    return l[""] == r[""], [c for c in columns if l[c] != r[c] or not alike(c)], l[""][0], r[""][0]
+
+
 def _compared(left: DataFrame, right: DataFrame, columns: list[str], rtol: float,
               atol: float) -> list[Column]:
     """A struct (column_name, left_value, right_value, differs) for each column of joined
@@ -92,15 +143,39 @@ def _compared(left: DataFrame, right: DataFrame, columns: list[str], rtol: float
     return cells
 
 
+def _rows_of_differing_keys(left: DataFrame, right: DataFrame, keys: list[str],
+                            columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the rows of keys for which they hold the same rows.
+
+    Only two hashes of each row are moved: those of the left add up to a key's sum, those of the
+    right are taken from it, and what remains is 0 where both are the same.
+    """
+    group = F.xxhash64(*[F.col(c).isNull() for c in keys], *[F.col(c) for c in keys])
+    signed = []
+    for df, sign in ((left, 1), (right, -1)):
+        values = _hashed_values(df, float(sign), columns).values()
+        row = F.xxhash64(*[v.isNull() for v in values], *values)
+        signed.append(df.select(group.alias("_group"), F.lit(sign).alias("_n"),
+                                (F.shiftright(row, 32) * sign).alias("_high"),
+                                (F.shiftright(F.shiftleft(row, 32), 32) * sign).alias("_low")))
+    differing = store_rows(signed[0].unionByName(signed[1]).groupBy("_group")
+                           .agg(*[F.sum(c).alias(c) for c in ("_n", "_high", "_low")])
+                           .where("_n <> 0 OR _high <> 0 OR _low <> 0").select("_group"))
+    return tuple(split_by_keys(df.withColumn("_group", group), differing, "_group")[0]
+                 .drop("_group") for df in (left, right))
+
+
 def differing_by_content(left: DataFrame, right: DataFrame, keys: list[str],
                          columns: list[str], rtol: float = RTOL, atol: float = ATOL) -> DataFrame:
     """One row per differing cell of two tables that share no row id.
 
     Rows pair when their ``keys`` are equal and they have the same rank (`pair_no`) among the
     rows of their side with these keys, in the order of ``columns``. A row without a partner
-    gives one row with column_name 'left only' or 'right only'. The rows of one key are ranked
-    in one task, so the keys should nearly identify a row.
+    gives one row with column_name 'left only' or 'right only'. Only keys whose rows are not the
+    same on both sides are compared row by row. The rows of one key are ranked in one task, so the keys should nearly identify a row.
     """
+    right = store_rows(right.select(*keys, *columns))
+    left, right = _rows_of_differing_keys(left, right, keys, columns)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*columns)).cast("bigint")
     pair = [*keys, "pair_no"]
 
@@ -122,13 +197,16 @@ def differing_by_content(left: DataFrame, right: DataFrame, keys: list[str],
 
 def differing_cells(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                     columns: list[str], report_key: str, rtol: float = RTOL,
-                    atol: float = ATOL) -> DataFrame:
+                    atol: float = ATOL, right_part: DataFrame | None = None) -> DataFrame:
     """One row per differing cell of rows paired on ``left_key`` = ``right_key``.
 
     Columns align by name. Numbers compare within tolerance (storage types ignored), all
     else exactly, NULL only with NULL. A left row without a partner gives one row with
-    column_name '*'. Output: ``report_key``, column_name, left_value, right_value.
+    column_name '*'. Output: ``report_key``, column_name, left_value, right_value. Only columns that
+    differ somewhere, by their digests, are joined; for ``right_part`` see ``columns_to_join``.
     """
+    differing = columns_to_join(left, right, left_key, right_key, columns, right_part)[1]
+    columns = differing or columns[:1]
     lsel = left.select(F.col(left_key).alias("_key"), F.col(report_key).alias("_report"),
                        *[F.col(c).alias(f"l__{c}") for c in columns])
     rsel = right.select(F.col(right_key).alias("_rkey"), F.lit(True).alias("_present"),
@@ -147,10 +225,16 @@ def differing_cells(left: DataFrame, right: DataFrame, left_key: str, right_key:
 
 
 def count_differences(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                      columns: list[str], rtol: float = RTOL, atol: float = ATOL
+                      columns: list[str], rtol: float = RTOL, atol: float = ATOL,
+                      right_part: DataFrame | None = None
                       ) -> tuple[int, int, int, dict[str, int]]:
-    """(left rows, right rows, left rows without a partner, differing cells by column), from
-    one join of ``left_key`` with ``right_key``; cells compare as in ``differing_cells``."""
+    """(left rows, right rows, left rows without a partner, differing cells by column) for rows
+    paired on ``left_key`` = ``right_key``; cells compare as in ``differing_cells``."""
+    none = dict.fromkeys(columns, 0)
+    same_keys, columns, n_left, n_right = columns_to_join(left, right, left_key, right_key, columns,
+                                                          right_part)
+    if same_keys and not columns:
+        return n_left, n_right, 0, none
     lsel = left.select(F.col(left_key).alias("_lkey"), *[F.col(c).alias(f"l__{c}") for c in columns])
     rsel = right.select(F.col(right_key).alias("_rkey"),
                         *[F.col(c).alias(f"r__{c}") for c in columns])
@@ -160,7 +244,7 @@ def count_differences(left: DataFrame, right: DataFrame, left_key: str, right_ke
     found = joined.agg(F.count("_lkey"), F.count("_rkey"),
                        F.count_if(F.col("_rkey").isNull()),
                        *[F.count_if(paired & cell["differs"]) for cell in cells]).first()
-    return found[0], found[1], found[2], dict(zip(columns, found[3:]))
+    return found[0], found[1], found[2], none | dict(zip(columns, found[3:]))
 
 
 def compare_names(expected: DataFrame, actual: DataFrame, on: list[str]) -> DataFrame:

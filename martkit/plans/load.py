@@ -104,6 +104,14 @@ def rebuild_from_store(spark: SparkSession, model: ModelSpec, namespace: str) ->
     return rebuild_wide(stored_tables(spark, model, namespace), model, fact)
 
 
+def stored_fact_values(spark: SparkSession, model: ModelSpec, namespace: str) -> DataFrame:
+    """Those columns of the rebuilt wide table that the fact table itself holds, with ``id``."""
+    spec = model.tables[model.fact_tables()[0]]
+    return read_stored(spark, namespace, spec.name).select(
+        F.col(spec.primary_key.name).alias("id"),
+        *[F.col(c.name).alias(c.source_column) for c in spec.attributes])
+
+
 def ranked_main(main: DataFrame, order_col: str = "Row_ID") -> DataFrame:
     """``main`` with ``_rank`` 1..n by ``order_col``: the fact id each row should get."""
     return ids_by_key(main, order_col, "_rank", keys_from=main)
@@ -115,7 +123,8 @@ def reconcile_with_store(spark: SparkSession, main: DataFrame, model: ModelSpec,
     wide_cols = model.source_columns()
     right = rebuild_from_store(spark, model, namespace)
     left = ranked_main(main.select(order_col, *wide_cols), order_col)
-    return differing_cells(left, right, "_rank", "id", wide_cols, order_col)
+    return differing_cells(left, right, "_rank", "id", wide_cols, order_col,
+                           right_part=stored_fact_values(spark, model, namespace))
 
 
 def schema_findings(spark: SparkSession, model: ModelSpec, namespace: str) -> list[tuple]:
@@ -138,7 +147,9 @@ def verify_load(spark: SparkSession, main: DataFrame, model: ModelSpec, namespac
     wide_cols = model.source_columns()
     right = rebuild_from_store(spark, model, namespace)
     left = ranked_main(main.select(order_col, *wide_cols), order_col)
-    l_rows, r_rows, alone, per_col = count_differences(left, right, "_rank", "id", wide_cols)
+    l_rows, r_rows, alone, per_col = count_differences(
+        left, right, "_rank", "id", wide_cols,
+        right_part=stored_fact_values(spark, model, namespace))
     shape = abs(l_rows - r_rows) + abs(len(wide_cols) - (len(right.columns) - 1))
     rows.append(("shape", "rebuild", shape))
     if fail and any(n for _, _, n in rows):
