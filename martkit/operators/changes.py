@@ -97,19 +97,23 @@ def merged_once(base: DataFrame, changes: DataFrame, key: str, seq: str, kind: s
                 value_cols: list[str], delete_kind: str = "delete") -> DataFrame:
     """The live rows of ``base`` after ``changes``, for a merge whose target nobody updates later.
 
-    The same as a merge into a target that holds ``base``, without writing that target first.
+    The same as a merge into a target that holds ``base``, without writing that target first. The
+    changes are read twice but moved once: the join takes them as they are grouped by key.
     """
-    newest = store_rows(latest_changes(changes, key, seq, kind, value_cols)
-                        .withColumn(BUCKET, F.lit(0)))
-    merged = _merged(initial_target(base, key, 1), newest, key, seq, kind, 1, delete_kind)
+    newest = latest_changes(changes, key, seq, kind, value_cols).withColumn(BUCKET, F.lit(0))
+    merged = _merged(initial_target(base, key, 1), newest, key, seq, kind, 1, delete_kind,
+                     keys=changes.where(F.col(key).isNotNull()))
     return live_rows(merged)
 
 
 def _merged(current: DataFrame, newest: DataFrame, key: str, seq: str, kind: str, buckets: int,
-            delete_kind: str) -> DataFrame:
-    """Target rows after the newest change of each key, which has the key's bucket."""
+            delete_kind: str, keys: DataFrame | None = None) -> DataFrame:
+    """Target rows after the newest change of each key, which has the key's bucket.
+
+    ``keys`` may hold the same keys as ``newest``, repeated or not, where they are cheaper to read.
+    """
     cols = current.columns
-    near, untouched = split_by_keys(current, newest, key)
+    near, untouched = split_by_keys(current, newest if keys is None else keys, key)
     cur = near.alias("cur")
     new = newest.alias("new")
     joined = cur.join(new, F.col(f"cur.{key}") == F.col(f"new.{key}"), "full_outer")

@@ -5,6 +5,15 @@ from __future__ import annotations
 from martkit.operators.changes import merged_once
 
 
+def test_changes_move_once(spark):
+    base = spark.range(100).selectExpr("id AS k", "'a' AS v")
+    changes = spark.createDataFrame([(1, "update", 2, "new")], "seq bigint, kind string, k bigint, v string")
+    merged = merged_once(base, changes, "k", "seq", "kind", ["v"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # Changes are grouped by key and joined there; the lines that may have changed come to them.
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2
+
+
 def test_merge_of_a_whole_feed(spark):
     base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k bigint, v string")
     changes = spark.createDataFrame([(5, "update", 2, "new"), (4, "update", 2, "old"),
