@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import join_dimension
+from martkit.operators.joins import BROADCAST_MAX_ROWS, join_dimension
 from martkit.operators.ordering import dense_ids, first_seen, ids_by_key
 from martkit.plans.model import ModelSpec, TableSpec
 
@@ -72,7 +72,7 @@ def _typed(df: DataFrame, spec: TableSpec, extra: list[str] = ()) -> DataFrame:
 
 def build_facts(wide: DataFrame, model: ModelSpec, table: str,
                 dims: dict[str, DataFrame], order_col: str = ORDER_COL,
-                keep: list[str] = ()) -> DataFrame:
+                keep: list[str] = (), max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """One fact per input row, repeats included, ids 1..n in the order of the unique
     ``order_col``."""
     spec = model.tables[table]
@@ -80,11 +80,16 @@ def build_facts(wide: DataFrame, model: ModelSpec, table: str,
     needed += [src for fk in spec.foreign_keys for src, _ in _ref_key(model, fk)]
     needed += list(keep)
     staged = wide.select(*dict.fromkeys(needed))
+    sizes = {fk.ref_table: dims[fk.ref_table].count() for fk in spec.foreign_keys}
+    # Rows that move once anyway can take the only large dimension's key along. With several large
+    # ones, only keys go to the dimensions, and the rows move once to meet what was found there.
+    several = sum(n > max_broadcast_rows for n in sizes.values()) > 1
     # Small dimensions first: their ids take the place of text before large ones move the rows.
-    for fk in sorted(spec.foreign_keys, key=lambda fk: dims[fk.ref_table].count()):
+    for fk in sorted(spec.foreign_keys, key=lambda fk: sizes[fk.ref_table]):
         staged = join_dimension(staged, dims[fk.ref_table], _ref_key(model, fk),
                                 {fk.name: model.tables[fk.ref_table].primary_key.name},
-                                keys_from=wide, row_key=order_col)
+                                max_broadcast_rows=max_broadcast_rows, keys_from=wide,
+                                row_key=order_col if several else None, spread_by=order_col)
     kept = [order_col] + [c.source_column for c in spec.attributes]
     kept += [fk.name for fk in spec.foreign_keys] + list(keep)
     numbered = ids_by_key(staged.select(*dict.fromkeys(kept)), order_col, "_id", keys_from=wide)

@@ -10,6 +10,9 @@ import pytest
 from martkit.operators.joins import join_dimension
 from martkit.operators.ordering import ids_by_key
 from martkit.plans.clean import write_split, write_text_parts
+from martkit.plans.model import model_from_frame
+from martkit.plans.normalize import build_facts, build_model
+from tests.conftest import sf_dir
 from tests.helpers import ALIASES, LINE_SCHEMA, line
 
 
@@ -48,6 +51,23 @@ def test_large_dimension_finds_the_same_by_thin_rows(spark):
     assert {r["n"]: r["dim_id"] for r in found.collect()} == {1: 10, 2: 20, 3: None, 4: 10, 5: None}
 
 
+def _fact_plan(spark, model_dir, most_rows):
+    model = model_from_frame(spark.read.parquet(os.path.join(model_dir, "model_columns.parquet")))
+    lines = [line(n, f"Customer {n % 5}", f"Saw {n % 4}") for n in range(1, 21)]
+    wide = spark.createDataFrame(lines, LINE_SCHEMA)
+    dims = build_model(wide, model)
+    facts = build_facts(wide, model, "orders", dims, max_broadcast_rows=most_rows)
+    expected = dims["orders"].collect()
+    assert sorted(facts.collect()) == sorted(expected)
+    return facts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_facts_meet_a_single_large_dimension_directly(spark):
+    # Five customers are large here, four products are not; then both are.
+    assert "_row#" not in _fact_plan(spark, sf_dir("sf0.001"), 4)
+    assert "_row#" in _fact_plan(spark, sf_dir("sf0.001"), 3)
+
+
 def test_split_stores_only_the_lines_and_compressed_text(spark, scratch_dir):
     lines = [line(n, "Ann", "Saw") for n in range(1, 11)]
     raw = spark.createDataFrame(lines, LINE_SCHEMA).coalesce(1)
