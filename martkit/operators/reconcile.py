@@ -8,6 +8,8 @@ does not shift every later row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -165,6 +167,30 @@ def _rows_of_differing_keys(left: DataFrame, right: DataFrame, keys: list[str],
                  .drop("_group") for df in (left, right))
 
 
+def _paired_by_rank(left: DataFrame, right: DataFrame, keys: list[str],
+                    columns: list[str]) -> DataFrame:
+    """Rows of both sides with equal ``keys`` and the same rank (`pair_no`) in the order of ``columns``.
+
+    Columns are named l__ and r__ before their name; `_l` and `_r` say which sides have a row. Rows
+    of both sides move together, once, by their keys. A row with a NULL key has no partner.
+    """
+    values = {mark: F.struct(*[F.col(c) for c in columns]) for mark in ("l", "r")}
+    types = {mark: df.select(values[mark].alias("v")).schema["v"].dataType
+             for mark, df in (("l", left), ("r", right))}
+    sides = [df.select(*keys, *[(values[m] if m == mark else F.lit(None).cast(types[m])).alias(m)
+                                for m in ("l", "r")])
+             for mark, df in (("l", left), ("r", right))]
+    on_left = F.col("l").isNotNull()
+    rank = F.row_number().over(Window.partitionBy(*keys, on_left).orderBy("l", "r")).cast("bigint")
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    ranked = (sides[0].unionByName(sides[1]).repartition(*keys)
+              .select(*keys, "l", "r", rank.alias("pair_no"), F.when(no_key, on_left).alias("_apart")))
+    return (ranked.groupBy(*keys, "pair_no", "_apart")
+            .agg(*[F.first(m, ignorenulls=True).alias(m) for m in ("l", "r")])
+            .select(*keys, "pair_no", on_left.alias("_l"), F.col("r").isNotNull().alias("_r"),
+                    *[F.col(f"{m}.`{c}`").alias(f"{m}__{c}") for m in ("l", "r") for c in columns]))
+
+
 def differing_by_content(left: DataFrame, right: DataFrame, keys: list[str],
                          columns: list[str], rtol: float = RTOL, atol: float = ATOL) -> DataFrame:
     """One row per differing cell of two tables that share no row id.
@@ -176,14 +202,8 @@ def differing_by_content(left: DataFrame, right: DataFrame, keys: list[str],
     """
     right = store_rows(right.select(*keys, *columns))
     left, right = _rows_of_differing_keys(left, right, keys, columns)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*columns)).cast("bigint")
     pair = [*keys, "pair_no"]
-
-    def side(df: DataFrame, mark: str) -> DataFrame:
-        return df.select(*keys, rank.alias("pair_no"), F.lit(True).alias(f"_{mark}"),
-                         *[F.col(c).alias(f"{mark}__{c}") for c in columns])
-
-    joined = side(left, "l").join(side(right, "r"), pair, "full_outer")
+    joined = _paired_by_rank(left, right, keys, columns)
     none = F.lit(None).cast("string")
     alone = F.struct(F.when(F.col("_l"), "left only").otherwise("right only").alias("column_name"),
                      none.alias("left_value"), none.alias("right_value"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from martkit.operators.reconcile import columns_to_join, count_differences, differing_by_content
+from martkit.operators.reconcile import (_paired_by_rank, columns_to_join, count_differences,
+                                         differing_by_content)
 
 
 def test_only_columns_that_differ_are_joined(spark):
@@ -21,3 +22,15 @@ def test_content_is_compared_for_keys_that_differ(spark):
     found = differing_by_content(left, right, ["k"], ["n", "v"]).collect()
     assert sorted((r["k"], r["pair_no"], r["column_name"]) for r in found) == [
         ("a", 3, "right only"), ("b", 1, "v"), ("c", 1, "left only")]
+
+
+def test_rows_are_ranked_and_paired_where_their_keys_meet(spark):
+    schema = "k string, n int"
+    left = spark.createDataFrame([("a", 2), ("a", 1), (None, 5)], schema)
+    right = spark.createDataFrame([("a", 1), (None, 5), ("b", 3)], schema)
+    pairs = _paired_by_rank(left, right, ["k"], ["n"])
+    found = {tuple(r) for r in pairs.select("k", "pair_no", "l__n", "r__n").collect()}
+    assert found == {("a", 1, 1, 1), ("a", 2, 2, None), (None, 1, 5, None), (None, 1, None, 5),
+                     ("b", 1, None, 3)}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
