@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.key_filter import split_by_keys
-from martkit.session import store_rows
+from martkit.session import files_kept_open, store_rows
 
 SEQ = "_change_seq"
 DELETED = "_deleted"
@@ -62,8 +62,9 @@ def initial_target(base: DataFrame, key: str, buckets: int | None = None) -> Dat
 def write_target(df: DataFrame, path: str, dynamic: bool) -> None:
     """Write target rows partitioned by bucket; ``dynamic`` replaces only their buckets."""
     mode = "dynamic" if dynamic else "static"
-    (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy(BUCKETS, BUCKET).parquet(path))
+    with files_kept_open(df.sparkSession):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy(BUCKETS, BUCKET).parquet(path))
 
 
 def read_target(spark: SparkSession, path: str) -> DataFrame:

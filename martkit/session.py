@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,6 +119,28 @@ def store_rows(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Partition folders in which one task keeps a file open; rows of further ones are sorted.
+OPEN_FILES = 200
+_OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Within it, ``partitionBy`` writes keep a file open in each folder.
+
+    Otherwise each task sorts its rows by folder, which for many wide rows spills them to disk.
+    """
+    before = spark.conf.get(_OPEN_FILES_CONF, None)
+    spark.conf.set(_OPEN_FILES_CONF, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES_CONF)
+        else:
+            spark.conf.set(_OPEN_FILES_CONF, before)
+
+
 def located(spark: SparkSession, path: str) -> tuple:
     """(file system, path), both as Hadoop objects, for a plain path or a URI."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
