@@ -73,17 +73,18 @@ def read_target(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_into_target(spark: SparkSession, target_path: str, changes: DataFrame, key: str,
                       seq: str, kind: str, value_cols: list[str],
-                      delete_kind: str = "delete") -> int:
+                      delete_kind: str = "delete", one_per_key: bool = False) -> int:
     """Upsert ``changes`` into the stored target; returns the number of keys changed.
 
     Only buckets holding a changed key are read and rewritten. A change replaces the
-    stored row when the stored row has no sequence number or an older one.
+    stored row when the stored row has no sequence number or an older one. ``one_per_key`` says that
+    ``changes`` are stored rows from ``latest_changes``, which are taken as they are.
     """
     stored = read_target(spark, target_path).select(BUCKETS).first()
     buckets = stored[0] if stored else LEAST_BUCKETS
-    newest = latest_changes(changes, key, seq, kind, value_cols).withColumn(
-        BUCKET, bucket_of(key, buckets))
-    newest = store_rows(newest)
+    newest = changes if one_per_key else store_rows(
+        latest_changes(changes, key, seq, kind, value_cols))
+    newest = newest.withColumn(BUCKET, bucket_of(key, buckets))
     touched = [r[BUCKET] for r in newest.select(BUCKET).distinct().collect()]
     if not touched:
         return 0
@@ -141,24 +142,26 @@ def _merged(current: DataFrame, newest: DataFrame, key: str, seq: str, kind: str
     return joined.select(*out).unionByName(untouched)
 
 
-def changed_rows(spark: SparkSession, target_path: str, changes: DataFrame, key: str, seq: str,
+def changed_rows(spark: SparkSession, target_path: str, newest: DataFrame, key: str, seq: str,
                  kind: str, value_cols: list[str], delete_kind: str = "delete"
                  ) -> tuple[DataFrame, DataFrame]:
-    """The live rows that merging ``changes`` into the stored target will remove, and those that
-    it will add; a changed row is in both."""
-    newest = store_rows(latest_changes(changes, key, seq, kind, value_cols))
+    """The live rows that merging ``newest`` into the stored target will remove, and those that
+    it will add; a changed row is in both. ``newest`` are stored rows from ``latest_changes``."""
     stored = read_target(spark, target_path)
     first = stored.select(BUCKETS).first()
     if first:
         touched = newest.select(bucket_of(key, first[0]).alias("b")).distinct().collect()
         stored = stored.where(F.col(BUCKET).isin([r[0] for r in touched]))
     stored = split_by_keys(stored, newest, key)[0]
-    known = stored.select(key, F.col(SEQ).alias("_applied"))
-    newer = store_rows(newest.join(known, key, "left").where(
-        F.col("_applied").isNull() | (F.col("_applied") < F.col(seq))))
+    # Only keys and numbers meet to tell which changes were applied before, or came too late.
+    known = stored.where(F.col(SEQ).isNotNull()).select(key, F.col(SEQ).alias("_applied"))
+    stale = store_rows(newest.select(key, seq).join(known, key)
+                       .where(F.col("_applied") >= F.col(seq)).select(key))
     columns = [key, *value_cols]
-    removed = live_rows(stored).join(newer.select(key), key, "left_semi").select(*columns)
-    return removed, newer.where(F.col(kind) != delete_kind).select(*columns)
+    removed = (live_rows(stored).join(newest.select(key), key, "left_semi")
+               .join(stale, key, "left_anti").select(*columns))
+    added = newest.where(F.col(kind) != delete_kind).join(stale, key, "left_anti").select(*columns)
+    return removed, added
 
 
 def live_rows(target: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from martkit.functions.missing import any_missing
 from martkit.functions.scalars import parse_date, to_whole_int
-from martkit.operators.changes import (changed_rows, initial_target, merge_into_target,
-                                       write_target)
+from martkit.operators.changes import (changed_rows, initial_target, latest_changes,
+                                       merge_into_target, write_target)
 from martkit.plans.clean import missing_predicate_sql
 from martkit.plans.feed import MERGED_EXTRACT_SQL
-from martkit.session import path_exists
+from martkit.session import path_exists, store_rows
 
 _MONEY = "decimal(38,10)"
 _KEYS = ["Market", "month"]
@@ -54,13 +54,14 @@ def apply_delivery(spark: SparkSession, folder: str, changes: DataFrame, deliver
     totals are there already, and only the lines are brought up to date.
     """
     how = ("Row_ID", "Change_Seq", "Change_Type", value_cols)
+    newest = store_rows(latest_changes(changes, *how))
     path = f"{folder}/totals/delivery={delivery}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        removed, added = changed_rows(spark, f"{folder}/lines", changes, *how)
+        removed, added = changed_rows(spark, f"{folder}/lines", newest, *how)
         before = spark.read.parquet(f"{folder}/totals/delivery={delivery - 1}")
         _added_up(before.unionByName(line_totals(removed, -1)).unionByName(line_totals(added))
                   ).write.mode("overwrite").parquet(path)
-    merge_into_target(spark, f"{folder}/lines", changes, *how)
+    merge_into_target(spark, f"{folder}/lines", newest, *how, one_per_key=True)
 
 
 def read_totals(spark: SparkSession, folder: str) -> DataFrame:

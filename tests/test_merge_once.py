@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from martkit.operators.changes import merged_once
+import datetime
+import os
+
+from martkit.operators import changes
+from martkit.operators.changes import latest_changes, merged_once
+from martkit.streaming import live_totals
+from tests.helpers import FEED_SCHEMA, LINE_SCHEMA, line
 
 
 def test_changes_move_once(spark):
@@ -21,3 +27,24 @@ def test_merge_of_a_whole_feed(spark):
                                     "seq bigint, kind string, k bigint, v string")
     merged = merged_once(base, changes, "k", "seq", "kind", ["v"])
     assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "new"), (9, "d")]
+
+
+def test_a_delivery_finds_its_newest_changes_once(spark, scratch_dir, monkeypatch):
+    folder = os.path.join(scratch_dir, "newest_once")
+    live_totals.start_totals(spark.createDataFrame([line(1, "Ann", "Saw")], LINE_SCHEMA), folder)
+    found = []
+
+    def latest(*how):
+        found.append(how)
+        return latest_changes(*how)
+
+    for module in (changes, live_totals):
+        monkeypatch.setattr(module, "latest_changes", latest, raising=False)
+    now = datetime.datetime(2024, 1, 1)
+    news = spark.createDataFrame([(n, 1, now, "update", *line(1, "Ann", "Saw", sales=10.0 * n))
+                                  for n in (1, 2)], FEED_SCHEMA)
+    columns = news.columns[5:]
+    for delivery in (0, 1):  # the second delivery repeats changes that were applied before
+        live_totals.apply_delivery(spark, folder, news, delivery, columns)
+        assert [r["sales"] for r in live_totals.read_totals(spark, folder).collect()] == [20.0]
+    assert len(found) == 2
