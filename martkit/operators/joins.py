@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Largest row count of a side that may be broadcast.
 BROADCAST_MAX_ROWS = 200_000
+# The same for a side of a few short columns, such as a dimension's key and id: about 100 MB.
+NARROW_MAX_ROWS = 1_000_000
 # Probe-side share above which a key counts as hot and is salted.
 HOT_KEY_SHARE = 0.01
 # Number of salt values a hot key is spread over.

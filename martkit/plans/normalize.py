@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import BROADCAST_MAX_ROWS, join_dimension
+from martkit.operators.joins import NARROW_MAX_ROWS, join_dimension
 from martkit.operators.ordering import dense_ids, first_seen, ids_by_key
 from martkit.plans.model import ModelSpec, TableSpec
 
@@ -72,7 +72,7 @@ def _typed(df: DataFrame, spec: TableSpec, extra: list[str] = ()) -> DataFrame:
 
 def build_facts(wide: DataFrame, model: ModelSpec, table: str,
                 dims: dict[str, DataFrame], order_col: str = ORDER_COL,
-                keep: list[str] = (), max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                keep: list[str] = (), max_broadcast_rows: int = NARROW_MAX_ROWS) -> DataFrame:
     """One fact per input row, repeats included, ids 1..n in the order of the unique
     ``order_col``."""
     spec = model.tables[table]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 
 import pytest
 
@@ -68,6 +69,31 @@ def test_facts_meet_a_single_large_dimension_directly(spark):
     assert "_row#" in _fact_plan(spark, sf_dir("sf0.001"), 3)
 
 
+@pytest.fixture(scope="module")
+def many_customers(spark):
+    """Lines, a model and its tables, with 250,000 customers more than the lines have."""
+    model = model_from_frame(spark.read.parquet(sf_dir("sf0.001") + "/model_columns.parquet"))
+    wide = spark.createDataFrame([line(n, f"Customer {n % 5}", "Saw") for n in range(1, 21)], LINE_SCHEMA)
+    tables = build_model(wide, model)
+    others = spark.range(100, 250_100).selectExpr("id", "concat('Other ', id) AS customer_name",
+                                                  "1L AS market_id", "1L AS segment_id")
+    tables["customer"] = tables["customer"].unionByName(others)
+    return wide, model, tables
+
+
+def _assert_no_join_moves_rows(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    joins = [x for x in plan.splitlines() if re.search(r"\bJoin \w+,", x)]
+    assert joins and all("strategy=broadcast" in x for x in joins)
+
+
+def test_facts_stay_where_they_are_for_many_customers(many_customers):
+    wide, model, tables = many_customers
+    facts = build_facts(wide, model, "orders", tables)
+    _assert_no_join_moves_rows(facts)
+    assert facts.where("customer_id IS NOT NULL").count() == 20
+
+
 def test_split_stores_only_the_lines_and_compressed_text(spark, scratch_dir):
     lines = [line(n, "Ann", "Saw") for n in range(1, 11)]
     raw = spark.createDataFrame(lines, LINE_SCHEMA).coalesce(1)
