@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.missing import missing_sql
-from martkit.operators.joins import BROADCAST_MAX_ROWS
+from martkit.operators.joins import NARROW_MAX_ROWS
 
 
 def find_duplicates(df: DataFrame, keys: list[str], order_col: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def _orphan_findings(df: DataFrame, spec, name: str, tables: dict[str, DataFrame
             n = keys.count()
             if sizes is not None:
                 sizes[fk.ref_table] = n
-        if n <= BROADCAST_MAX_ROWS:
+        if n <= NARROW_MAX_ROWS:
             keys = F.broadcast(keys)
         probe = probe.join(keys, F.expr(f"`{fk.name}` = _pk{i}"), "left")
         flags.append(F.expr(f"CAST(count_if(`{fk.name}` IS NOT NULL AND _hit{i} IS NULL) "

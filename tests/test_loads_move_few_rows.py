@@ -10,6 +10,7 @@ import pytest
 
 from martkit.operators.joins import join_dimension
 from martkit.operators.ordering import ids_by_key
+from martkit.operators.validate import _orphan_findings
 from martkit.plans.clean import write_split, write_text_parts
 from martkit.plans.model import model_from_frame
 from martkit.plans.normalize import build_facts, build_model
@@ -94,6 +95,13 @@ def test_facts_stay_where_they_are_for_many_customers(many_customers):
     assert facts.where("customer_id IS NOT NULL").count() == 20
 
 
+def test_foreign_keys_are_checked_without_moving_facts(many_customers):
+    _, model, tables = many_customers
+    found = _orphan_findings(tables["orders"], model.tables["orders"], "orders", tables, model)
+    _assert_no_join_moves_rows(found)
+    assert {r["n_findings"] for r in found.collect()} == {0}
+
+
 def test_split_stores_only_the_lines_and_compressed_text(spark, scratch_dir):
     lines = [line(n, "Ann", "Saw") for n in range(1, 11)]
     raw = spark.createDataFrame(lines, LINE_SCHEMA).coalesce(1)
