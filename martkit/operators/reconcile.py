@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from martkit.operators.joins import join_dimension
+from martkit.operators.joins import NARROW_MAX_ROWS, join_dimension
 from martkit.operators.key_filter import split_by_keys
 from martkit.plans.model import ModelSpec
 from martkit.session import store_rows
@@ -23,7 +23,8 @@ RTOL = 1e-4
 ATOL = 1e-4
 
 
-def rebuild_wide(tables: dict[str, DataFrame], model: ModelSpec, fact: str) -> DataFrame:
+def rebuild_wide(tables: dict[str, DataFrame], model: ModelSpec, fact: str,
+                 max_broadcast_rows: int = NARROW_MAX_ROWS) -> DataFrame:
     """Fact id plus every wide column the model stores, through inner joins only.
 
     A fact whose foreign keys (or its dimensions' foreign keys used on the way) find no
@@ -57,6 +58,7 @@ def rebuild_wide(tables: dict[str, DataFrame], model: ModelSpec, fact: str) -> D
             take[prefix + "_present"] = parent.primary_key.name
             staged = join_dimension(staged, tables[fk.ref_table],
                                     [(fk_col, parent.primary_key.name)], take, how="inner",
+                                    max_broadcast_rows=max_broadcast_rows,
                                     keys_from=facts, spread_by=f"f__{spec.primary_key.name}")
             for c in wanted:
                 cols[c.source_column] = prefix + c.name

@@ -10,6 +10,7 @@ import pytest
 
 from martkit.operators.joins import join_dimension
 from martkit.operators.ordering import ids_by_key
+from martkit.operators.reconcile import rebuild_wide
 from martkit.operators.validate import _orphan_findings
 from martkit.plans.clean import write_split, write_text_parts
 from martkit.plans.model import model_from_frame
@@ -95,6 +96,13 @@ def test_facts_stay_where_they_are_for_many_customers(many_customers):
     assert facts.where("customer_id IS NOT NULL").count() == 20
 
 
+def test_rebuilt_rows_stay_where_they_are_for_many_customers(many_customers):
+    _, model, tables = many_customers
+    rebuilt = rebuild_wide(tables, model, "orders")
+    _assert_no_join_moves_rows(rebuilt)
+    assert rebuilt.select("Customer_Name").distinct().count() == 5
+
+
 def test_foreign_keys_are_checked_without_moving_facts(many_customers):
     _, model, tables = many_customers
     found = _orphan_findings(tables["orders"], model.tables["orders"], "orders", tables, model)
