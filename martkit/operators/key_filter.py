@@ -18,6 +18,12 @@ BITS_PER_KEY = 32
 MOST_BITS = 1 << 29
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``keys``. Only those that may have one are joined with them."""
+    near, others = split_by_keys(rows, keys, key)
+    return near.join(keys.select(key), key, "left_anti").select(*rows.columns).unionByName(others)
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """``rows`` that may have a ``key`` of ``keys``, and those that have none.
 

@@ -20,6 +20,7 @@ from martkit.operators.reconcile import count_differences, differing_cells, rebu
 from martkit.operators.validate import validate_tables
 from martkit.plans.model import ModelSpec
 from martkit.plans.normalize import build_model
+from martkit.session import files_kept_open
 from martkit.sources.catalog import (catalog_reflect, read_stored, schema_recreate,
                                      stored_row_counts, table_path)
 from martkit.sources.snapshots import publish
@@ -63,7 +64,7 @@ def write_load(spark: SparkSession, main: DataFrame, model: ModelSpec, root: str
         else:
             built[t].write.parquet(table_path(version, t))
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with files_kept_open(spark), ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(store, built))
     tables = {t: spark.read.parquet(table_path(version, t)) for t in built}
     bad = [f for f in validate_tables(tables, model) if f[3] > 0]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.operators.changes import latest_changes
+from martkit.operators.key_filter import split_by_keys, without_keys
 from martkit.operators.ordering import dense_ids, ids_by_key
 from martkit.plans import sales
 from martkit.plans.clean import clean_rows, missing_predicate_sql
@@ -22,7 +23,7 @@ from martkit.plans.feed import (extend_dimensions, fact_values, feed, line_colum
                                 with_foreign_keys)
 from martkit.plans.load import id_part, table_folders, write_load
 from martkit.plans.model import ModelSpec
-from martkit.session import cut_lineage, dataset_dir, path_exists, read_table
+from martkit.session import cut_lineage, dataset_dir, files_kept_open, path_exists, read_table
 from martkit.sources.snapshots import Snapshot, latest_snapshot, publish, read_snapshot_table
 
 # Ids, and row numbers, in one part.
@@ -33,7 +34,8 @@ _ROW_IDS_SCHEMA = "Row_ID bigint, id bigint, change_seq bigint"
 
 def _write_parts(rows: DataFrame, path: str, parts: list[int]) -> dict[int, str]:
     """Write ``rows`` by their ``_part``, one of ``parts``; returns the folder of each with rows."""
-    rows.write.partitionBy("_part").parquet(path)
+    with files_kept_open(rows.sparkSession):
+        rows.write.partitionBy("_part").parquet(path)
     return {p: f"{path}/_part={p}" for p in parts
             if path_exists(rows.sparkSession, f"{path}/_part={p}")}
 
@@ -110,8 +112,8 @@ def apply_changes(spark: SparkSession, root: str, model: ModelSpec, changes: Dat
     changed = cut_lineage(newer.where("id IS NOT NULL").select("id")
                           .union(facts.select("id")).distinct())
     touched_facts = _parts(changed, ids_per_part, "id")
-    others = read_snapshot_table(spark, snapshot, fact, schema, touched_facts).join(
-        changed, "id", "left_anti")
+    others = without_keys(read_snapshot_table(spark, snapshot, fact, schema, touched_facts),
+                          changed, "id")
     written = _write_parts(
         others.unionByName(facts.drop("Row_ID")).withColumn("_part", id_part(ids_per_part)),
         f"{version}/{fact}", touched_facts)
@@ -119,7 +121,7 @@ def apply_changes(spark: SparkSession, root: str, model: ModelSpec, changes: Dat
     numbers = newer.select("Row_ID", "Change_Seq").join(
         facts.select("Row_ID", "id"), "Row_ID", "left").select(
         "Row_ID", "id", F.col("Change_Seq").alias("change_seq"))
-    numbers = known.join(newer, "Row_ID", "left_anti").unionByName(numbers)
+    numbers = without_keys(known, newer, "Row_ID").unionByName(numbers)
     written = _write_parts(numbers.withColumn("_part", id_part(ids_per_part, "Row_ID")),
                            f"{version}/{ROW_IDS}", touched)
     folders[ROW_IDS] = {p: f for p, f in folders[ROW_IDS].items() if p not in touched} | written
@@ -128,7 +130,8 @@ def apply_changes(spark: SparkSession, root: str, model: ModelSpec, changes: Dat
 
 def _newer_changes(changes: DataFrame, known: DataFrame) -> DataFrame:
     """Changes not applied yet, with the id of the fact they concern, if there is one."""
-    applied = known.select("Row_ID", "id", F.col("change_seq").alias("_applied"))
+    near = split_by_keys(known, changes, "Row_ID")[0]
+    applied = near.select("Row_ID", "id", F.col("change_seq").alias("_applied"))
     return (changes.join(applied, "Row_ID", "left")
             .where(F.col("_applied").isNull() | (F.col("_applied") < F.col("Change_Seq")))
             .select("Row_ID", "Change_Seq", "id"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime
 import os
 
-from martkit.operators import changes
+from martkit.operators import changes, key_filter
 from martkit.operators.changes import latest_changes, merged_once
+from martkit.operators.key_filter import split_by_keys
 from martkit.streaming import live_totals
 from tests.helpers import FEED_SCHEMA, LINE_SCHEMA, line
 
@@ -48,3 +49,19 @@ def test_a_delivery_finds_its_newest_changes_once(spark, scratch_dir, monkeypatc
         live_totals.apply_delivery(spark, folder, news, delivery, columns)
         assert [r["sales"] for r in live_totals.read_totals(spark, folder).collect()] == [20.0]
     assert len(found) == 2
+
+
+def test_rows_without_a_changed_key_are_not_joined(spark, monkeypatch):
+    joined = []
+
+    def split(rows, keys, key):
+        parts = split_by_keys(rows, keys, key)
+        joined.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(key_filter, "split_by_keys", split)
+    rows = spark.range(20_000).selectExpr("id AS k", "id AS v")
+    left = key_filter.without_keys(rows, spark.range(50).selectExpr("id * 1000 AS k"), "k")
+    assert left.columns == ["k", "v"]
+    assert left.count() == 20_000 - 20 and left.where("k % 1000 = 0").isEmpty()
+    assert joined[0] < 2_000
