@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martkit.functions.scalars import parse_date
 from martkit.operators.changes import (initial_target, live_rows, merge_into_target,
                                        merged_once, read_target, write_target)
-from martkit.operators.joins import join_dimension
+from martkit.operators.joins import NARROW_MAX_ROWS, join_dimension
 from martkit.operators.ordering import dense_ids, first_seen
 from martkit.plans import sales
 from martkit.plans.clean import clean_rows
@@ -177,7 +177,8 @@ def with_foreign_keys(rows: DataFrame, model: ModelSpec, dims: dict[str, DataFra
     """``rows`` plus the fact table's foreign keys, resolved in ``dims``."""
     for fk in model.tables[model.fact_tables()[0]].foreign_keys:
         rows = join_dimension(rows, dims[fk.ref_table], _ref_key(model, fk),
-                              {fk.name: model.tables[fk.ref_table].primary_key.name})
+                              {fk.name: model.tables[fk.ref_table].primary_key.name},
+                              max_broadcast_rows=NARROW_MAX_ROWS)
     return rows
 
 

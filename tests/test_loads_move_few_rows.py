@@ -13,6 +13,7 @@ from martkit.operators.ordering import ids_by_key
 from martkit.operators.reconcile import rebuild_wide
 from martkit.operators.validate import _orphan_findings
 from martkit.plans.clean import write_split, write_text_parts
+from martkit.plans.feed import with_foreign_keys
 from martkit.plans.model import model_from_frame
 from martkit.plans.normalize import build_facts, build_model
 from tests.conftest import sf_dir
@@ -110,6 +111,13 @@ def test_foreign_keys_are_checked_without_moving_facts(many_customers):
     assert {r["n_findings"] for r in found.collect()} == {0}
 
 
+def test_appended_lines_find_many_customers_where_they_are(many_customers):
+    wide, model, tables = many_customers
+    found = with_foreign_keys(wide, model, tables)
+    _assert_no_join_moves_rows(found)
+    assert found.where("customer_id IS NOT NULL").count() == 20
+
+
 def test_split_stores_only_the_lines_and_compressed_text(spark, scratch_dir):
     lines = [line(n, "Ann", "Saw") for n in range(1, 11)]
     raw = spark.createDataFrame(lines, LINE_SCHEMA).coalesce(1)
